@@ -39,8 +39,12 @@ def _norm(v):
         if v.tzinfo is not None:
             v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
         return v
-    if isinstance(v, (np.integer,)):
-        return int(v)
+    if isinstance(v, dt.date) and not isinstance(v, dt.datetime):
+        return dt.datetime(v.year, v.month, v.day)
+    if isinstance(v, bool) or isinstance(v, np.bool_):
+        return bool(v)
+    if isinstance(v, (np.integer, int)):
+        return float(v)
     if isinstance(v, (np.floating, float)):
         return round(float(v), 6)
     if isinstance(v, decimal.Decimal):

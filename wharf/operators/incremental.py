@@ -9,10 +9,17 @@ target's boundary rows, not the whole table.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+def as_utc(value: dt.datetime) -> dt.datetime:
+    """An aware UTC datetime; a naive one (as Spark collects them) is read as local time."""
+    return value.astimezone(dt.timezone.utc)
+
+
 def high_watermark(df: DataFrame, ts: Column | str):
     """Greatest change time of ``df`` (collected: one value), or None when empty."""
     ts = F.col(ts) if isinstance(ts, str) else ts
@@ -39,7 +46,7 @@ def incremental_batch(source: DataFrame, target: DataFrame | None, key: list[str
 def changed_keys(parent: DataFrame, key: str, synced: str, since, until=None) -> DataFrame:
     """Distinct keys with a row synced in ``(since, until]``; none when the bounds meet."""
     until = until if until is not None else high_watermark(parent, synced)
-    if until is None or since is None or until <= since:
+    if until is None or since is None or as_utc(until) <= as_utc(since):
         return parent.sparkSession.createDataFrame(
             [], f"{key} {dict(parent.dtypes)[key]}, next_watermark timestamp")
     return (parent.where((F.col(synced) > F.lit(since)) & (F.col(synced) <= F.lit(until)))

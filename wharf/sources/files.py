@@ -34,7 +34,7 @@ def csv_lines(files: DataFrame, cells: str = ADJUSTMENT_CELLS) -> DataFrame:
 
 def read_csv_files(spark: SparkSession, path: str, cells: str = ADJUSTMENT_CELLS) -> DataFrame:
     """All CSV files under ``path`` as lines (see ``csv_lines``)."""
-    files = (spark.read.option("wholetext", "true").text(path)
+    files = (spark.read.text(path, wholetext=True)
              .select("value", F.col("_metadata.file_path").alias("path"),
                      F.col("_metadata.file_modification_time").alias("modified")))
     return csv_lines(files, cells)

@@ -59,3 +59,22 @@ def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
         spark.conf.set("spark.checkpoint.dir", fallback)
         spark.sparkContext.setCheckpointDir(fallback)
         return fallback.rstrip("/")
+
+
+def materialize(df):
+    """Write ``df`` out once and return a frame reading it back, cutting its lineage.
+
+    Uses ``DataFrame.checkpoint`` into the session's checkpoint folder when one is set;
+    otherwise writes Parquet under the catalog's warehouse folder. Either way every later
+    use of the result sees the same rows, even where recomputing ``df`` would not give
+    them (sampled range bounds, for instance).
+    """
+    import uuid
+
+    spark = df.sparkSession
+    if spark.sparkContext.getCheckpointDir():
+        return df.checkpoint(eager=True)
+    root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+    path = f"{root}/_wharf_materialized/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.parquet(path)

@@ -87,6 +87,11 @@ class Warehouse:
         return self.read(table).schema
 
     # -- writes --------------------------------------------------------------------------
+    def _refresh(self, table: str) -> None:
+        # Writes may run in another session (a stream's micro-batch); drop this
+        # session's cached listing so the next read sees the new files.
+        self.spark.catalog.refreshTable(self.qualified(table))
+
     def _counted(self, df: DataFrame) -> tuple[DataFrame, Observation]:
         obs = Observation(f"written_{next(_seq)}_{uuid.uuid4().hex[:6]}")
         return df.observe(obs, F.count(F.lit(1)).alias("rows")), obs
@@ -95,6 +100,7 @@ class Warehouse:
         """Replace the rows and the schema of ``table``; returns the rows written."""
         counted, obs = self._counted(df)
         counted.write.mode("overwrite").format("parquet").saveAsTable(self.qualified(table))
+        self._refresh(table)
         return int(obs.get["rows"])
 
     def conform(self, table: str, df: DataFrame, allow_missing: bool = False) -> DataFrame:
@@ -124,6 +130,7 @@ class Warehouse:
             raise MissingColumnsError(f"{self.qualified(table)} lacks columns {extra}")
         counted, obs = self._counted(self.conform(table, df, allow_missing=True))
         counted.write.insertInto(self.qualified(table), overwrite=False)
+        self._refresh(table)
         return int(obs.get["rows"])
 
     def truncate_load(self, table: str, df: DataFrame) -> int:
@@ -139,6 +146,7 @@ class Warehouse:
         self.replace(stage, staged)
         counted, obs = self._counted(self.read(stage))
         counted.write.insertInto(self.qualified(table), overwrite=True)
+        self._refresh(table)
         return int(obs.get["rows"])
 
     def staged_publish(self, stage: str, target: str, df: DataFrame, columns: list[str]) -> int:
@@ -157,6 +165,7 @@ class Warehouse:
             return self.replace(target, published)
         counted, obs = self._counted(self.conform(target, published))
         counted.write.insertInto(self.qualified(target), overwrite=True)
+        self._refresh(target)
         return int(obs.get["rows"])
 
     def add_text_columns(self, table: str, columns: list[str]) -> list[str]:

@@ -79,3 +79,14 @@ def test_temperature_sample_is_seeded_and_follows_weights(spark):
     picks = collections.Counter(r["next_id"] for r in tx.temperature_sample(many, 0.5, 42).collect())
     for k, p in {10: 25 / 38, 11: 9 / 38, 12: 4 / 38}.items():
         assert abs(picks[k] / 400 - p) < 0.07
+
+
+def test_padded_examples_share_one_width(spark, sf_small):
+    padded = c.pad_and_label(spark, sf_small)
+    examples = c.prefix_examples(spark, sf_small)
+    widths = padded.select(F.size("features").alias("w")).distinct().collect()
+    longest = examples.agg(F.max(F.size("tokens"))).first()[0]
+    assert [r["w"] for r in widths] == [longest - 1]
+    joined = padded.join(examples, ["doc_id", "prefix_len"])
+    assert joined.where(F.element_at("tokens", -1) != F.col("label")).count() == 0
+    assert joined.count() == examples.count() == padded.count()

@@ -27,8 +27,7 @@ CONTEXT_WIDTH = 50
 def tokens(text_col: str = "text"):
     """Token array of a text column; null text gives an empty array."""
     cleaned = F.translate(F.lower(F.col(text_col)), FILTERS, " " * len(FILTERS))
-    parts = F.split(F.coalesce(cleaned, F.lit("")), " ")
-    return F.filter(parts, lambda t: t != "")
+    return F.array_remove(F.split(F.coalesce(cleaned, F.lit("")), " "), "")
 
 
 def token_rows(docs: DataFrame) -> DataFrame:
@@ -59,10 +58,15 @@ def global_index(df: DataFrame, order: list, out: str, partitions: int | None =
 
 def vocabulary(docs: DataFrame) -> DataFrame:
     """``word``, ``word_index`` (1 = most frequent) and ``count`` of every distinct word."""
-    stats = token_rows(docs).groupBy("word").agg(
-        F.count(F.lit(1)).alias("count"),
-        F.min(F.struct("doc_id", "pos")).alias("first"))
-    ranked = global_index(stats, [F.desc("count"), F.col("first.doc_id"), F.col("first.pos")],
+    # First appearance is the least (doc_id, pos). Per (word, doc) pairs first, then per
+    # word the least doc and that doc's least position: both steps are hash aggregates
+    # of fixed-width values (a struct minimum would force a sort-based aggregate).
+    per_doc = token_rows(docs).groupBy("word", "doc_id").agg(
+        F.count(F.lit(1)).alias("n"), F.min("pos").alias("pos"))
+    stats = per_doc.groupBy("word").agg(
+        F.sum("n").alias("count"), F.min("doc_id").alias("first_doc"),
+        F.min_by("pos", "doc_id").alias("first_pos"))
+    ranked = global_index(stats, [F.desc("count"), F.col("first_doc"), F.col("first_pos")],
                           "word_index")
     return ranked.select("word", "word_index", "count")
 
@@ -94,14 +98,21 @@ def decode(encoded: DataFrame, vocab: DataFrame) -> DataFrame:
 
 def prefix_examples(encoded: DataFrame, width: int = CONTEXT_WIDTH) -> DataFrame:
     """For each document with n >= 2 tokens, one row per k in 2..n: the last
-    ``min(k, width)`` ids of its first k tokens."""
+    ``min(k, width)`` ids of its first k tokens.
+
+    The examples of a document are built inside its row and then exploded, so an
+    output row carries only its own slice, never the whole document.
+    """
     n = F.size("token_ids")
-    k = F.col("prefix_len")
+    t = F.col("token_ids")
+
+    def example(k):
+        start = F.greatest(F.lit(1), k - F.lit(width) + 1)
+        return F.struct(k.cast("int").alias("prefix_len"), F.slice(t, start, k - start + 1).alias("tokens"))
+
     rows = encoded.where(n >= 2).select(
-        "doc_id", "token_ids", F.explode(F.sequence(F.lit(2), n)).alias("prefix_len"))
-    start = F.greatest(F.lit(1), k - F.lit(width) + 1)
-    return rows.select("doc_id", k.cast("int").alias("prefix_len"),
-                       F.slice("token_ids", start, k - start + 1).alias("tokens"))
+        "doc_id", F.explode(F.transform(F.sequence(F.lit(2), n), example)).alias("e"))
+    return rows.select("doc_id", "e.prefix_len", "e.tokens")
 
 
 def pad_and_label(examples: DataFrame, longest: int | None = None) -> DataFrame:
@@ -116,13 +127,19 @@ def pad_and_label(examples: DataFrame, longest: int | None = None) -> DataFrame:
 
 
 def trigram_counts(encoded: DataFrame) -> DataFrame:
-    """Counts of (two-token context, next token) over all documents."""
+    """Counts of (two-token context, next token) over all documents.
+
+    The triples of a document are three shifted slices of its ids zipped together, so
+    no per-position lambda runs and no row carries the whole document.
+    """
     n = F.size("token_ids")
-    rows = encoded.where(n >= 3).select(
-        "token_ids", F.explode(F.sequence(F.lit(3), n)).alias("i"))
     t = F.col("token_ids")
-    return (rows.select(F.array(F.element_at(t, F.col("i") - 2), F.element_at(t, F.col("i") - 1))
-                        .alias("context"), F.element_at(t, F.col("i")).alias("next_id"))
+    m = n - 2
+    triples = F.arrays_zip(F.slice(t, 1, m).alias("a"), F.slice(t, 2, m).alias("b"),
+                           F.slice(t, 3, m).alias("c"))
+    rows = encoded.where(n >= 3).select(F.explode(triples).alias("x"))
+    return (rows.select(F.array(F.col("x.a"), F.col("x.b")).alias("context"),
+                        F.col("x.c").alias("next_id"))
             .groupBy("context", "next_id").agg(F.count(F.lit(1)).alias("count")))
 
 

@@ -3,13 +3,24 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wharf.operators import text
 from wharf.plans.common import table
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin ``df`` over the cluster when its scan has fewer files than cores.
+
+    A landed table of a few large files (or row groups) would otherwise tokenize on a
+    few tasks; a corpus of many files is already spread and is left as it is.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if len(df.inputFiles()) < cores else df
+
+
 def _docs(spark: SparkSession, base_dir: str) -> DataFrame:
-    return table(spark, base_dir, "documents").select("doc_id", "text")
+    return spread(table(spark, base_dir, "documents").select("doc_id", "text"))
 
 
 def _encoded(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -34,8 +45,12 @@ def prefix_examples(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def pad_and_label(spark: SparkSession, base_dir: str) -> DataFrame:
     """Prefixes left-padded to one width, the last token split off as the label."""
-    examples = text.prefix_examples(_encoded(spark, base_dir))
-    return text.pad_and_label(examples)
+    docs = _docs(spark, base_dir)
+    # The longest example is min(context width, longest document): token counts give it
+    # without building the examples twice.
+    longest = docs.select(F.max(F.size(text.tokens())).alias("n")).first()["n"] or 0
+    examples = text.prefix_examples(text.encode(docs, text.vocabulary(docs)))
+    return text.pad_and_label(examples, min(longest, text.CONTEXT_WIDTH))
 
 
 def next_token_ngram(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -204,7 +204,9 @@ def retry_set(replies: DataFrame) -> DataFrame:
         F.max_by(F.struct("ok", "status_code", "requested_at"), order).alias("last"),
         F.max(F.when(F.col("ok"), order)).alias("last_ok"))
     failing = per.where(~F.col("last.ok"))
-    attempts = (c.join(failing.select("ticket_id", "endpoint", "last_ok"), ["ticket_id", "endpoint"])
+    # Counting attempts needs only keys and times, so the bodies are not parsed again.
+    keys = replies.select("ticket_id", "endpoint", "requested_at", "reply_id")
+    attempts = (keys.join(failing.select("ticket_id", "endpoint", "last_ok"), ["ticket_id", "endpoint"])
                 .where(F.col("last_ok").isNull() | (order > F.col("last_ok")))
                 .groupBy("ticket_id", "endpoint").agg(F.count(F.lit(1)).alias("attempts")))
     return failing.join(attempts, ["ticket_id", "endpoint"]).select(

@@ -61,3 +61,16 @@ def test_derived_refresh_stops_at_first_failure(spark, sf_odd):
     out = t.refresh_derived(wh, defs).orderBy("position").collect()
     assert [r["status"] for r in out] == ["Success", "Failed", "Skipped"]
     assert not wh.exists("c")
+
+
+def test_ticket_job_runs_in_order_and_logs_each_step(spark, sf_odd):
+    from wharf.plans.ticket_job import ticket_load_run
+    wh = Warehouse.fresh(spark)
+    t.ticket_new_field_columns(spark, sf_odd, warehouse=wh)
+    steps = {r["step_name"]: r for r in ticket_load_run(spark, sf_odd, warehouse=wh).collect()}
+    assert steps["job"]["status"] == "Success"
+    assert steps["refresh derived tables"]["number_of_records"] == 5
+    loaded = wh.read("tickets")
+    backfilled = loaded.where(F.col("followup_ids").isNotNull() & F.col("subject").isNull()).count()
+    assert backfilled == steps["follow-up backfill"]["number_of_records"]
+    assert loaded.count() == steps["load data to database"]["number_of_records"] + backfilled

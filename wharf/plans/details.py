@@ -67,7 +67,7 @@ def side_conversation_rows(latest: DataFrame) -> DataFrame:
                         F.to_json(member("c", ["participants"])).alias("participants"))
 
 
-def _replies_for(replies: DataFrame, keys: DataFrame, endpoint: str) -> DataFrame:
+def latest_replies_for(replies: DataFrame, keys: DataFrame, endpoint: str) -> DataFrame:
     scoped = replies.where(F.col("endpoint") == endpoint).join(
         keys.select(F.col("ticket_id")), "ticket_id", "left_semi")
     return latest_usable_reply(scoped, endpoint)
@@ -109,7 +109,7 @@ def _detail_load(spark, base_dir, endpoint, shape, target, since, warehouse, run
     with RunLog(wh, f"ticket_{endpoint}_incremental", run_id) as log:
         letters = failed_fetches(replies, keys, endpoint, log.run_id)
         log.step("dead letters", wh.append(f"ticket_{endpoint}_dead_letters", letters))
-        rows = (shape(_replies_for(replies, keys, endpoint))
+        rows = (shape(latest_replies_for(replies, keys, endpoint))
                 .withColumn("max_ticket_sync", ts_lit(mark) if mark else F.lit(None).cast("timestamp"))
                 .withColumn("date_inserted", ts_lit(load_time(loaded_at))))
         written = wh.append(target, rows)
@@ -156,7 +156,7 @@ def _batch_detail(spark, base_dir, endpoint, shape, target, cutoff, skip_deleted
     with RunLog(wh, f"ticket_{endpoint}_fetch", run_id) as log:
         log.step("dead letters", wh.append("ticket_fetch_failures",
                                            failed_fetches(replies, keys, endpoint, log.run_id)))
-        rows = shape(_replies_for(replies, keys, endpoint)).withColumn(
+        rows = shape(latest_replies_for(replies, keys, endpoint)).withColumn(
             "date_inserted", ts_lit(load_time(loaded_at)))
         written = wh.append(target, rows)
         log.step("load data to database", written)

@@ -90,3 +90,41 @@ def test_padded_examples_share_one_width(spark, sf_small):
     joined = padded.join(examples, ["doc_id", "prefix_len"])
     assert joined.where(F.element_at("tokens", -1) != F.col("label")).count() == 0
     assert joined.count() == examples.count() == padded.count()
+
+
+def test_continuation_against_brute_force(spark):
+    # Small invented corpus with a repeated phrase and a dead end.
+    docs = [(1, "a b c a b c a b d"), (2, "a b c"), (3, "x y"), (4, "solo")]
+    df = spark.createDataFrame(docs, "doc_id bigint, text string")
+    vocab = tx.vocabulary(df)
+    enc = tx.encode(df, vocab)
+    best = tx.most_likely_next(tx.next_token_distribution(enc))
+    seeds = enc.where(F.size("token_ids") >= 2).select("doc_id", F.slice("token_ids", 1, 2).alias("seed_ids"))
+    out = tx.ids_to_text(tx.ids_to_text(tx.continue_seeds(seeds, best, 4), "seed_ids", vocab, "seed"),
+                         "generated", vocab, "continuation")
+    counts = collections.Counter()
+    for _, s in docs:
+        w = _python_tokens(s)
+        for i in range(2, len(w)):
+            counts[(w[i - 2], w[i - 1], w[i])] += 1
+    index = {r["word"]: r["word_index"] for r in vocab.collect()}
+
+    def follow(a, b):
+        cands = [(n, -index[c], c) for (x, y, c), n in counts.items() if (x, y) == (a, b)]
+        return max(cands)[2] if cands else None
+
+    expected = {}
+    for d, s in docs:
+        w = _python_tokens(s)
+        if len(w) < 2:
+            continue
+        ctx, gen = w[:2], []
+        for _ in range(4):
+            nxt = follow(*ctx)
+            if nxt is None:
+                break
+            gen.append(nxt)
+            ctx = [ctx[1], nxt]
+        expected[d] = (" ".join(w[:2]), " ".join(gen))
+    got = {r["doc_id"]: (r["seed"], r["continuation"]) for r in out.collect()}
+    assert got == expected

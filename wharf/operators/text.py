@@ -16,6 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from wharf.operators.relational import bounded_broadcast
 from wharf.session import materialize
 
 #: Characters replaced by a space before splitting (the Keras default filter set).
@@ -71,14 +72,20 @@ def vocabulary(docs: DataFrame) -> DataFrame:
     return ranked.select("word", "word_index", "count")
 
 
-def encode(docs: DataFrame, vocab: DataFrame) -> DataFrame:
+#: Largest vocabulary (in words) that encoding broadcasts to every task.
+VOCABULARY_BROADCAST_ROWS = 2_000_000
+
+
+def encode(docs: DataFrame, vocab: DataFrame,
+           broadcast_rows: int = VOCABULARY_BROADCAST_ROWS) -> DataFrame:
     """``doc_id`` and ``token_ids``: word indexes in text order (unknown words dropped).
 
-    Documents without tokens get an empty array. The vocabulary join is left to the
-    planner: it broadcasts a small vocabulary and, with skew handling on, splits the
-    partitions of very frequent words otherwise.
+    Documents without tokens get an empty array. A vocabulary of at most
+    ``broadcast_rows`` words (counted first) is broadcast, so tokens never shuffle for
+    the lookup; a larger one is shuffle-joined, with skew splitting for frequent words.
     """
-    ids = (token_rows(docs).join(vocab.select("word", "word_index"), "word")
+    lookup = bounded_broadcast(vocab.select("word", "word_index"), broadcast_rows)
+    ids = (token_rows(docs).join(lookup, "word")
            .groupBy("doc_id")
            .agg(F.array_sort(F.collect_list(F.struct("pos", "word_index"))).alias("t")))
     return (docs.select("doc_id").join(ids, "doc_id", "left")
@@ -173,3 +180,41 @@ def temperature_sample(dist: DataFrame, temperature: float = 0.5, seed: int = 42
         F.sum("w").alias("_total")).select(
         "context", F.col("pick.next_id").alias("next_id"),
         (F.col("pick.w") / F.col("_total")).alias("sampled_probability"))
+
+
+def most_likely_next(dist: DataFrame) -> DataFrame:
+    """Per context, the most frequent next id (ties to the smallest id)."""
+    return dist.groupBy("context").agg(
+        F.max_by("next_id", F.struct("count", F.negative("next_id"))).alias("next_id"))
+
+
+def continue_seeds(seeds: DataFrame, best: DataFrame, steps: int) -> DataFrame:
+    """Extend each seed (``doc_id``, ``seed_ids`` of at least two ids) by up to ``steps``
+    ids, each the most likely follower of the last two; an unseen context stops it.
+
+    One join per generated id; ``best`` has one row per context, so each join is a plain
+    equi-join that the planner may broadcast or shuffle.
+    """
+    cur = seeds.select("doc_id", "seed_ids", F.array().cast("array<int>").alias("generated"),
+                       F.slice("seed_ids", -2, 2).alias("context"))
+    b = best.select(F.col("context").alias("_ctx"), F.col("next_id").alias("_next"))
+    for _ in range(steps):
+        j = cur.join(b, cur["context"] == b["_ctx"], "left")
+        cur = j.select(
+            "doc_id", "seed_ids",
+            F.when(F.col("_next").isNotNull(), F.concat("generated", F.array("_next")))
+            .otherwise(F.col("generated")).alias("generated"),
+            F.when(F.col("_next").isNotNull(), F.array(F.element_at("context", 2), F.col("_next")))
+            .otherwise(F.array().cast("array<int>")).alias("context"))
+    return cur.select("doc_id", "seed_ids", "generated")
+
+
+def ids_to_text(df: DataFrame, column: str, vocab: DataFrame, out: str) -> DataFrame:
+    """Replace an id array column by its words joined with spaces (``''`` when empty)."""
+    pos = df.select("doc_id", F.posexplode(column).alias("_p", "word_index"))
+    words = (pos.join(vocab.select("word", "word_index"), "word_index")
+             .groupBy("doc_id").agg(F.array_sort(F.collect_list(F.struct("_p", "word"))).alias("_w")))
+    return (df.join(words, "doc_id", "left")
+            .withColumn(out, F.coalesce(F.array_join(F.transform("_w", lambda x: x["word"]), " "),
+                                        F.lit("")))
+            .drop("_w", column))

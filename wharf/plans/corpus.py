@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from wharf.operators import text
 from wharf.plans.common import table
+from wharf.session import materialize
 
 
 def spread(df: DataFrame) -> DataFrame:
@@ -65,6 +66,22 @@ def temperature_sample(spark: SparkSession, base_dir: str, temperature: float =
                                    temperature, seed)
 
 
+def next_word_continuation(spark: SparkSession, base_dir: str, steps: int = 5) -> DataFrame:
+    """Continue the first two words of every document by up to ``steps`` words, each the
+    most frequent follower of the previous two words in the corpus."""
+    docs = _docs(spark, base_dir)
+    vocab = text.vocabulary(docs)
+    # Both are read several times (seeds, one join per step), so each is written once.
+    encoded = materialize(text.encode(docs, vocab))
+    best = materialize(text.most_likely_next(text.next_token_distribution(encoded)))
+    seeds = encoded.where(F.size("token_ids") >= 2).select(
+        "doc_id", F.slice("token_ids", 1, 2).alias("seed_ids"))
+    out = text.continue_seeds(seeds, best, steps)
+    out = text.ids_to_text(out, "seed_ids", vocab, "seed")
+    out = text.ids_to_text(out, "generated", vocab, "continuation")
+    return out.select("doc_id", "seed", "continuation")
+
+
 # -- reference SQL (DuckDB) -----------------------------------------------------------------
 
 _TOKENS = r"""tok AS (

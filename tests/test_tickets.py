@@ -74,3 +74,21 @@ def test_ticket_job_runs_in_order_and_logs_each_step(spark, sf_odd):
     backfilled = loaded.where(F.col("followup_ids").isNotNull() & F.col("subject").isNull()).count()
     assert backfilled == steps["follow-up backfill"]["number_of_records"]
     assert loaded.count() == steps["load data to database"]["number_of_records"] + backfilled
+
+
+def test_clean_tickets_decisions(spark):
+    import datetime as dt
+    from wharf.sources.tables import SCHEMAS
+    # One invented ticket version with distinct id lists, sentinels and custom fields.
+    row = (1, dt.datetime(2024, 1, 1), "2024-01-02T00:00:00Z", dt.datetime(2024, 1, 3), "X",
+           "subject", "private text", "", "open", 5, None, 6, 7, ["t1", "t2"], [11], [12], [13],
+           [14], None, [(2, "second"), (1, "first"), (1, "again"), (99, "unknown")],
+           ("web", ((42,), "follow_up")), True, None)
+    df = spark.createDataFrame([row], SCHEMAS["tickets"])
+    out = t.clean_tickets(t.with_change_time(df), {1: "fields.One", 2: "fields.Current Summary"}).first()
+    assert out["email_cc_ids"] == "13" and out["sharing_agreement_ids"] == "14"
+    assert out["type"] is None and out["priority"] is None and out["status"] == "open"
+    assert out["description"] is None and out["fields.Current Summary"] is None
+    assert out["fields.One"] == "first" and out["fields_unknown"] == '{"99":"unknown"}'
+    assert out["via.source.from_.ticket_id"] == 42 and out["followup_ids"] is None
+    assert out["tags"] == "t1, t2" and out["updated_at"] == dt.datetime(2024, 1, 2)

@@ -128,3 +128,32 @@ def test_continuation_against_brute_force(spark):
         expected[d] = (" ".join(w[:2]), " ".join(gen))
     got = {r["doc_id"]: (r["seed"], r["continuation"]) for r in out.collect()}
     assert got == expected
+
+
+def test_prefix_examples_against_brute_force(spark, sf_small):
+    import pyarrow.parquet as pq
+    docs = pq.read_table(f"{sf_small}/documents.parquet").to_pandas()
+    index = {r["word"]: r["word_index"] for r in c.vocabulary(spark, sf_small).collect()}
+    expected = 0
+    checksum = 0
+    for doc_id, s in zip(docs.doc_id, docs.text):
+        ids = [index[w] for w in _python_tokens(s)]
+        for k in range(2, len(ids) + 1):
+            window = ids[max(0, k - 50):k]
+            expected += 1
+            checksum += (doc_id * 1000003 + k) * 31 + sum(window) + len(window)
+    got = c.prefix_examples(spark, sf_small).select(
+        ((F.col("doc_id") * 1000003 + F.col("prefix_len")) * 31
+         + F.aggregate("tokens", F.lit(0).cast("bigint"), lambda a, x: a + x) + F.size("tokens")).alias("h"))
+    row = got.agg(F.count("*").alias("n"), F.sum("h").alias("s")).first()
+    assert (row["n"], row["s"]) == (expected, checksum)
+
+
+def test_sampled_ids_are_observed_followers(spark, sf_small):
+    dist = c.next_token_ngram(spark, sf_small)
+    sample = c.temperature_sample(spark, sf_small)
+    weights = dist.withColumn("w", F.col("count") * F.col("count"))
+    totals = weights.groupBy("context").agg(F.sum("w").alias("tw"))
+    joined = sample.join(weights, ["context", "next_id"]).join(totals, "context")
+    assert joined.count() == sample.count() == dist.select("context").distinct().count()
+    assert joined.where(F.abs(F.col("sampled_probability") - F.col("w") / F.col("tw")) > 1e-9).count() == 0

@@ -11,7 +11,6 @@ catalog statements per planned object.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -62,9 +61,6 @@ def manifest_objects(catalog: DataFrame, schema: str = MANIFEST_SCHEMA) -> DataF
         F.count(F.lit(1)).cast("int").alias("column_count"))
 
 
-Reader = Callable[[str, str], DataFrame]
-
-
 def apply_replication(wh_source: Warehouse, wh_target: Warehouse, plan: DataFrame) -> list[str]:
     """Create or replace each planned view; copy each other object only if the copy is absent.
 

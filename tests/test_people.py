@@ -30,11 +30,10 @@ def test_email_decodes_to_original(spark, sf_odd):
     assert bad.count() == 0
 
 
-def test_run_is_logged_once(spark, sf_odd):
+def test_rerun_appends_nothing(spark, sf_odd):
     wh = Warehouse.fresh(spark)
     first = p.user_incremental_load(spark, sf_odd, warehouse=wh).count()
-    # A second run against the same stored target finds the same batch: the cutoff
-    # defines what was stored, so the append repeats exactly the same versions.
-    assert first > 0
-    runs = wh.read("job_summary").where("status = 'Success'").count()
-    assert runs == 1
+    second = p.user_incremental_load(spark, sf_odd, warehouse=wh).count()
+    assert first > 0 and second == first
+    steps = wh.read("job_detail").where("step_name = 'load data to database'").orderBy("exec_timestamp")
+    assert [r["number_of_records"] for r in steps.collect()] == [first, 0]

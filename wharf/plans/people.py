@@ -64,7 +64,7 @@ def _incremental_load(spark: SparkSession, base_dir: str, source_table: str, sha
         rows = (shape(batch.drop("_ts")).dropDuplicates(["id", "updated_at"])
                 .observe(clean_obs, F.count(F.lit(1)).alias("n"))
                 .withColumn("date_inserted", ts_lit(load_time(loaded_at))))
-        written = wh.append(target, rows)
+        written = wh.append_new(target, rows, ["id", "updated_at"], since_col="updated_at")
         log.step("fetch data from api", int(fetched_obs.get["n"]))
         log.step("data cleanup and manipulation", int(clean_obs.get["n"]))
         log.step("load data to database", written)

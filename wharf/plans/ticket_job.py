@@ -52,11 +52,13 @@ def ticket_load_run(spark: SparkSession, base_dir: str, cutoff: dt.datetime = LA
             failed_fetches(replies, live, "side_conversations", log.run_id))
         log.step("dead letters", wh.append("ticket_fetch_failures", failures))
         versions = latest_per_key(batch, ["id", "_ts"], ["synced_at"])
-        written = wh.append("tickets", clean_tickets(versions, names)
-                            .withColumn("date_inserted", ts_lit(now)))
+        written = wh.append_new("tickets", clean_tickets(versions, names)
+                                .withColumn("date_inserted", ts_lit(now)),
+                                ["id", "updated_at"], since_col="updated_at")
         log.step("load data to database", written)
         backfill = followup_backfill(stored, followup_lists(batch), now)
-        log.step("follow-up backfill", wh.append("tickets", backfill))
+        log.step("follow-up backfill", wh.append_new("tickets", backfill,
+                                                     ["id", "updated_at", "followup_ids"]))
         status = refresh_derived(wh, derived_tables(landed, fields, cutoff)).collect()
         log.step("refresh derived tables", sum(1 for r in status if r["status"] == "Success"))
         if any(r["status"] != "Success" for r in status):

@@ -202,7 +202,7 @@ def _ticket_load(spark, base_dir, cutoff, warehouse, run_id, loaded_at):
                                                          ts_lit(load_time(loaded_at)))
         if wh.exists("tickets"):
             wh.add_text_columns("tickets", [c for c in rows.columns if c.startswith("fields.")])
-        written = wh.append("tickets", rows)
+        written = wh.append_new("tickets", rows, ["id", "updated_at"], since_col="updated_at")
         log.step("fetch data from api", int(fetched_obs.get["n"]))
         log.step("data cleanup and manipulation", int(clean_obs.get["n"]))
         log.step("load data to database", written)

@@ -133,6 +133,23 @@ class Warehouse:
         self._refresh(table)
         return int(obs.get["rows"])
 
+    def append_new(self, table: str, df: DataFrame, key: list[str],
+                   since_col: str | None = None) -> int:
+        """Append the rows whose ``key`` the table does not hold yet; copies within ``df``
+        collapse. With ``since_col``, only stored rows at or after the earliest
+        ``since_col`` of ``df`` are consulted, which keeps the check small on a long log.
+        Repeating a load therefore appends nothing."""
+        df = df.dropDuplicates(key)
+        if self.exists(table):
+            stored = self.read(table)
+            if since_col:
+                low = df.agg(F.min(since_col)).first()[0]
+                if low is None:
+                    return 0
+                stored = stored.where(F.col(since_col) >= F.lit(low))
+            df = df.join(stored.select(*key), key, "left_anti")
+        return self.append(table, df)
+
     def truncate_load(self, table: str, df: DataFrame) -> int:
         """Replace the rows of ``table`` and keep its definition.
 

@@ -84,16 +84,5 @@ def run_once(stream: DataFrame, handler: Callable[[DataFrame, int], int], wh: Wa
 
 def append_new_keys(wh: Warehouse, target: str, rows: DataFrame, key: list[str],
                     since_col: str | None = None) -> int:
-    """Append the rows whose key the target does not hold yet (copies within the batch
-    collapse). With ``since_col``, only target rows at or after the batch's earliest
-    ``since_col`` are consulted, which keeps the check small on a long log."""
-    rows = rows.dropDuplicates(key)
-    if wh.exists(target):
-        stored = wh.read(target)
-        if since_col:
-            low = rows.agg(F.min(since_col)).first()[0]
-            if low is None:
-                return 0
-            stored = stored.where(F.col(since_col) >= F.lit(low))
-        rows = rows.join(stored.select(*key), key, "left_anti")
-    return wh.append(target, rows)
+    """Append the rows of a micro-batch whose key ``target`` does not hold yet."""
+    return wh.append_new(target, rows, key, since_col)

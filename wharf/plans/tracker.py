@@ -12,7 +12,8 @@ result reasons). Each is reduced to its latest version per id, then:
 
 The wide table is built with one shuffle: every child row is routed to its key, each
 key gathers its (deduplicated) children and expands their product in place, instead
-of four full outer joins that would each re-shuffle the growing product.
+of four full outer joins that would each re-shuffle the growing product. Ids with more
+child rows than fit in one task's memory are found first and take the join route.
 """
 
 from __future__ import annotations
@@ -119,40 +120,69 @@ def result_reason_rows(latest: DataFrame) -> DataFrame:
             .distinct())
 
 
-def _child_sets(latest: DataFrame) -> DataFrame:
-    """Per key: the project row and the distinct rows of each child kind (one shuffle)."""
+KINDS = ["p", "b", "t", "r", "h", "q"]
+#: Child rows (tags, territories, stage transitions) one project id may gather in memory;
+#: ids with more are expanded by joins, whose buffers spill, instead.
+IN_MEMORY_CHILDREN = 200_000
+
+
+def _components(latest: DataFrame) -> dict[str, DataFrame]:
+    """Per kind, rows ``(id, <kind> struct)``: the project row and each child row kind."""
     def s(cols):
         return F.struct(*[F.col(c) for c in cols])
 
-    none = {k: F.lit(None) for k in ["p", "b", "t", "r", "h", "q"]}
-    parts = [
-        latest.select(F.col("id"), s(SCALARS[1:]).alias("p")),
-        bridge_links(latest).select("id", s(BRIDGE_COLUMNS).alias("b")),
-        tag_rows(latest).select("id", s(TAG_COLUMNS).alias("t")),
-        territory_rows(latest).select("id", s(TERRITORY_COLUMNS).alias("r")),
-        stage_history_rows(latest).select("id", s(STAGE_COLUMNS).alias("h")),
-        result_reason_rows(latest).select("id", s(REASON_COLUMNS).alias("q")),
-    ]
-    typed = {}
-    for part in parts:
-        kind = part.columns[1]
-        typed[kind] = part.schema[kind].dataType
+    return {
+        "p": latest.select(F.col("id"), s(SCALARS[1:]).alias("p")),
+        "b": bridge_links(latest).select("id", s(BRIDGE_COLUMNS).alias("b")),
+        "t": tag_rows(latest).select("id", s(TAG_COLUMNS).alias("t")),
+        "r": territory_rows(latest).select("id", s(TERRITORY_COLUMNS).alias("r")),
+        "h": stage_history_rows(latest).select("id", s(STAGE_COLUMNS).alias("h")),
+        "q": result_reason_rows(latest).select("id", s(REASON_COLUMNS).alias("q")),
+    }
+
+
+def _gathered(parts: dict[str, DataFrame]) -> DataFrame:
+    """Per id, the distinct rows of every kind as arrays (one shuffle), expanded in place."""
+    typed = {k: parts[k].schema[k].dataType for k in KINDS}
     routed = None
-    for part in parts:
-        kind = part.columns[1]
-        row = part.select("id", *[F.col(k) if k == kind else none[k].cast(typed[k]).alias(k)
-                                  for k in ["p", "b", "t", "r", "h", "q"]])
+    for kind in KINDS:
+        row = parts[kind].select("id", *[F.col(k) if k == kind else F.lit(None).cast(typed[k]).alias(k)
+                                         for k in KINDS])
         routed = row if routed is None else routed.unionByName(row)
-    return routed.groupBy("id").agg(*[F.array_distinct(F.collect_list(k)).alias(k)
-                                      for k in ["p", "b", "t", "r", "h", "q"]])
+    sets = routed.groupBy("id").agg(*[F.array_distinct(F.collect_list(k)).alias(k) for k in KINDS])
+    for k in KINDS:
+        sets = sets.withColumn(k, F.explode_outer(k))
+    return sets
+
 
+def _joined(parts: dict[str, DataFrame]) -> DataFrame:
+    """The same rows by full outer joins of the distinct component rows on id."""
+    out = parts["p"].distinct()
+    for k in ["b", "t", "r", "h"]:
+        out = out.join(parts[k].distinct(), "id", "full")
+    return out.join(parts["q"].distinct(), "id", "left")
 
-def wide_rows(latest: DataFrame, all_projects: DataFrame) -> DataFrame:
+
+def _hot_ids(parts: dict[str, DataFrame], limit: int) -> list:
+    """Ids with more than ``limit`` child rows (tags, territories and stage transitions)."""
+    children = parts["t"].select("id").unionByName(parts["r"].select("id")).unionByName(
+        parts["h"].select("id"))
+    hot = children.groupBy("id").count().where(F.col("count") > limit).select("id")
+    # Each hot id holds more than ``limit`` rows, so there are few of them.
+    return [r["id"] for r in hot.collect()]
+
+
+def wide_rows(latest: DataFrame, all_projects: DataFrame,
+              in_memory_children: int = IN_MEMORY_CHILDREN) -> DataFrame:
     """The wide project table (without the load time)."""
-    sets = _child_sets(latest)
-    expanded = sets
-    for k in ["p", "b", "t", "r", "h", "q"]:
-        expanded = expanded.withColumn(k, F.explode_outer(k))
+    parts = _components(latest)
+    hot = _hot_ids(parts, in_memory_children)
+    if hot:
+        is_hot = F.col("id").isin(hot)
+        expanded = _gathered({k: v.where(~is_hot) for k, v in parts.items()}).unionByName(
+            _joined({k: v.where(is_hot) for k, v in parts.items()}))
+    else:
+        expanded = _gathered(parts)
     cols = ([F.col("id")] + [F.col("p")[c].alias(c) for c in SCALARS[1:]]
             + [F.col("b")[c].alias(c) for c in BRIDGE_COLUMNS]
             + [F.col("t")[c].alias(c) for c in TAG_COLUMNS]
@@ -165,13 +195,21 @@ def wide_rows(latest: DataFrame, all_projects: DataFrame) -> DataFrame:
 
 
 def wide_row_counts(latest: DataFrame) -> DataFrame:
-    """Per project: child counts S, T, R, H, Q and the wide table's rows, their product."""
-    sets = _child_sets(latest).where(F.size("p") > 0)
-    n = {k: F.size(k) for k in ["b", "t", "r", "h", "q"]}
+    """Per project: child counts S, T, R, H, Q and the wide table's rows, their product.
+
+    Counts of distinct child rows per id, by aggregates only.
+    """
+    parts = _components(latest)
+    counted = None
+    for k in ["b", "t", "r", "h", "q"]:
+        c = parts[k].distinct().groupBy("id").agg(F.count(F.lit(1)).cast("int").alias(k))
+        counted = c if counted is None else counted.join(c, "id", "full")
+    base = latest.select("id").distinct().join(counted, "id", "left")
+    n = {k: F.coalesce(F.col(k), F.lit(0)) for k in ["b", "t", "r", "h", "q"]}
     product = F.lit(1).cast("bigint")
     for k in ["b", "t", "r", "h", "q"]:
         product = product * F.greatest(F.lit(1), n[k]).cast("bigint")
-    return sets.select("id", n["b"].alias("s"), n["t"].alias("t"), n["r"].alias("r"),
+    return base.select("id", n["b"].alias("s"), n["t"].alias("t"), n["r"].alias("r"),
                        n["h"].alias("h"), n["q"].alias("q"), product.alias("wide_rows"))
 
 

@@ -40,11 +40,11 @@ def validity_intervals(versions: DataFrame, key: str, ts: str,
     """Add ``valid_to`` (the next greater ``ts`` of the same key) and ``is_current``.
 
     ``versions`` must hold one row per ``(key, ts)``. Rows are first split by ``bucket``
-    (a coarse function of ``ts``, by default its month), so the ordered window runs per
+    (a coarse function of ``ts``, by default its day), so the ordered window runs per
     ``(key, bucket)``; the last version of a bucket takes the first ``ts`` of the key's
     next non-empty bucket, found from a per-bucket summary that is one row per bucket.
     """
-    bucket = bucket if bucket is not None else F.date_trunc("month", F.col(ts))
+    bucket = bucket if bucket is not None else F.date_trunc("day", F.col(ts))
     b = versions.withColumn("_bucket", bucket)
     w = Window.partitionBy(key, "_bucket").orderBy(ts)
     local = b.withColumn("_next", F.lead(ts).over(w))

@@ -91,3 +91,16 @@ def test_replication_applies_views_and_one_time_copies(spark):
     r.apply_replication(src, dst, plan)
     assert dst.read("accounts").count() == 1
     assert dst.read("revops_analytics_revops_deals").count() == 1
+
+
+def test_payment_term_views_are_created_over_sources(spark):
+    src, dst = Warehouse.fresh(spark, "src"), Warehouse.fresh(spark, "dst")
+    cols = ", ".join(f"{c} string" for c in r.PAYMENT_TERM_COLUMNS)
+    src.replace("deals", spark.createDataFrame([tuple("v" for _ in r.PAYMENT_TERM_COLUMNS)], cols))
+    catalog = spark.createDataFrame(
+        [("datalink_revops", "deals", c, "text", i, "r") for i, c in enumerate(r.PAYMENT_TERM_COLUMNS)]
+        + [("datalink_revops", "other", "oppty_payment_term", "text", 1, "r")],
+        "table_schema string, table_name string, column_name string, typname string, attnum int, relkind string")
+    views = r.payment_term_views(catalog)
+    assert r.apply_payment_term_views(src, dst, views) == ["revops_deals"]
+    assert dst.read("revops_deals").count() == 1

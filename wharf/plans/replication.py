@@ -77,6 +77,16 @@ def apply_replication(wh_source: Warehouse, wh_target: Warehouse, plan: DataFram
     return done
 
 
+def apply_payment_term_views(wh_source: Warehouse, wh_target: Warehouse, views: DataFrame) -> list[str]:
+    """Create or replace one view per row of ``payment_term_views`` over its source object."""
+    made = []
+    for row in views.collect():
+        wh_target.create_view(row["view_name"],
+                              f"SELECT * FROM {wh_source.qualified(row['table_name'])}")
+        made.append(row["view_name"])
+    return made
+
+
 def register_manifest(wh: Warehouse, manifest: DataFrame, target_schema: str,
                       jdbc_url: str | None = None, loaded_at: dt.datetime | None = None) -> int:
     """Append one active registry row per object; with ``jdbc_url``, also declare each as a

@@ -31,9 +31,18 @@ def tokens(text_col: str = "text"):
     return F.array_remove(F.split(F.coalesce(cleaned, F.lit("")), " "), "")
 
 
+def tokenized(docs: DataFrame) -> DataFrame:
+    """``doc_id`` and ``tokens`` (the token array) of every document."""
+    return docs.select("doc_id", tokens().alias("tokens"))
+
+
 def token_rows(docs: DataFrame) -> DataFrame:
-    """One row per token: ``doc_id``, ``pos`` (from 0) and ``word``."""
-    return docs.select("doc_id", F.posexplode(tokens()).alias("pos", "word"))
+    """One row per token: ``doc_id``, ``pos`` (from 0) and ``word``.
+
+    ``docs`` holds either ``text`` or an already tokenized ``tokens`` column.
+    """
+    arr = F.col("tokens") if "tokens" in docs.columns else tokens()
+    return docs.select("doc_id", F.posexplode(arr).alias("pos", "word"))
 
 
 def global_index(df: DataFrame, order: list, out: str, partitions: int | None = None) -> DataFrame:

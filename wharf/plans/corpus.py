@@ -21,7 +21,10 @@ def spread(df: DataFrame) -> DataFrame:
 
 
 def _docs(spark: SparkSession, base_dir: str) -> DataFrame:
-    return spread(table(spark, base_dir, "documents").select("doc_id", "text"))
+    """Documents as ``(doc_id, tokens)``, tokenized once and written once, since the
+    vocabulary and the encoding both read them."""
+    docs = spread(table(spark, base_dir, "documents").select("doc_id", "text"))
+    return materialize(text.tokenized(docs))
 
 
 def _encoded(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -49,7 +52,7 @@ def pad_and_label(spark: SparkSession, base_dir: str) -> DataFrame:
     docs = _docs(spark, base_dir)
     # The longest example is min(context width, longest document): token counts give it
     # without building the examples twice.
-    longest = docs.select(F.max(F.size(text.tokens())).alias("n")).first()["n"] or 0
+    longest = docs.select(F.max(F.size("tokens")).alias("n")).first()["n"] or 0
     examples = text.prefix_examples(text.encode(docs, text.vocabulary(docs)))
     return text.pad_and_label(examples, min(longest, text.CONTEXT_WIDTH))
 

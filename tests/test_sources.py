@@ -39,6 +39,8 @@ def test_page_records_resolve_refetches(spark):
     body1 = json.dumps({"groups": [{"id": 1, "name": "old"}, {"id": 2, "name": "b"}], "meta": {"has_more": True}})
     body2 = json.dumps({"groups": [{"id": 1, "name": "new"}], "meta": {"has_more": False}})
     import datetime as dt
+    # Made-up pages: a refetch with a newer record, a failed fetch and a deliberately
+    # truncated body, none of which may win.
     pages = spark.createDataFrame(
         [(1, "helpdesk", "groups", 1, dt.datetime(2024, 1, 1), 200, body1),
          (2, "helpdesk", "groups", 2, dt.datetime(2024, 1, 2), 200, body2),

@@ -118,3 +118,33 @@ def test_csv_inbox_stream_loads_each_file_once(spark, tmp_path):
     assert out[0]["segment"] == "SMB"
     sadj.load_adjustment_stream(sadj.csv_inbox_stream(spark, str(inbox), str(archive)), accounts, wh, ckpt)
     assert wh.read(sadj.FILES).count() == 1
+
+
+def test_page_stream_restart_with_older_pages_arriving_late(spark, sf_odd):
+    api = spark.read.schema(SCHEMAS["api_pages"]).parquet(f"{sf_odd}/api_pages.parquet")
+    cut = api.approxQuantile("page_id", [0.5], 0.0)[0]
+    landing = tempfile.mkdtemp(prefix="pages-")
+    wh = Warehouse.fresh(spark)
+    ckpt = wh.checkpoint_path("pages")
+    api.where(F.col("page_id") > cut).write.parquet(os.path.join(landing, "newer"))
+    pages.upsert_page_records(stream_folder(spark, landing, SCHEMAS["api_pages"]), wh, ckpt)
+    api.where(F.col("page_id") <= cut).write.parquet(os.path.join(landing, "older"))
+    out = pages.upsert_page_records(stream_folder(spark, landing, SCHEMAS["api_pages"]), wh, ckpt)
+    batch = pages.page_record_rows(api)
+    expected = (batch.groupBy("source", "resource", "record_id")
+                .agg(F.max_by(F.struct("page_id", "record"), F.struct("fetched_at", "page_id")).alias("w"))
+                .select("source", "resource", "record_id", "w.page_id", "w.record"))
+    assert same_rows(out, expected)
+
+
+def test_reply_stream_restart_routes_each_reply_once(spark, sf_odd):
+    src = spark.read.schema(SCHEMAS["detail_replies"]).parquet(f"{sf_odd}/detail_replies.parquet")
+    landing = tempfile.mkdtemp(prefix="replies-")
+    wh = Warehouse.fresh(spark)
+    ckpt = wh.checkpoint_path("replies")
+    src.where("reply_id % 2 = 0").write.parquet(os.path.join(landing, "a"))
+    replies.split_replies(stream_folder(spark, landing, SCHEMAS["detail_replies"]), wh, ckpt)
+    # The second file repeats a few replies of the first.
+    src.where("reply_id % 2 = 1 or reply_id % 10 = 0").write.parquet(os.path.join(landing, "b"))
+    out = replies.split_replies(stream_folder(spark, landing, SCHEMAS["detail_replies"]), wh, ckpt)
+    assert out.count() == src.count() == out.select("reply_id").distinct().count()

@@ -130,6 +130,8 @@ def test_relational_helpers(spark):
     assert [r["n"] for r in relational.new_fields(wanted, have, "n").collect()] == ["Title"]
     kids = spark.createDataFrame([(1, 30), (1, 4), (1, 4), (2, None)], "p int, c int")
     assert {r["p"]: r["child_ids"] for r in relational.child_id_list(kids, "p", "c").collect()} == {1: "4,30"}
+    assert relational.left_enrich(a, b, ["k"]).first()["w"] is None
+    assert relational.record_count(relational.distinct_rows(kids, ["p"])) == 2
     full = relational.outer_join_all([a, b], ["k"])
     assert full.count() == 2
     assert relational.lookup(a, b, "k").count() == 1

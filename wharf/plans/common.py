@@ -30,9 +30,3 @@ def ts_lit(value: dt.datetime):
 
 def table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return read_table(spark, base_dir, name)
-
-
-def scalar(df: DataFrame):
-    """The single value of a one-row, one-column aggregate (collected to the driver)."""
-    row = df.first()
-    return None if row is None else row[0]

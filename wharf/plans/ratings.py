@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wharf.operators.relational import group_mean, inner_join
 from wharf.plans.common import warehouse_for
 from wharf.sinks.warehouse import Warehouse
 
@@ -16,9 +17,8 @@ from wharf.sinks.warehouse import Warehouse
 def mean_ratings(items: DataFrame, ratings: DataFrame) -> DataFrame:
     """``items`` (``id``, ``title``) and ``ratings`` (``item_id``, ``rating``) to
     ``id``, ``title``, ``avg_rating`` for every item with at least one rating row."""
-    means = ratings.groupBy("item_id").agg(F.avg("rating").alias("avg_rating"))
-    return (items.join(means, items["id"] == means["item_id"], "inner")
-            .select("id", "title", F.col("avg_rating").cast("double")))
+    means = group_mean(ratings, "item_id", "rating", "avg_rating").withColumnRenamed("item_id", "id")
+    return inner_join(items, means, ["id"]).select("id", "title", F.col("avg_rating").cast("double"))
 
 
 def average_rating_load(spark: SparkSession, items: DataFrame, ratings: DataFrame,

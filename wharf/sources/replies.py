@@ -23,15 +23,6 @@ ENDPOINT_MEMBER = {
 }
 
 
-def endpoint_member(endpoint_col: str = "endpoint"):
-    """The expected top-level member name for each row's endpoint."""
-    out = None
-    e = F.col(endpoint_col)
-    for endpoint, name in ENDPOINT_MEMBER.items():
-        out = F.when(e == endpoint, F.lit(name)) if out is None else out.when(e == endpoint, F.lit(name))
-    return out
-
-
 def classify_replies(replies: DataFrame) -> DataFrame:
     """Add ``doc`` (parsed body), ``route`` and ``reason``.
 

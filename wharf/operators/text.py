@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wharf.operators.relational import bounded_broadcast
-from wharf.session import materialize
+from wharf.session import stored
 
 #: Characters replaced by a space before splitting (the Keras default filter set).
 FILTERS = '!"#$%&()*+,-./:;<=>?@[\\]^_`{|}~\t\n'
@@ -56,7 +56,7 @@ def global_index(df: DataFrame, order: list, out: str, partitions: int | None =
     ranged = df.repartitionByRange(n, *order).withColumn("_pid", F.spark_partition_id())
     # Range bounds come from a sample; materialising once keeps the partition ids the
     # local numbers and the partition sizes are computed from identical.
-    local = materialize(ranged.withColumn("_local", F.row_number().over(
+    local = stored(ranged.withColumn("_local", F.row_number().over(
         Window.partitionBy("_pid").orderBy(*order))))
     sizes = local.groupBy("_pid").agg(F.max("_local").alias("_n"))
     offsets = sizes.withColumn("_offset", F.coalesce(F.sum("_n").over(

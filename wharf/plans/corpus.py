@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from wharf.operators import text
 from wharf.plans.common import table
-from wharf.session import materialize
+from wharf.session import stored
 
 
 def spread(df: DataFrame) -> DataFrame:
@@ -24,7 +24,7 @@ def _docs(spark: SparkSession, base_dir: str) -> DataFrame:
     """Documents as ``(doc_id, tokens)``, tokenized once and written once, since the
     vocabulary and the encoding both read them."""
     docs = spread(table(spark, base_dir, "documents").select("doc_id", "text"))
-    return materialize(text.tokenized(docs))
+    return stored(text.tokenized(docs))
 
 
 def _encoded(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -75,8 +75,8 @@ def next_word_continuation(spark: SparkSession, base_dir: str, steps: int = 5) -
     docs = _docs(spark, base_dir)
     vocab = text.vocabulary(docs)
     # Both are read several times (seeds, one join per step), so each is written once.
-    encoded = materialize(text.encode(docs, vocab))
-    best = materialize(text.most_likely_next(text.next_token_distribution(encoded)))
+    encoded = stored(text.encode(docs, vocab))
+    best = stored(text.most_likely_next(text.next_token_distribution(encoded)))
     seeds = encoded.where(F.size("token_ids") >= 2).select(
         "doc_id", F.slice("token_ids", 1, 2).alias("seed_ids"))
     out = text.continue_seeds(seeds, best, steps)

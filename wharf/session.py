@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
 
 #: Settings every job assumes: UTC wall clock, adaptive execution with skew splitting.
 DEFAULT_CONF = {
@@ -30,7 +32,9 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder named by ``spark.checkpoint.dir``.
 
     Checkpoints, streaming progress and the tables a job owns live below it, so
-    that a lost executor or a restarted driver finds them again.
+    that a lost executor or a restarted driver finds them again. A single-machine
+    session (``local[*]``) may leave it unset and then uses a folder in its warehouse;
+    on a cluster a missing setting is an error.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
@@ -39,42 +43,33 @@ def shared_dir(spark: SparkSession) -> str:
     if current:
         # SparkContext appends a random child folder; the parent is the shared root.
         return current.rstrip("/").rsplit("/", 1)[0]
+    master = spark.sparkContext.master
+    if master == "local" or master.startswith("local["):
+        return f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_shared"
     raise RuntimeError(
         "spark.checkpoint.dir is not set; point it at a folder every executor can reach")
 
 
-def shared_dir_or_none(spark: SparkSession) -> str | None:
-    """``shared_dir`` when configured, else None."""
-    try:
-        return shared_dir(spark)
-    except RuntimeError:
-        return None
-
-
 def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
     """Use the session's checkpoint folder, or ``fallback`` when none is configured."""
-    try:
-        return shared_dir(spark)
-    except RuntimeError:
+    if not (spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()):
         spark.conf.set("spark.checkpoint.dir", fallback)
         spark.sparkContext.setCheckpointDir(fallback)
-        return fallback.rstrip("/")
+    return shared_dir(spark)
 
 
-def materialize(df):
-    """Write ``df`` out once and return a frame reading it back, cutting its lineage.
+def new_folder(spark: SparkSession, name: str) -> str:
+    """A path below the shared folder that no other run uses."""
+    return f"{shared_dir(spark)}/{name}-{uuid.uuid4().hex}"
 
-    Uses ``DataFrame.checkpoint`` into the session's checkpoint folder when one is set;
-    otherwise writes Parquet under the catalog's warehouse folder. Either way every later
-    use of the result sees the same rows, even where recomputing ``df`` would not give
-    them (sampled range bounds, for instance).
-    """
-    import uuid
 
-    spark = df.sparkSession
-    if spark.sparkContext.getCheckpointDir():
-        return df.checkpoint(eager=True)
-    root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
-    path = f"{root}/_wharf_materialized/{uuid.uuid4().hex}"
+def stored(df: DataFrame, name: str = "stored") -> DataFrame:
+    """Write ``df`` once as Parquet in the shared folder and return a frame reading it.
+
+    Lineage is cut, later uses see the same rows even where recomputing ``df`` would not
+    give them, and the planner knows the size on disk, so that joins broadcast only what
+    is small.
+    """
+    path = new_folder(df.sparkSession, name)
     df.write.parquet(path)
-    return spark.read.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from wharf.names import quote
-from wharf.session import shared_dir_or_none
+from wharf.session import shared_dir
 
 _seq = itertools.count()
 
@@ -48,12 +48,10 @@ class Warehouse:
     def fresh(cls, spark: SparkSession, prefix: str = "wharf") -> "Warehouse":
         """A new, empty database in the session's shared storage.
 
-        It lives under ``spark.checkpoint.dir`` when that is set, else in the catalog's
-        own warehouse folder (``spark.sql.warehouse.dir``).
+        It lives under ``spark.checkpoint.dir`` (see ``wharf.session.shared_dir``).
         """
         name = f"{prefix}_{uuid.uuid4().hex[:12]}"
-        root = shared_dir_or_none(spark)
-        return cls(spark, name, f"{root}/warehouse/{name}.db" if root else None)
+        return cls(spark, name, f"{shared_dir(spark)}/warehouse/{name}.db")
 
     def folder(self) -> str:
         """The database's storage folder."""

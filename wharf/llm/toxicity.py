@@ -28,6 +28,9 @@ from wharf.llm.words import alnum_words, table
 
 BUCKETS = 1 << 20
 
+#: Lengths of the beginnings of words, in bytes.
+PREFIXES = (4, 5, 6)
+
 
 @dataclass(frozen=True)
 class Training:
@@ -38,8 +41,8 @@ class Training:
     min_documents: int = 8
     min_excess: float = 4.0
     steps: int = 1000
-    rate: float = 0.2
-    sparsity: float = 2e-3
+    rate: float = 0.05
+    sparsity: float = 2e-2
     seed: int = 0
 
 
@@ -63,8 +66,11 @@ def _sigmoid(x):
 
 
 def word_buckets(text: str | None) -> np.ndarray:
-    """The different words of a text as sorted hashes."""
-    return np.unique(np.array([xxhash.xxh32_intdigest(w) % BUCKETS for w in set(alnum_words(text))], np.int64))
+    """The different words of a text and their beginnings, as sorted hashes. Beginnings stand
+    for a word in all its endings."""
+    words = set(alnum_words(text))
+    parts = words.union(*({b"^" + w[:n] for w in words if len(w) > n} for n in PREFIXES))
+    return np.unique(np.fromiter((xxhash.xxh32_intdigest(w) % BUCKETS for w in parts), np.int64, len(parts)))
 
 
 def train(positive: list[np.ndarray], unlabelled: list[np.ndarray], prior: float,

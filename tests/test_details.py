@@ -45,7 +45,9 @@ def test_older_replies_never_replace_newer(spark):
     t1, t2 = dt.datetime(2024, 1, 1), dt.datetime(2024, 2, 1)
     new = spark.createDataFrame([(1, "calendar", 5, t2)], schema)
     old = spark.createDataFrame([(1, "calendar", 1, t1), (1, "business", 1, t1), (2, "calendar", 7, t1)], schema)
-    d.merge_current_metrics(wh, "cur", new)
-    d.merge_current_metrics(wh, "cur", old)
+    for rows in (new, old):
+        latest = rows.select("ticket_id", F.col("fetched_at").alias("requested_at"),
+                             F.lit(1).alias("reply_id")).distinct()
+        d.merge_current(wh, "cur", latest, rows, "ticket_id")
     rows = sorted(tuple(r) for r in wh.read("cur").select("ticket_id", "type", "reopens").collect())
     assert rows == [(1, "calendar", 5), (2, "calendar", 7)]

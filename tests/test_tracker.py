@@ -37,32 +37,22 @@ def _rows(df):
     return sorted((tuple(r) for r in df.collect()), key=repr)
 
 
-def test_join_route_for_hot_ids_matches_gathered_route(spark, sf_odd):
-    from wharf.sources.tables import read_table
-    projects = read_table(spark, sf_odd, "projects")
-    latest = t.latest_projects(projects)
-    gathered = t.wide_rows(latest, projects)
-    joined = t.wide_rows(latest, projects, in_memory_children=0)
-    assert _rows(gathered) == _rows(joined)
-
-
-def test_hot_project_id_takes_the_join_route(spark, sf_odd):
+def test_hot_and_missing_ids_keep_every_row(spark, sf_odd):
     import datetime as dt
     from pyspark.sql import functions as F
     from wharf.sources.tables import read_table
     projects = read_table(spark, sf_odd, "projects")
-    some = projects.select("id").where(F.col("id").isNotNull()).first()["id"]
     ts = dt.datetime(2024, 1, 1)
-    # An invented extra project whose 30 tags all name another project's id.
-    tags = [(f"tag{i}", f"label{i}", "#000000", ts, ts, (f"a{i}", some, "x")) for i in range(30)]
     element = projects.schema["tags"].dataType.elementType.simpleString()
-    tag_array = spark.createDataFrame([(tags,)], f"t array<{element}>").first()["t"]
-    hot = (projects.limit(1).withColumn("id", F.concat(F.lit("orphan-"), F.col("id")))
-           .withColumn("tags", F.lit(None).cast(projects.schema["tags"].dataType)))
-    hot = spark.createDataFrame([r.asDict() | {"tags": tag_array} for r in hot.collect()], projects.schema)
-    data = projects.unionByName(hot)
-    latest = t.latest_projects(data)
-    assert _rows(t.wide_rows(latest, data)) == _rows(t.wide_rows(latest, data, in_memory_children=10))
-    counts = t.wide_row_counts(latest).where(F.col("id") == some).first()
-    per = t.wide_rows(latest, data, in_memory_children=10).where(F.col("id") == some).count()
-    assert counts["t"] >= 30 and per == counts["wide_rows"]
+    # Invented projects: 300 tags name the id "hot", which has no project row. Two name
+    # none and give no row; one project has no id.
+    tags = [(f"tag{i}", f"label{i}", "#000000", ts, ts, (f"a{i}", "hot" if i < 300 else None, "x")) for i in range(302)]
+    value = spark.createDataFrame([(tags,)], f"t array<{element}>").first()["t"]
+    first = projects.where("id IS NOT NULL").limit(1).collect()[0].asDict()
+    own = {f: None for f in first} | {"id": "own", "updated_at": ts, "page_no": 1, "tags": value, "title": "Own"}
+    nameless = own | {"id": None, "title": "Nameless", "tags": None}
+    data = spark.createDataFrame([own, nameless], projects.schema)
+    rows = t.wide_rows(t.latest_projects(data), data).select("id", "title", "tags_id").collect()
+    assert _rows(spark.createDataFrame(rows)) == sorted(
+        [("own", "Own", None)] + [("hot", None, f"tag{i}") for i in range(300)]
+        + [(None, "Nameless", None)], key=repr)

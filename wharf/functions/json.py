@@ -1,6 +1,6 @@
 """JSON payloads held as text: parse once to a ``VARIANT``, then read members by path.
 
-``try_parse_json`` is null exactly when the text is not JSON, which is the test the
+``parse_json_text`` is null exactly when the text is not one JSON value, which is the test the
 loaders use to tell a usable body from a truncated or empty one.
 """
 
@@ -24,7 +24,9 @@ def parse_json_text(c: Column | str, strip_apostrophes: bool = False) -> Column:
     c = _c(c)
     if strip_apostrophes:
         c = F.translate(c, "'", "")
-    return F.try_parse_json(c)
+    # The parser stops after the first value; within brackets, text after it is an error.
+    boxed = F.try_parse_json(F.concat(F.lit("["), c, F.lit("]")))
+    return F.when(F.try_variant_get(boxed, "$[1]", "variant").isNull(), F.try_variant_get(boxed, "$[0]", "variant"))
 
 
 def member(v: Column | str, path: str | list[str], type_: str = "variant") -> Column:

@@ -137,7 +137,7 @@ def pivot_concat(df: DataFrame, keys: list[str], array: str, pivot_member: str,
 
     def joined(g: Column, value: str) -> Column:
         picked = F.filter(arr, lambda e: e.getField(group_member).eqNullSafe(g)
-                          & (e.getField(pivot_member) == value))
+                          & (e.getField(pivot_member) == value) & e.getField(value_member).isNotNull())
         return F.when(F.size(picked) > 0,
                       F.array_join(F.transform(picked, lambda e: e.getField(value_member)), sep))
 

@@ -21,6 +21,7 @@ from wharf.operators.nested import unpivot_variants
 from wharf.plans.common import LAST_LOAD_CUTOFF, load_time, table, ts_lit, warehouse_for
 from wharf.plans.tickets import stored_and_batch
 from wharf.sinks.audit import RunLog
+from wharf.session import stored
 from wharf.sinks.warehouse import Warehouse
 from wharf.sources.replies import classify_replies, dead_letters, latest_usable_reply
 
@@ -100,6 +101,12 @@ def changed_ticket_keys(spark: SparkSession, base_dir: str,
     return changed_tickets(table(spark, base_dir, "tickets"), since)
 
 
+def append_details(wh: Warehouse, target: str, rows: DataFrame) -> int:
+    """Append the detail rows that ``target`` lacks; load stamps don't make a row new, so a
+    load that is repeated appends nothing."""
+    return wh.append_new(target, rows, [c for c in rows.columns if c not in ("max_ticket_sync", "date_inserted")])
+
+
 def _detail_load(spark, base_dir, endpoint, shape, target, since, warehouse, run_id, loaded_at):
     wh = warehouse_for(spark, warehouse)
     tickets = table(spark, base_dir, "tickets")
@@ -112,7 +119,7 @@ def _detail_load(spark, base_dir, endpoint, shape, target, since, warehouse, run
         rows = (shape(latest_replies_for(replies, keys, endpoint))
                 .withColumn("max_ticket_sync", ts_lit(mark) if mark else F.lit(None).cast("timestamp"))
                 .withColumn("date_inserted", ts_lit(load_time(loaded_at))))
-        written = wh.append(target, rows)
+        written = append_details(wh, target, rows)
         log.step("load data to database", written)
         log.records = written
         # The watermark moves only once the details are stored.
@@ -158,7 +165,7 @@ def _batch_detail(spark, base_dir, endpoint, shape, target, cutoff, skip_deleted
                                            failed_fetches(replies, keys, endpoint, log.run_id)))
         rows = shape(latest_replies_for(replies, keys, endpoint)).withColumn(
             "date_inserted", ts_lit(load_time(loaded_at)))
-        written = wh.append(target, rows)
+        written = append_details(wh, target, rows)
         log.step("load data to database", written)
         log.records = written
     return wh.read(target)
@@ -228,22 +235,26 @@ def detail_reply_quarantine(spark: SparkSession, base_dir: str,
     return wh.read("detail_reply_quarantine")
 
 
-def merge_current_metrics(wh: Warehouse, table_name: str, incoming: DataFrame) -> None:
-    """Merge metric rows into the current table by ticket.
+def merge_current(wh: Warehouse, name: str, latest: DataFrame, rows: DataFrame, key: str) -> None:
+    """Merge detail rows into the current table ``name`` by ticket.
 
-    A ticket's rows are replaced only by rows fetched later; types the newer reply lacks
-    disappear with the old rows. The merged table is published as a new version.
+    ``latest`` holds the newest usable reply of each ticket and ``rows`` what they say. A
+    reply newer than the one that stands replaces all rows of its ticket, and removes them if it
+    has none. Which reply stands is remembered in a table of its own, written last: a run that
+    fails before that replaces the same rows again.
     """
-    if not wh.exists(table_name):
-        wh.publish_version(table_name, incoming)
+    replies = f"{name}_replies"
+    incoming = latest.select("ticket_id", F.struct("requested_at", "reply_id").alias("reply"))
+    if not wh.exists(name):
+        wh.publish_version(name, rows)
+        wh.publish_version(replies, incoming)
         return
-    current = wh.read(table_name)
-    newest = (current.select("ticket_id", "fetched_at").unionByName(incoming.select("ticket_id", "fetched_at"))
-              .groupBy("ticket_id").agg(F.max("fetched_at").alias("fetched_at")))
-    merged = (current.unionByName(incoming)
-              .join(newest, ["ticket_id", "fetched_at"], "left_semi")
-              .dropDuplicates(["ticket_id", "type"]))
-    wh.publish_version(table_name, merged)
+    standing = wh.read(replies)
+    newer = stored(incoming.join(standing.withColumnRenamed("reply", "_standing"), "ticket_id", "left")
+                   .where(F.col("_standing").isNull() | (F.col("reply") > F.col("_standing"))).drop("_standing"))
+    ids = newer.select(F.col("ticket_id").alias(key))
+    wh.publish_version(name, wh.read(name).join(ids, key, "left_anti").unionByName(rows.join(ids, key, "left_semi")))
+    wh.publish_version(replies, standing.join(newer, "ticket_id", "left_anti").unionByName(newer))
 
 
 def ticket_metric_current(spark: SparkSession, base_dir: str,
@@ -251,10 +262,19 @@ def ticket_metric_current(spark: SparkSession, base_dir: str,
     """Merge the latest usable metrics reply of every ticket into the current table."""
     wh = warehouse_for(spark, warehouse)
     latest = latest_usable_reply(table(spark, base_dir, "detail_replies"), "metrics")
-    merge_current_metrics(wh, "ticket_metrics_current", metric_rows(latest))
+    merge_current(wh, "ticket_metrics_current", latest, metric_rows(latest), "ticket_id")
     return wh.read("ticket_metrics_current")
 
 
+def ticket_sla_current(spark: SparkSession, base_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """Merge the latest usable SLA reply of every ticket into the current table."""
+    wh = warehouse_for(spark, warehouse)
+    latest = latest_usable_reply(table(spark, base_dir, "detail_replies"), "slas")
+    fetched = latest.select(F.col("ticket_id").alias("id"), F.col("requested_at").alias("fetched_at"))
+    merge_current(wh, "ticket_slas_current", latest, sla_rows(latest).join(fetched, "id"), "id")
+    return wh.read("ticket_slas_current")
+
+
 # -- reference SQL (DuckDB) -----------------------------------------------------------------
 
 _USABLE = """usable AS (

@@ -18,7 +18,7 @@ from wharf.functions.masking import base64_mask
 from wharf.functions.text import list_to_text, nullify
 from wharf.functions.time import parse_utc
 from wharf.operators.incremental import incremental_batch
-from wharf.operators.versions import latest_per_key
+from wharf.operators.versions import latest_per_key, validity_intervals
 from wharf.plans.common import LAST_LOAD_CUTOFF, load_time, table, ts_lit, warehouse_for
 from wharf.sinks.audit import RunLog
 from wharf.sinks.warehouse import Warehouse
@@ -107,6 +107,22 @@ def current_organizations(orgs: DataFrame) -> DataFrame:
                          F.coalesce(F.size("domain_names"), F.lit(0)).cast("int").alias("domain_count"))
 
 
+def user_history(people: DataFrame) -> DataFrame:
+    """Every user version with the time in which it held."""
+    versions = people.select(
+        "id", parse_utc("updated_at").alias("valid_from"), "name", "role", "organization_id", "suspended",
+        base64_mask("email").alias("email")).dropDuplicates(["id", "valid_from"])
+    return validity_intervals(versions, "id", "valid_from").select(
+        "id", "valid_from", "valid_to", "is_current", "name", "role", "organization_id", "suspended", "email")
+
+
+def user_history_view(spark: SparkSession, base_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """Rebuild the validity intervals of all user versions."""
+    wh = warehouse_for(spark, warehouse)
+    wh.replace("users_history", user_history(table(spark, base_dir, "people")))
+    return wh.read("users_history")
+
+
 def user_current_view(spark: SparkSession, base_dir: str,
                       warehouse: Warehouse | None = None) -> DataFrame:
     """Latest version of every user, recomputed as a derived table."""

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from wharf.operators.versions import latest_per_key
 from wharf.plans.common import LAST_LOAD_CUTOFF, load_time, table, ts_lit, warehouse_for
-from wharf.plans.details import (failed_fetches, latest_replies_for, metric_rows,
+from wharf.plans.details import (append_details, failed_fetches, latest_replies_for, metric_rows,
                                  side_conversation_rows)
 from wharf.plans.tickets import (clean_tickets, derived_tables, field_column_names,
                                  followup_backfill, followup_lists, refresh_derived,
@@ -43,10 +43,10 @@ def ticket_load_run(spark: SparkSession, base_dir: str, cutoff: dt.datetime = LA
         live = (batch.where(~F.col("status").eqNullSafe("deleted"))
                 .select(F.col("id").alias("ticket_id")).distinct())
         metrics = metric_rows(latest_replies_for(replies, keys, "metrics")).drop("fetched_at")
-        log.step("ticket metrics", wh.append("ticket_metric_batch",
+        log.step("ticket metrics", append_details(wh, "ticket_metric_batch",
                                              metrics.withColumn("date_inserted", ts_lit(now))))
         convs = side_conversation_rows(latest_replies_for(replies, live, "side_conversations"))
-        log.step("side conversations", wh.append("ticket_side_conversations",
+        log.step("side conversations", append_details(wh, "ticket_side_conversations",
                                                  convs.withColumn("date_inserted", ts_lit(now))))
         failures = failed_fetches(replies, keys, "metrics", log.run_id).unionByName(
             failed_fetches(replies, live, "side_conversations", log.run_id))

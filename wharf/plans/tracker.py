@@ -18,6 +18,8 @@ child rows than fit in one task's memory are found first and take the join route
 
 from __future__ import annotations
 
+from functools import reduce
+
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
@@ -121,9 +123,6 @@ def result_reason_rows(latest: DataFrame) -> DataFrame:
 
 
 KINDS = ["p", "b", "t", "r", "h", "q"]
-#: Child rows (tags, territories, stage transitions) one project id may gather in memory;
-#: ids with more are expanded by joins, whose buffers spill, instead.
-IN_MEMORY_CHILDREN = 200_000
 
 
 def _components(latest: DataFrame) -> dict[str, DataFrame]:
@@ -141,48 +140,18 @@ def _components(latest: DataFrame) -> dict[str, DataFrame]:
     }
 
 
-def _gathered(parts: dict[str, DataFrame]) -> DataFrame:
-    """Per id, the distinct rows of every kind as arrays (one shuffle), expanded in place."""
-    typed = {k: parts[k].schema[k].dataType for k in KINDS}
-    routed = None
-    for kind in KINDS:
-        row = parts[kind].select("id", *[F.col(k) if k == kind else F.lit(None).cast(typed[k]).alias(k)
-                                         for k in KINDS])
-        routed = row if routed is None else routed.unionByName(row)
-    sets = routed.groupBy("id").agg(*[F.array_distinct(F.collect_list(k)).alias(k) for k in KINDS])
-    for k in KINDS:
-        sets = sets.withColumn(k, F.explode_outer(k))
-    return sets
-
-
-def _joined(parts: dict[str, DataFrame]) -> DataFrame:
-    """The same rows by full outer joins of the distinct component rows on id."""
-    out = parts["p"].distinct()
-    for k in ["b", "t", "r", "h"]:
-        out = out.join(parts[k].distinct(), "id", "full")
-    return out.join(parts["q"].distinct(), "id", "left")
-
-
-def _hot_ids(parts: dict[str, DataFrame], limit: int) -> list:
-    """Ids with more than ``limit`` child rows (tags, territories and stage transitions)."""
-    children = parts["t"].select("id").unionByName(parts["r"].select("id")).unionByName(
-        parts["h"].select("id"))
-    hot = children.groupBy("id").count().where(F.col("count") > limit).select("id")
-    # Each hot id holds more than ``limit`` rows, so there are few of them.
-    return [r["id"] for r in hot.collect()]
-
-
-def wide_rows(latest: DataFrame, all_projects: DataFrame,
-              in_memory_children: int = IN_MEMORY_CHILDREN) -> DataFrame:
-    """The wide project table (without the load time)."""
+def wide_rows(latest: DataFrame, all_projects: DataFrame) -> DataFrame:
+    """The wide project table (without the load time).
+
+    Every id that any part names gets its rows: the distinct ids are joined with the
+    distinct rows of each part in turn. The joins compare ids null-safely, so rows without
+    an id stay, and adaptive execution splits an id with very many children.
+    """
     parts = _components(latest)
-    hot = _hot_ids(parts, in_memory_children)
-    if hot:
-        is_hot = F.col("id").isin(hot)
-        expanded = _gathered({k: v.where(~is_hot) for k, v in parts.items()}).unionByName(
-            _joined({k: v.where(is_hot) for k, v in parts.items()}))
-    else:
-        expanded = _gathered(parts)
+    expanded = reduce(DataFrame.unionByName, [parts[k].select("id") for k in KINDS]).distinct()
+    for kind in KINDS:
+        rows = parts[kind].distinct().withColumnRenamed("id", "_id")
+        expanded = expanded.join(rows, F.col("id").eqNullSafe(F.col("_id")), "left").drop("_id")
     cols = ([F.col("id")] + [F.col("p")[c].alias(c) for c in SCALARS[1:]]
             + [F.col("b")[c].alias(c) for c in BRIDGE_COLUMNS]
             + [F.col("t")[c].alias(c) for c in TAG_COLUMNS]

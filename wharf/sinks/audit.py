@@ -18,7 +18,7 @@ from wharf.sinks.warehouse import Warehouse
 SUMMARY_SCHEMA = ("job_execution_id bigint, job_name string, start_time timestamp, "
                   "end_time timestamp, number_of_records bigint, status string, message string")
 DETAIL_SCHEMA = ("job_execution_id bigint, step_name string, exec_timestamp timestamp, "
-                 "number_of_records bigint, status string, message string")
+                 "number_of_records bigint, status string, message string, job_name string")
 
 
 def utc_now() -> dt.datetime:
@@ -46,6 +46,8 @@ class RunLog:
 
     def _append(self, table: str, schema: str, row: tuple) -> None:
         df = self.wh.spark.createDataFrame([row], schema)
+        if self.wh.exists(table):
+            self.wh.add_text_columns(table, ["job_name"])  # logs from before steps named their job
         self.wh.append(table, df)
 
     def __enter__(self) -> "RunLog":
@@ -58,7 +60,7 @@ class RunLog:
              message: str | None = None) -> None:
         """Append one step row."""
         self._append(self.detail_table, DETAIL_SCHEMA,
-                     (self.run_id, name, self.clock(), records, status, message))
+                     (self.run_id, name, self.clock(), records, status, message, self.job_name))
 
     def __exit__(self, exc_type, exc, tb) -> bool:
         if exc is None:
@@ -66,7 +68,7 @@ class RunLog:
             message = None
         else:
             self.status = "Failed"
-            message = f"{exc_type.__name__}: {exc}"[:1000]
+            message = f"{exc_type.__name__}: {exc}"
             self.step("job", None, "Failed", message)
         self._append(self.summary_table, SUMMARY_SCHEMA,
                      (self.run_id, self.job_name, self.start, self.clock(), self.records,
@@ -75,10 +77,11 @@ class RunLog:
 
     def run_rows(self) -> DataFrame:
         """Steps of this run plus the run row (as step ``job``), from the log tables."""
-        steps = (self.wh.read(self.detail_table).where(F.col("job_execution_id") == self.run_id)
+        own = (F.col("job_execution_id") == self.run_id) & (F.col("job_name") == self.job_name)
+        steps = (self.wh.read(self.detail_table).where(own)
                  .select("step_name", "number_of_records", "status", "exec_timestamp"))
         run = (run_status(self.wh.read(self.summary_table))
-               .where(F.col("job_execution_id") == self.run_id)
+               .where(own)
                .select(F.lit("job").alias("step_name"), "number_of_records", "status",
                        F.col("end_time").alias("exec_timestamp")))
         return steps.where(F.col("step_name") != "job").unionByName(run)
@@ -86,10 +89,10 @@ class RunLog:
 
 def run_status(summary: DataFrame) -> DataFrame:
     """Current state of each run: its latest summary row (``In Progress`` until closed)."""
-    latest = F.max_by(F.struct(*[c for c in summary.columns if c != "job_execution_id"]),
+    latest = F.max_by(F.struct(*[c for c in summary.columns if c not in ("job_execution_id", "job_name")]),
                       F.struct(F.col("end_time").isNotNull(), F.coalesce("end_time", "start_time")))
-    return summary.groupBy("job_execution_id").agg(latest.alias("s")).select(
-        "job_execution_id", "s.*")
+    return summary.groupBy("job_execution_id", "job_name").agg(latest.alias("s")).select(
+        "job_execution_id", "job_name", "s.*")
 
 
 def latest_run(log: DataFrame, job_col: str = "job_name",

@@ -14,6 +14,9 @@ Every write goes through Spark's catalog (``saveAsTable``, ``INSERT``, ``ALTER T
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 import itertools
 import time
 import uuid
@@ -142,10 +145,11 @@ class Warehouse:
             stored = self.read(table)
             if since_col:
                 low = df.agg(F.min(since_col)).first()[0]
-                if low is None:
-                    return 0
-                stored = stored.where(F.col(since_col) >= F.lit(low))
-            df = df.join(stored.select(*key), key, "left_anti")
+                if low is not None:
+                    stored = stored.where((F.col(since_col) >= F.lit(low)) | F.col(since_col).isNull())
+            known = stored.select(*[F.col(quote(k)).alias(f"_key{i}") for i, k in enumerate(key)])
+            df = df.join(known, reduce(and_, [F.col(quote(k)).eqNullSafe(F.col(f"_key{i}"))
+                                              for i, k in enumerate(key)]), "left_anti")
         return self.append(table, df)
 
     def truncate_load(self, table: str, df: DataFrame) -> int:

@@ -1,9 +1,10 @@
 """Adjustment files loaded into the account dimension as they are dropped.
 
-A micro-batch holds the lines of one or more new files. Files already loaded (by name)
-are skipped; the winning correction per account and column is kept as state (the
+A micro-batch holds lines of one or more files; a file's lines may arrive in several. The
+winning correction per account and column is kept as state (the
 latest line with a value, by drop time, file and line), merged with each batch by one
-aggregate; the dimension is republished from the accounts and that state. The result
+aggregate, to which a line that arrives again adds nothing; the dimension is republished
+from the accounts and that state. The result
 after any sequence of batches equals the batch load over all lines.
 """
 
@@ -40,8 +41,7 @@ def load_adjustment_stream(stream: DataFrame, accounts: DataFrame, wh: Warehouse
         names = batch.select("file_name").distinct()
         if wh.exists(FILES):
             names = names.join(wh.read(FILES).select("file_name"), "file_name", "left_anti")
-        fresh = batch.join(names, "file_name", "left_semi")
-        parsed = parse_lines(fresh).persist()
+        parsed = parse_lines(batch).persist()
         try:
             per, rejected = corrections(parsed, accounts)
             append_new_keys(wh, QUARANTINE, rejected.drop("dropped_at"), ["file_name", "line_no"])

@@ -10,9 +10,6 @@ from pyspark.sql import functions as F
 
 from wharf.names import col
 
-#: Largest row count of a side that may be broadcast when the caller checks its size.
-BROADCAST_MAX_ROWS = 1_000_000
-
 
 def inner_join(left: DataFrame, right: DataFrame, on: list[str]) -> DataFrame:
     return left.join(right, on, "inner")
@@ -32,18 +29,10 @@ def semi_filter(df: DataFrame, keys: DataFrame, on: list[str]) -> DataFrame:
     return df.join(keys.select(*on), on, "left_semi")
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """``broadcast(df)`` when it has at most ``max_rows`` rows, else ``df`` unchanged.
-
-    Counting costs one pass over ``df``; use it for dimensions, not facts.
-    """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
-
-def lookup(df: DataFrame, dictionary: DataFrame, key: str, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Left join to a dictionary on ``key``, broadcasting it when its size allows."""
-    return df.join(bounded_broadcast(dictionary, max_rows), key, "left")
+def lookup(df: DataFrame, dictionary: DataFrame, key: str) -> DataFrame:
+    """Left join to a dictionary on ``key``. Adaptive execution broadcasts the dictionary if
+    its measured bytes allow."""
+    return df.join(dictionary, key, "left")
 
 
 def having_all(df: DataFrame, key: list[str], member: str, required: Iterable[str]) -> DataFrame:

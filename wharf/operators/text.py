@@ -16,7 +16,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from wharf.operators.relational import bounded_broadcast
 from wharf.session import stored
 
 #: Characters replaced by a space before splitting (the Keras default filter set).
@@ -81,25 +80,18 @@ def vocabulary(docs: DataFrame) -> DataFrame:
     return ranked.select("word", "word_index", "count")
 
 
-#: Largest vocabulary (in words) that encoding broadcasts to every task.
-VOCABULARY_BROADCAST_ROWS = 2_000_000
-
-
-def encode(docs: DataFrame, vocab: DataFrame,
-           broadcast_rows: int = VOCABULARY_BROADCAST_ROWS) -> DataFrame:
+def encode(docs: DataFrame, vocab: DataFrame) -> DataFrame:
     """``doc_id`` and ``token_ids``: word indexes in text order (unknown words dropped).
 
-    Documents without tokens get an empty array. A vocabulary of at most
-    ``broadcast_rows`` words (counted first) is broadcast, so tokens never shuffle for
-    the lookup; a larger one is shuffle-joined, with skew splitting for frequent words.
+    One row per ``doc_id``; documents without tokens get an empty array. They pass through as
+    one row without a word, so that no second join has to bring them back.
     """
-    lookup = bounded_broadcast(vocab.select("word", "word_index"), broadcast_rows)
-    ids = (token_rows(docs).join(lookup, "word")
-           .groupBy("doc_id")
-           .agg(F.array_sort(F.collect_list(F.struct("pos", "word_index"))).alias("t")))
-    return (docs.select("doc_id").join(ids, "doc_id", "left")
-            .select("doc_id", F.coalesce(F.transform("t", lambda x: x["word_index"]),
-                                         F.array().cast("array<int>")).alias("token_ids")))
+    arr = F.col("tokens") if "tokens" in docs.columns else tokens()
+    words = docs.select("doc_id", F.posexplode_outer(arr).alias("pos", "word"))
+    found = F.when(F.col("word_index").isNotNull(), F.struct("pos", "word_index"))
+    return (words.join(vocab.select("word", "word_index"), "word", "left")
+            .groupBy("doc_id").agg(F.array_sort(F.collect_list(found)).alias("t"))
+            .select("doc_id", F.col("t.word_index").alias("token_ids")))
 
 
 def decode(encoded: DataFrame, vocab: DataFrame) -> DataFrame:
@@ -171,15 +163,19 @@ def next_token_distribution(encoded: DataFrame) -> DataFrame:
             .withColumn("probability", F.col("count") / F.col("_total")).drop("_total"))
 
 
-def temperature_sample(dist: DataFrame, temperature: float = 0.5, seed: int = 42) -> DataFrame:
+def temperature_sample(dist: DataFrame, temperature: float = 0.5, seed: int = 42,
+                       weight: str = "probability") -> DataFrame:
     """Draw one next id per context from ``p^(1/T)``, normalised; seeded and repeatable.
 
+    ``weight`` names a column proportional to ``p`` within a context: plain counts serve as
+    well as probabilities, since the context's total cancels out.
+
     Uses the Gumbel-max trick: the candidate maximising ``log w + G`` with ``G`` Gumbel
     noise is an exact draw from the normalised weights. Noise comes from a seeded hash of
     (context, candidate), so one aggregate per context does the draw, with no ordered
     window over a context's candidates.
     """
-    w = F.pow(F.col("probability"), F.lit(1.0 / temperature))
+    w = F.pow(F.col(weight), F.lit(1.0 / temperature))
     h = F.xxhash64(F.col("context"), F.col("next_id"), F.lit(seed))
     u = (F.pmod(h, F.lit(1 << 52)).cast("double") + F.lit(0.5)) / F.lit(float(1 << 52))
     score = F.log(w) - F.log(-F.log(u))
@@ -201,21 +197,24 @@ def continue_seeds(seeds: DataFrame, best: DataFrame, steps: int) -> DataFrame:
     """Extend each seed (``doc_id``, ``seed_ids`` of at least two ids) by up to ``steps``
     ids, each the most likely follower of the last two; an unseen context stops it.
 
-    One join per generated id; ``best`` has one row per context, so each join is a plain
-    equi-join that the planner may broadcast or shuffle.
+    Seeds that end in the same two ids continue alike, so each distinct ending is continued
+    once, with one join per step, and then joined back to its seeds.
     """
-    cur = seeds.select("doc_id", "seed_ids", F.array().cast("array<int>").alias("generated"),
-                       F.slice("seed_ids", -2, 2).alias("context"))
+    ending = F.slice("seed_ids", -2, 2)
+    cur = (seeds.select(ending.alias("_start")).distinct()
+           .select("_start", F.col("_start").alias("context"),
+                   F.array().cast("array<int>").alias("generated")))
     b = best.select(F.col("context").alias("_ctx"), F.col("next_id").alias("_next"))
     for _ in range(steps):
         j = cur.join(b, cur["context"] == b["_ctx"], "left")
         cur = j.select(
-            "doc_id", "seed_ids",
-            F.when(F.col("_next").isNotNull(), F.concat("generated", F.array("_next")))
-            .otherwise(F.col("generated")).alias("generated"),
+            "_start",
             F.when(F.col("_next").isNotNull(), F.array(F.element_at("context", 2), F.col("_next")))
-            .otherwise(F.array().cast("array<int>")).alias("context"))
-    return cur.select("doc_id", "seed_ids", "generated")
+            .otherwise(F.array().cast("array<int>")).alias("context"),
+            F.when(F.col("_next").isNotNull(), F.concat("generated", F.array("_next")))
+            .otherwise(F.col("generated")).alias("generated"))
+    return (seeds.withColumn("_start", ending).join(cur.select("_start", "generated"), "_start")
+            .select("doc_id", "seed_ids", "generated"))
 
 
 def ids_to_text(df: DataFrame, column: str, vocab: DataFrame, out: str) -> DataFrame:

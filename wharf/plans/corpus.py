@@ -10,21 +10,19 @@ from wharf.plans.common import table
 from wharf.session import stored
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Round-robin ``df`` over the cluster when its scan has fewer files than cores.
+def _spread(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Documents as ``(doc_id, tokens)``, dealt evenly over the shuffle partitions.
 
-    A landed table of a few large files (or row groups) would otherwise tokenize on a
-    few tasks; a corpus of many files is already spread and is left as it is.
+    Texts and files differ much in size; the rows are dealt before they are split into
+    words, when they are smallest.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores) if len(df.inputFiles()) < cores else df
+    docs = table(spark, base_dir, "documents").select("doc_id", "text")
+    return text.tokenized(docs.repartition(int(spark.conf.get("spark.sql.shuffle.partitions"))))
 
 
 def _docs(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Documents as ``(doc_id, tokens)``, tokenized once and written once, since the
-    vocabulary and the encoding both read them."""
-    docs = spread(table(spark, base_dir, "documents").select("doc_id", "text"))
-    return stored(text.tokenized(docs))
+    """Tokenized documents, written once, since the vocabulary and the encoding both read them."""
+    return stored(_spread(spark, base_dir))
 
 
 def _encoded(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -34,7 +32,7 @@ def _encoded(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def vocabulary(spark: SparkSession, base_dir: str) -> DataFrame:
     """Word index of the corpus."""
-    return text.vocabulary(_docs(spark, base_dir))
+    return text.vocabulary(_spread(spark, base_dir))
 
 
 def encode_tokens(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -65,8 +63,8 @@ def next_token_ngram(spark: SparkSession, base_dir: str) -> DataFrame:
 def temperature_sample(spark: SparkSession, base_dir: str, temperature: float = 0.5,
                        seed: int = 42) -> DataFrame:
     """One seeded draw per context from the temperature-rescaled distribution."""
-    return text.temperature_sample(text.next_token_distribution(_encoded(spark, base_dir)),
-                                   temperature, seed)
+    return text.temperature_sample(text.trigram_counts(_encoded(spark, base_dir)), temperature, seed,
+                                   weight="count")
 
 
 def next_word_continuation(spark: SparkSession, base_dir: str, steps: int = 5) -> DataFrame:
@@ -76,7 +74,7 @@ def next_word_continuation(spark: SparkSession, base_dir: str, steps: int = 5) -
     vocab = text.vocabulary(docs)
     # Both are read several times (seeds, one join per step), so each is written once.
     encoded = stored(text.encode(docs, vocab))
-    best = stored(text.most_likely_next(text.next_token_distribution(encoded)))
+    best = stored(text.most_likely_next(text.trigram_counts(encoded)))
     seeds = encoded.where(F.size("token_ids") >= 2).select(
         "doc_id", F.slice("token_ids", 1, 2).alias("seed_ids"))
     out = text.continue_seeds(seeds, best, steps)

@@ -1,3 +1,5 @@
+import datetime as dt
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -71,13 +73,17 @@ def test_ticket_job_runs_in_order_and_logs_each_step(spark, sf_odd):
     assert steps["job"]["status"] == "Success"
     assert steps["refresh derived tables"]["number_of_records"] == 5
     loaded = wh.read("tickets")
-    backfilled = loaded.where(F.col("followup_ids").isNotNull() & F.col("subject").isNull()).count()
-    assert backfilled == steps["follow-up backfill"]["number_of_records"]
+    backfilled = steps["follow-up backfill"]["number_of_records"]
+    assert backfilled > 0
     assert loaded.count() == steps["load data to database"]["number_of_records"] + backfilled
+    assert wh.read("tickets_current").count() == loaded.select("id").distinct().count()
+    again = {r["step_name"]: r for r in ticket_load_run(spark, sf_odd, warehouse=wh, run_id=99).collect()}
+    assert again["load data to database"]["number_of_records"] == 0
+    assert again["follow-up backfill"]["number_of_records"] == 0
+    assert wh.read("tickets").count() == loaded.count()
 
 
 def test_clean_tickets_decisions(spark):
-    import datetime as dt
     from wharf.sources.tables import SCHEMAS
     # One invented ticket version with distinct id lists, sentinels and custom fields.
     row = (1, dt.datetime(2024, 1, 1), "2024-01-02T00:00:00Z", dt.datetime(2024, 1, 3), "X",
@@ -92,3 +98,42 @@ def test_clean_tickets_decisions(spark):
     assert out["fields.One"] == "first" and out["fields_unknown"] == '{"99":"unknown"}'
     assert out["via.source.from_.ticket_id"] == 42 and out["followup_ids"] is None
     assert out["tags"] == "t1, t2" and out["updated_at"] == dt.datetime(2024, 1, 2)
+
+
+def _ticket(ticket_id, changed, status="open", parent=None):
+    """One invented ticket version that landed an hour after its change."""
+    at = dt.datetime.fromisoformat(changed)
+    via = ("web", ((parent,), "follow_up")) if parent else None
+    return (ticket_id, at, changed + "T00:00:00Z", at + dt.timedelta(hours=1), "question", f"subject {ticket_id}",
+            "text", "low", status, 5, None, 6, 7, [], [], [], [], [], [], [], via, True, None)
+
+
+def _land(spark, folder, tickets):
+    from wharf.sources.tables import SCHEMAS
+    spark.createDataFrame(tickets, SCHEMAS["tickets"]).write.mode("append").parquet(f"{folder}/tickets.parquet")
+
+
+def test_followups_reach_whole_copies_of_their_parents(spark, tmp_path):
+    from wharf.sources.tables import SCHEMAS
+    base, wh = str(tmp_path), Warehouse.fresh(spark)
+    spark.createDataFrame([], SCHEMAS["ticket_fields"]).write.parquet(f"{base}/ticket_fields.parquet")
+    _land(spark, base, [_ticket(1, "2024-09-01", "closed"), _ticket(2, "2024-09-02")])
+    before = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
+    assert t.ticket_incremental_load(spark, base, before, wh).count() == 2
+    # The target's own watermark counts from here on, not the cut-off.
+    _land(spark, base, [_ticket(3, "2024-09-03", parent=1), _ticket(4, "2024-09-04", parent=2),
+                        _ticket(5, "2024-08-01")])
+    copies = t.ticket_followup_backfill(spark, base, before, wh).collect()
+    assert [(r.id, r.status, r.followup_ids) for r in copies] == [(1, "closed", "3")]
+    assert t.ticket_followup_backfill(spark, base, before, wh).count() == 0
+    loaded = t.ticket_incremental_load(spark, base, before, wh)
+    assert sorted((r.id, r.subject, r.followup_ids) for r in loaded.collect() if r.followup_ids) == [(1, "subject 1", "3")]
+    assert sorted(r.id for r in loaded.collect()) == [1, 1, 2, 3, 4]
+    current = {r.id: r.priority for r in t.current_tickets(loaded).collect()}
+    assert current == {i: "low" for i in (1, 2, 3, 4)}
+
+
+def test_change_time_bounds_the_scan(spark, sf_small):
+    fresh, _ = t.ticket_batch(None, spark.read.parquet(f"{sf_small}/tickets.parquet"), t.LAST_LOAD_CUTOFF)
+    plan = fresh._jdf.queryExecution().executedPlan().toString()
+    assert "GreaterThanOrEqual(updated_at,20" in plan

@@ -26,19 +26,35 @@ def high_watermark(df: DataFrame, ts: Column | str):
     return df.select(F.max(ts).alias("w")).first()["w"]
 
 
+def changed_since(df: DataFrame, ts: str, watermark, text: str | None = None) -> DataFrame:
+    """Rows whose change time ``ts`` is at or after ``watermark`` (all rows when it is None).
+
+    ``text`` names the ISO-8601 column that ``ts`` was parsed from. A parsed value cannot be
+    compared inside a Parquet scan but text can, so the date one day before the watermark (no zone
+    offset is larger) bounds what is read, and the exact comparison follows.
+    """
+    if watermark is None:
+        return df
+    exact = F.col(ts) >= F.lit(watermark)
+    if text is None:
+        return df.where(exact)
+    day = (as_utc(watermark) - dt.timedelta(days=1)).strftime("%Y-%m-%d")
+    return df.where((F.col(text) >= F.lit(day)) & exact)
+
+
 def incremental_batch(source: DataFrame, target: DataFrame | None, key: list[str], ts: str,
-                      watermark=None) -> tuple[DataFrame, object]:
+                      watermark=None, text: str | None = None) -> tuple[DataFrame, object]:
     """Rows of ``source`` changed at or after the target's watermark and not yet stored.
 
     ``ts`` names a timestamp column present in both frames. Returns the batch (copies of
     one version still present) and the watermark used; with an empty or absent target
-    the batch is the whole source.
+    the batch is the whole source. ``text`` is as in ``changed_since`` and bounds the source.
     """
     if watermark is None and target is not None:
         watermark = high_watermark(target, ts)
     if watermark is None:
         return source, None
-    fresh = source.where(F.col(ts) >= F.lit(watermark))
+    fresh = changed_since(source, ts, watermark, text)
     stored = target.where(F.col(ts) >= F.lit(watermark)).select(*key, ts).distinct()
     return fresh.join(stored, key + [ts], "left_anti"), watermark
 

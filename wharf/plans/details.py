@@ -19,7 +19,7 @@ from wharf.functions.json import member, records_at
 from wharf.operators.incremental import changed_keys, high_watermark
 from wharf.operators.nested import unpivot_variants
 from wharf.plans.common import LAST_LOAD_CUTOFF, load_time, table, ts_lit, warehouse_for
-from wharf.plans.tickets import stored_and_batch
+from wharf.plans.tickets import ticket_batch
 from wharf.sinks.audit import RunLog
 from wharf.session import stored
 from wharf.sinks.warehouse import Warehouse
@@ -112,10 +112,17 @@ def _detail_load(spark, base_dir, endpoint, shape, target, since, warehouse, run
     tickets = table(spark, base_dir, "tickets")
     replies = table(spark, base_dir, "detail_replies")
     mark = high_watermark(tickets, "synced_at")
-    keys = changed_tickets(tickets, since)
+    marks, failures = f"{target}_watermark", f"ticket_{endpoint}_dead_letters"
+    if wh.exists(marks):
+        since = high_watermark(wh.read(marks), "max_ticket_sync") or since
+    keys = changed_tickets(tickets, since).select("ticket_id")
+    if wh.exists(failures):
+        # What failed before is tried again; a reply that came since then is loaded.
+        keys = keys.union(wh.read(failures).select("ticket_id")).distinct()
+    keys = stored(keys)
     with RunLog(wh, f"ticket_{endpoint}_incremental", run_id) as log:
         letters = failed_fetches(replies, keys, endpoint, log.run_id)
-        log.step("dead letters", wh.append(f"ticket_{endpoint}_dead_letters", letters))
+        log.step("dead letters", wh.append_new(failures, letters, ["ticket_id", "status_code", "failed_at"]))
         rows = (shape(latest_replies_for(replies, keys, endpoint))
                 .withColumn("max_ticket_sync", ts_lit(mark) if mark else F.lit(None).cast("timestamp"))
                 .withColumn("date_inserted", ts_lit(load_time(loaded_at))))
@@ -123,7 +130,7 @@ def _detail_load(spark, base_dir, endpoint, shape, target, since, warehouse, run
         log.step("load data to database", written)
         log.records = written
         # The watermark moves only once the details are stored.
-        wh.append(f"{target}_watermark", spark.createDataFrame(
+        wh.append(marks, spark.createDataFrame(
             [(mark, log.run_id)], "max_ticket_sync timestamp, run_id bigint"))
     return wh.read(target)
 
@@ -147,9 +154,10 @@ def ticket_sla_incremental(spark: SparkSession, base_dir: str,
                         run_id, loaded_at)
 
 
-def batch_ticket_ids(tickets: DataFrame, cutoff: dt.datetime, skip_deleted: bool = False) -> DataFrame:
+def batch_ticket_ids(wh: Warehouse, tickets: DataFrame, cutoff: dt.datetime,
+                     skip_deleted: bool = False) -> DataFrame:
     """Distinct ids of the ticket job's current batch (optionally only non-deleted rows)."""
-    _, batch = stored_and_batch(tickets, cutoff)
+    _, batch = ticket_batch(wh, tickets, cutoff)
     if skip_deleted:
         batch = batch.where(~F.col("status").eqNullSafe("deleted"))
     return batch.select(F.col("id").alias("ticket_id")).distinct()
@@ -159,7 +167,7 @@ def _batch_detail(spark, base_dir, endpoint, shape, target, cutoff, skip_deleted
                   run_id, loaded_at):
     wh = warehouse_for(spark, warehouse)
     replies = table(spark, base_dir, "detail_replies")
-    keys = batch_ticket_ids(table(spark, base_dir, "tickets"), cutoff, skip_deleted)
+    keys = batch_ticket_ids(wh, table(spark, base_dir, "tickets"), cutoff, skip_deleted)
     with RunLog(wh, f"ticket_{endpoint}_fetch", run_id) as log:
         log.step("dead letters", wh.append("ticket_fetch_failures",
                                            failed_fetches(replies, keys, endpoint, log.run_id)))

@@ -17,7 +17,7 @@ from pyspark.sql.types import StringType
 from wharf.functions.masking import base64_mask
 from wharf.functions.text import list_to_text, nullify
 from wharf.functions.time import parse_utc
-from wharf.operators.incremental import incremental_batch
+from wharf.operators.incremental import high_watermark, incremental_batch
 from wharf.operators.versions import latest_per_key, validity_intervals
 from wharf.plans.common import LAST_LOAD_CUTOFF, load_time, table, ts_lit, warehouse_for
 from wharf.sinks.audit import RunLog
@@ -56,10 +56,15 @@ def _incremental_load(spark: SparkSession, base_dir: str, source_table: str, sha
                       loaded_at: dt.datetime | None) -> DataFrame:
     wh = warehouse_for(spark, warehouse)
     source = table(spark, base_dir, source_table).withColumn("_ts", parse_utc("updated_at"))
-    stored = source.where(F.col("_ts") < F.lit(cutoff))
     fetched_obs, clean_obs = Observation(f"{job_name}_fetched"), Observation(f"{job_name}_clean")
     with RunLog(wh, job_name, run_id) as log:
-        batch, _ = incremental_batch(source, stored, ["id"], "_ts")
+        stored, watermark = None, None
+        if wh.exists(target):
+            stored = wh.read(target).select("id", F.col("updated_at").alias("_ts"))
+            watermark = high_watermark(stored, "_ts")
+        if watermark is None:
+            stored = source.where(F.col("_ts") < F.lit(cutoff))
+        batch, _ = incremental_batch(source, stored, ["id"], "_ts", watermark, text="updated_at")
         batch = batch.observe(fetched_obs, F.count(F.lit(1)).alias("n"))
         rows = (shape(batch.drop("_ts")).dropDuplicates(["id", "updated_at"])
                 .observe(clean_obs, F.count(F.lit(1)).alias("n"))
@@ -77,7 +82,7 @@ def user_incremental_load(spark: SparkSession, base_dir: str, cutoff: dt.datetim
                           loaded_at: dt.datetime | None = None) -> DataFrame:
     """Append user versions changed since the stored users' watermark.
 
-    The stored target holds the versions changed before ``cutoff``.
+    An empty target counts as loaded with the versions changed before ``cutoff``.
     """
     return _incremental_load(spark, base_dir, "people", user_rows, "users",
                              "user_incremental_load", cutoff, warehouse, run_id, loaded_at)

@@ -16,7 +16,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wharf.functions.text import decode_code
-from wharf.names import quote
 from wharf.operators.relational import having_all
 from wharf.plans.common import load_time, table, warehouse_for
 from wharf.sinks.warehouse import Warehouse
@@ -90,13 +89,14 @@ def apply_payment_term_views(wh_source: Warehouse, wh_target: Warehouse, views:
 def register_manifest(wh: Warehouse, manifest: DataFrame, target_schema: str,
                       jdbc_url: str | None = None, loaded_at: dt.datetime | None = None) -> int:
     """Append one active registry row per object; with ``jdbc_url``, also declare each as a
-    linked table (``USING jdbc``) whose reads go to the source."""
+    linked table (``USING jdbc``) whose reads go to the source. Names are quoted as in standard SQL."""
     if jdbc_url:
         for row in manifest.collect():
             name = f"{row['table_schema']}_{row['table_name']}"
+            source = ".".join('"' + part.replace('"', '""') + '"' for part in (row["table_schema"], row["table_name"]))
             wh.spark.sql(
                 f"CREATE TABLE IF NOT EXISTS {wh.qualified(name)} USING jdbc OPTIONS "
-                f"(url '{jdbc_url}', dbtable '{quote(row['table_schema'])}.{quote(row['table_name'])}')")
+                f"(url '{jdbc_url}', dbtable '{source}')")
     registry = manifest.select(
         F.col("table_name").alias("table_nm"), F.col("table_schema").alias("src_schema_nm"),
         F.lit(target_schema).alias("tgt_schema_nm"), F.lit(True).alias("active"),
@@ -104,14 +104,23 @@ def register_manifest(wh: Warehouse, manifest: DataFrame, target_schema: str,
     return wh.append("replication_registry", registry)
 
 
-def schema_replicate(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The replication plan of the source schema."""
-    return replication_plan(table(spark, base_dir, "catalog_columns"))
+def schema_replicate(spark: SparkSession, base_dir: str, source: Warehouse | None = None,
+                     target: Warehouse | None = None) -> DataFrame:
+    """The replication plan of the source schema, carried out when both warehouses are given."""
+    plan = replication_plan(table(spark, base_dir, "catalog_columns"))
+    if source and target:
+        apply_replication(source, target, plan)
+    return plan
 
 
-def tables_with_required_columns(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Objects having all payment-term columns, and the view that exposes each."""
-    return payment_term_views(table(spark, base_dir, "catalog_columns"))
+def tables_with_required_columns(spark: SparkSession, base_dir: str, source: Warehouse | None = None,
+                                 target: Warehouse | None = None) -> DataFrame:
+    """Objects having all payment-term columns, and the view that exposes each. The views are
+    created when both warehouses are given."""
+    views = payment_term_views(table(spark, base_dir, "catalog_columns"))
+    if source and target:
+        apply_payment_term_views(source, target, views)
+    return views
 
 
 def replicate_manifest(spark: SparkSession, base_dir: str, warehouse: Warehouse | None = None,

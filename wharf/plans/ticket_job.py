@@ -17,9 +17,10 @@ from wharf.operators.versions import latest_per_key
 from wharf.plans.common import LAST_LOAD_CUTOFF, load_time, table, ts_lit, warehouse_for
 from wharf.plans.details import (append_details, failed_fetches, latest_replies_for, metric_rows,
                                  side_conversation_rows)
-from wharf.plans.tickets import (clean_tickets, derived_tables, field_column_names,
-                                 followup_backfill, followup_lists, refresh_derived,
-                                 stored_and_batch)
+from wharf.plans.tickets import (append_tickets, clean_tickets, derived_tables, field_columns_by_id,
+                                 followup_backfill, followup_lists, refresh_derived, stored_tickets,
+                                 ticket_batch)
+from wharf.session import stored
 from wharf.sinks.audit import RunLog
 from wharf.sinks.warehouse import Warehouse
 
@@ -33,12 +34,11 @@ def ticket_load_run(spark: SparkSession, base_dir: str, cutoff: dt.datetime = LA
     fields = table(spark, base_dir, "ticket_fields")
     landed = table(spark, base_dir, "tickets")
     replies = table(spark, base_dir, "detail_replies")
-    names = {int(r["id"]): r["column_name"] for r in field_column_names(fields).collect()}
+    names = field_columns_by_id(fields)
     with RunLog(wh, "ticket_load_run", run_id) as log:
         added = wh.add_text_columns("tickets", list(names.values())) if wh.exists("tickets") else []
         log.step("add field columns", len(added))
-        stored, batch = stored_and_batch(landed, cutoff)
-        batch = batch.persist()
+        batch = stored(ticket_batch(wh, landed, cutoff)[1])
         keys = batch.select(F.col("id").alias("ticket_id")).distinct()
         live = (batch.where(~F.col("status").eqNullSafe("deleted"))
                 .select(F.col("id").alias("ticket_id")).distinct())
@@ -51,18 +51,19 @@ def ticket_load_run(spark: SparkSession, base_dir: str, cutoff: dt.datetime = LA
         failures = failed_fetches(replies, keys, "metrics", log.run_id).unionByName(
             failed_fetches(replies, live, "side_conversations", log.run_id))
         log.step("dead letters", wh.append("ticket_fetch_failures", failures))
-        versions = latest_per_key(batch, ["id", "_ts"], ["synced_at"])
-        written = wh.append_new("tickets", clean_tickets(versions, names)
-                                .withColumn("date_inserted", ts_lit(now)),
-                                ["id", "updated_at"], since_col="updated_at")
-        log.step("load data to database", written)
-        backfill = followup_backfill(stored, followup_lists(batch), now)
-        log.step("follow-up backfill", wh.append_new("tickets", backfill,
-                                                     ["id", "updated_at", "followup_ids"]))
-        status = refresh_derived(wh, derived_tables(landed, fields, cutoff)).collect()
+        versions = clean_tickets(latest_per_key(batch, ["id", "_ts"], ["synced_at"]), names)
+        followups = stored(followup_lists(batch))
+        copies = stored(followup_backfill(stored_tickets(wh, landed, cutoff, names), followups, now))
+        # One write, so that the watermark never passes follow-ups whose parents lack them.
+        written = append_tickets(wh, versions.withColumn("date_inserted", ts_lit(now)).unionByName(copies),
+                                 ["id", "updated_at", "followup_ids"])
+        backfilled = copies.count()
+        log.step("load data to database", written - backfilled)
+        log.step("follow-up backfill", backfilled)
+        status = refresh_derived(wh, derived_tables(wh.read("tickets"), fields, followups)).collect()
         log.step("refresh derived tables", sum(1 for r in status if r["status"] == "Success"))
-        if any(r["status"] != "Success" for r in status):
-            raise RuntimeError("a derived table failed to refresh")
-        batch.unpersist()
+        failed = [r["message"] for r in status if r["status"] == "Failed"]
+        if failed:
+            raise RuntimeError(f"a derived table failed to refresh: {failed[0]}")
         log.records = written
     return log.run_rows()

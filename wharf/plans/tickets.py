@@ -11,18 +11,19 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from wharf.functions.text import concat_non_null, list_to_text, nullify
+from wharf.functions.text import list_to_text, nullify
 from wharf.functions.time import parse_utc
 from wharf.operators.columns import redact
-from wharf.operators.incremental import high_watermark
+from wharf.operators.incremental import changed_since, high_watermark
 from wharf.operators.nested import flatten_struct, pivot_custom_fields
 from wharf.operators.versions import latest_per_key, validity_intervals
 from wharf.plans.common import LAST_LOAD_CUTOFF, load_time, table, ts_lit, warehouse_for
-from wharf.sinks.audit import RunLog
+from wharf.session import stored as kept
+from wharf.sinks.audit import RunLog, utc_now
 from wharf.sinks.warehouse import Warehouse
 
 #: Cells the ticket source uses for "no value".
@@ -98,20 +99,43 @@ def with_change_time(tickets: DataFrame) -> DataFrame:
     return tickets.withColumn("_ts", parse_utc("updated_at"))
 
 
-def stored_and_batch(tickets: DataFrame, cutoff: dt.datetime) -> tuple[DataFrame, DataFrame]:
-    """Split the landed log into the stored target (synced before ``cutoff``) and the batch:
-    rows changed at or after the target's watermark whose version is not stored.
+def landed_before(tickets: DataFrame, cutoff: dt.datetime) -> DataFrame:
+    """The landed rows that a target last loaded at ``cutoff`` was made from."""
+    return with_change_time(tickets).where(F.col("synced_at") < F.lit(cutoff))
 
-    Versions changed before the watermark that landed later are missed, as with any
-    high-water-mark extraction.
+
+def ticket_batch(wh: Warehouse | None, tickets: DataFrame, cutoff: dt.datetime) -> tuple[DataFrame, DataFrame]:
+    """The landed rows changed at or after the target's watermark, and those of them whose
+    version is not stored yet.
+
+    The watermark is the greatest change time in the warehouse's ``tickets``. While that table
+    is missing or empty, the rows synced before ``cutoff`` count as stored. Versions changed
+    before the watermark that landed later are missed, as with any high-water-mark extraction.
     """
-    t = with_change_time(tickets)
-    stored = t.where(F.col("synced_at") < F.lit(cutoff))
-    w = high_watermark(stored, "_ts")
-    fresh = t if w is None else t.where(F.col("_ts") >= F.lit(w))
-    boundary = stored if w is None else stored.where(F.col("_ts") >= F.lit(w))
-    batch = fresh.join(boundary.select("id", "_ts").distinct(), ["id", "_ts"], "left_anti")
-    return stored, batch
+    stored, watermark = None, None
+    if wh is not None and wh.exists("tickets"):
+        stored = wh.read("tickets").select("id", F.col("updated_at").alias("_ts"))
+        watermark = high_watermark(stored, "_ts")
+    if watermark is None:
+        stored = landed_before(tickets, cutoff)
+        watermark = high_watermark(stored, "_ts")
+    fresh = changed_since(with_change_time(tickets), "_ts", watermark, text="updated_at")
+    return fresh, without_stored(fresh, stored, watermark)
+
+
+def without_stored(fresh: DataFrame, stored: DataFrame, watermark) -> DataFrame:
+    """``fresh`` without the versions in ``stored``; only those from the watermark on can match."""
+    boundary = changed_since(stored, "_ts", watermark).select("id", "_ts").distinct()
+    return fresh.join(boundary, ["id", "_ts"], "left_anti")
+
+
+def stored_tickets(wh: Warehouse, tickets: DataFrame, cutoff: dt.datetime,
+                   columns: dict[int, str]) -> DataFrame:
+    """One row per stored ticket version, as the target holds it: the copy inserted last. While the
+    target is missing or empty, the versions synced before ``cutoff``, cleaned likewise."""
+    if wh.exists("tickets") and not wh.read("tickets").isEmpty():
+        return latest_per_key(wh.read("tickets"), ["id", "updated_at"], ["date_inserted"])
+    return clean_tickets(latest_per_key(landed_before(tickets, cutoff), ["id", "_ts"], ["synced_at"]), columns)
 
 
 def followup_lists(batch: DataFrame) -> DataFrame:
@@ -123,23 +147,20 @@ def followup_lists(batch: DataFrame) -> DataFrame:
 
 
 def followup_backfill(stored: DataFrame, lists: DataFrame, loaded_at: dt.datetime) -> DataFrame:
-    """Restamped copies of stored closed parents that list no follow-ups yet."""
-    parents = (stored.where((F.col("status") == "closed")
-                            & (F.col("followup_ids").isNull() | (F.size("followup_ids") == 0)))
-               .select("id", F.col("_ts").alias("updated_at"), "status",
-                       list_to_text("followup_ids").alias("existing"))
-               .dropDuplicates(["id", "updated_at"]))
+    """Whole copies of the stored closed parents that list no follow-ups yet, with the new
+    list and load time. ``stored`` is as ``stored_tickets`` returns it."""
+    parents = stored.where((F.col("status") == "closed")
+                           & (F.col("followup_ids").isNull() | (F.col("followup_ids") == "")))
     return (parents.join(lists.withColumnRenamed("parent_id", "id"), "id")
-            .select("id", "updated_at", "status",
-                    concat_non_null([F.when(F.col("existing") != "", F.col("existing")),
-                                     F.col("followup_ids_new")]).alias("followup_ids"),
-                    ts_lit(loaded_at).alias("date_inserted")))
+            .withColumn("followup_ids", F.col("followup_ids_new")).drop("followup_ids_new")
+            .withColumn("date_inserted", ts_lit(loaded_at)))
 
 
 def ticket_followup_lists(spark: SparkSession, base_dir: str,
-                          cutoff: dt.datetime = LAST_LOAD_CUTOFF) -> DataFrame:
-    """Per closed parent, the batch tickets opened as its follow-ups."""
-    _, batch = stored_and_batch(table(spark, base_dir, "tickets"), cutoff)
+                          cutoff: dt.datetime = LAST_LOAD_CUTOFF,
+                          warehouse: Warehouse | None = None) -> DataFrame:
+    """Per parent, the batch tickets opened as its follow-ups."""
+    _, batch = ticket_batch(warehouse, table(spark, base_dir, "tickets"), cutoff)
     return followup_lists(batch)
 
 
@@ -147,12 +168,19 @@ def ticket_followup_backfill(spark: SparkSession, base_dir: str,
                              cutoff: dt.datetime = LAST_LOAD_CUTOFF,
                              warehouse: Warehouse | None = None,
                              loaded_at: dt.datetime | None = None) -> DataFrame:
-    """Append restamped copies of stored closed parents listing their new follow-ups."""
+    """Append copies of stored closed parents with their new follow-ups to the ticket target.
+
+    Returns the copies this run appended. Run it before the batch itself is loaded, which moves the
+    watermark past the follow-ups.
+    """
     wh = warehouse_for(spark, warehouse)
-    stored, batch = stored_and_batch(table(spark, base_dir, "tickets"), cutoff)
-    rows = followup_backfill(stored, followup_lists(batch), load_time(loaded_at))
-    wh.append("ticket_followup_backfill", rows)
-    return wh.read("ticket_followup_backfill")
+    now = load_time(loaded_at)
+    landed = table(spark, base_dir, "tickets")
+    names = field_columns_by_id(table(spark, base_dir, "ticket_fields"))
+    _, batch = ticket_batch(wh, landed, cutoff)
+    copies = kept(followup_backfill(stored_tickets(wh, landed, cutoff, names), followup_lists(batch), now))
+    append_tickets(wh, copies, ["id", "updated_at", "followup_ids"])
+    return copies.select("id", "updated_at", "status", "followup_ids", "date_inserted")
 
 
 # -- the ticket load ----------------------------------------------------------------------------
@@ -183,28 +211,28 @@ def ticket_incremental_load(spark: SparkSession, base_dir: str,
     return _ticket_load(spark, base_dir, cutoff, warehouse, run_id, loaded_at)[0]
 
 
+def field_columns_by_id(fields: DataFrame) -> dict[int, str]:
+    """The dictionary of custom fields, read to the driver: column name by field id."""
+    return {int(r["id"]): r["column_name"] for r in field_column_names(fields).collect()}
+
+
+def append_tickets(wh: Warehouse, rows: DataFrame, key: list[str]) -> int:
+    """Append the ticket rows whose ``key`` the target lacks, adding missing field columns first."""
+    if wh.exists("tickets"):
+        wh.add_text_columns("tickets", [c for c in rows.columns if c.startswith("fields")])
+    return wh.append_new("tickets", rows, key, since_col="updated_at")
+
+
 def _ticket_load(spark, base_dir, cutoff, warehouse, run_id, loaded_at):
     wh = warehouse_for(spark, warehouse)
-    fields = table(spark, base_dir, "ticket_fields")
-    names = {int(r["id"]): r["column_name"] for r in field_column_names(fields).collect()}
-    tickets = with_change_time(table(spark, base_dir, "tickets"))
-    stored = tickets.where(F.col("synced_at") < F.lit(cutoff))
-    w = high_watermark(stored, "_ts")
-    fetched_obs, clean_obs = Observation("ticket_fetched"), Observation("ticket_clean")
+    names = field_columns_by_id(table(spark, base_dir, "ticket_fields"))
     with RunLog(wh, "ticket_incremental_load", run_id) as log:
-        fresh = tickets if w is None else tickets.where(F.col("_ts") >= F.lit(w))
-        fresh = fresh.observe(fetched_obs, F.count(F.lit(1)).alias("n"))
-        boundary = stored if w is None else stored.where(F.col("_ts") >= F.lit(w))
-        batch = fresh.join(boundary.select("id", "_ts").distinct(), ["id", "_ts"], "left_anti")
-        versions = latest_per_key(batch, ["id", "_ts"], ["synced_at"])
-        versions = versions.observe(clean_obs, F.count(F.lit(1)).alias("n"))
-        rows = clean_tickets(versions, names).withColumn("date_inserted",
-                                                         ts_lit(load_time(loaded_at)))
-        if wh.exists("tickets"):
-            wh.add_text_columns("tickets", [c for c in rows.columns if c.startswith("fields.")])
-        written = wh.append_new("tickets", rows, ["id", "updated_at"], since_col="updated_at")
-        log.step("fetch data from api", int(fetched_obs.get["n"]))
-        log.step("data cleanup and manipulation", int(clean_obs.get["n"]))
+        fresh, batch = ticket_batch(wh, table(spark, base_dir, "tickets"), cutoff)
+        rows = kept(clean_tickets(latest_per_key(batch, ["id", "_ts"], ["synced_at"]), names)
+                    .withColumn("date_inserted", ts_lit(load_time(loaded_at))))
+        log.step("fetch data from api", fresh.count())
+        log.step("data cleanup and manipulation", rows.count())
+        written = append_tickets(wh, rows, ["id", "updated_at"])
         log.step("load data to database", written)
         log.records = written
     return wh.read("tickets"), log
@@ -269,13 +297,14 @@ def ticket_history_view(spark: SparkSession, base_dir: str,
 
 
 def derived_tables(tickets: DataFrame, fields: DataFrame,
-                   cutoff: dt.datetime) -> list[tuple[str, callable]]:
-    """The ticket job's derived tables, in refresh order."""
+                   followups: DataFrame) -> list[tuple[str, callable]]:
+    """The ticket job's derived tables, in refresh order. ``tickets`` is the ticket target or the
+    landed log; ``followups`` the follow-up lists of the current batch."""
     return [
         ("ticket_versions", lambda: deduplicated_versions(tickets)),
         ("tickets_current", lambda: current_tickets(tickets)),
         ("tickets_history", lambda: ticket_history(tickets)),
-        ("ticket_followup_lists", lambda: followup_lists(stored_and_batch(tickets, cutoff)[1])),
+        ("ticket_followup_lists", lambda: followups),
         ("ticket_field_columns", lambda: field_column_names(fields)),
     ]
 
@@ -287,7 +316,6 @@ def refresh_derived(wh: Warehouse, definitions: list[tuple[str, callable]],
     Returns one row per definition: position, name, status (``Success``, ``Failed`` or
     ``Skipped``), rows written and the error message.
     """
-    from wharf.sinks.audit import utc_now
     clock = clock or utc_now
     out, failed = [], False
     for i, (name, build) in enumerate(definitions, start=1):
@@ -299,7 +327,7 @@ def refresh_derived(wh: Warehouse, definitions: list[tuple[str, callable]],
             out.append((i, name, "Success", n, None, clock()))
         except Exception as exc:
             failed = True
-            out.append((i, name, "Failed", None, f"{type(exc).__name__}: {exc}"[:500], clock()))
+            out.append((i, name, "Failed", None, f"{type(exc).__name__}: {exc}", clock()))
     return wh.spark.createDataFrame(
         out, "position int, table_name string, status string, rows_written bigint, "
              "message string, refreshed_at timestamp")
@@ -310,9 +338,9 @@ def ticket_derived_refresh(spark: SparkSession, base_dir: str,
                            warehouse: Warehouse | None = None) -> DataFrame:
     """Recompute the five derived ticket tables in order, stopping at the first failure."""
     wh = warehouse_for(spark, warehouse)
-    defs = derived_tables(table(spark, base_dir, "tickets"), table(spark, base_dir, "ticket_fields"),
-                          cutoff)
-    return refresh_derived(wh, defs)
+    landed = table(spark, base_dir, "tickets")
+    _, batch = ticket_batch(wh, landed, cutoff)
+    return refresh_derived(wh, derived_tables(landed, table(spark, base_dir, "ticket_fields"), followup_lists(batch)))
 
 
 # -- reference SQL (DuckDB) -----------------------------------------------------------------

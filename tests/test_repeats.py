@@ -3,6 +3,7 @@
 import datetime as dt
 import json
 
+import pytest
 from pyspark.sql import functions as F
 
 from wharf.functions.json import member, parse_json_text
@@ -71,3 +72,58 @@ def test_user_history_intervals(spark):
     got = user_history(people).orderBy("valid_from").select(
         F.hour("valid_from"), F.month("valid_to"), "is_current", F.unbase64("email").cast("string")).collect()
     assert [tuple(r) for r in got] == [(0, 1, False, "no_email"), (5, 3, False, "no_email"), (0, None, True, "no_email")]
+
+
+def _metrics(replies):
+    """An invented metrics reply body."""
+    return json.dumps({"ticket_metric": {"replies": replies, "reply_time_in_minutes": {"calendar": replies}}})
+
+
+def test_detail_load_retries_failures_and_survives_a_lost_watermark(spark, tmp_path, monkeypatch):
+    from wharf.sources.tables import SCHEMAS
+    base, wh = str(tmp_path), Warehouse.fresh(spark, "repeats")
+
+    def land(name, schema, rows):
+        spark.createDataFrame(rows, schema).write.mode("append").parquet(f"{base}/{name}.parquet")
+
+    def load():
+        since = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
+        return sorted((r.ticket_id, r.replies) for r in
+                      details.ticket_metrics_incremental(spark, base, since, wh).collect())
+
+    tickets = spark.createDataFrame([(1, DAY), (2, DAY)], "id bigint, synced_at timestamp")
+    blank = [F.lit(None).cast(f.dataType).alias(f.name) if f.name not in tickets.columns else F.col(f.name)
+             for f in spark.createDataFrame([], SCHEMAS["tickets"]).schema.fields]
+    tickets.select(*blank).write.parquet(f"{base}/tickets.parquet")
+    land("detail_replies", SCHEMAS["detail_replies"],
+         [(1, 1, "metrics", DAY, 200, _metrics(4)), (2, 2, "metrics", DAY, 500, "")])
+
+    append = Warehouse.append
+
+    def lose_watermark(self, table, df):
+        if table.endswith("_watermark"):
+            raise OSError("storage went away")
+        return append(self, table, df)
+
+    monkeypatch.setattr(Warehouse, "append", lose_watermark)
+    with pytest.raises(OSError):
+        load()
+    monkeypatch.setattr(Warehouse, "append", append)
+    assert load() == [(1, 4)], "the run after a failure doubles nothing"
+    land("detail_replies", SCHEMAS["detail_replies"], [(3, 2, "metrics", DAY + dt.timedelta(1), 200, _metrics(7))])
+    assert load() == [(1, 4), (2, 7)], "no ticket changed, but the failed fetch is tried again"
+
+
+def test_replication_repeats_views_and_keeps_copies(spark, tmp_path):
+    from wharf.plans import replication
+    source, target = Warehouse.fresh(spark, "source"), Warehouse.fresh(spark, "target")
+    rows = [(replication.SOURCE_SCHEMA, name, "n", "int8", 1, "r") for name in ("revops_deals", "rates")]
+    spark.createDataFrame(rows, "table_schema string, table_name string, column_name string, typname string, "
+                                "attnum int, relkind string").write.parquet(f"{tmp_path}/catalog_columns.parquet")
+    for size in (1, 2):
+        for name in ("revops_deals", "rates"):
+            source.replace(name, spark.range(size).toDF("n"))
+        assert replication.schema_replicate(spark, str(tmp_path), source, target).count() == 2
+    spark.catalog.refreshTable(target.qualified("revops_analytics_revops_deals"))
+    assert target.read("revops_analytics_revops_deals").count() == 2, "a view follows its source"
+    assert target.read("rates").count() == 1, "a copy stays as it was made"

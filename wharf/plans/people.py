@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
@@ -20,6 +20,7 @@ from wharf.functions.time import parse_utc
 from wharf.operators.incremental import high_watermark, incremental_batch
 from wharf.operators.versions import latest_per_key, validity_intervals
 from wharf.plans.common import LAST_LOAD_CUTOFF, load_time, table, ts_lit, warehouse_for
+from wharf.session import stored as kept
 from wharf.sinks.audit import RunLog
 from wharf.sinks.warehouse import Warehouse
 
@@ -56,7 +57,6 @@ def _incremental_load(spark: SparkSession, base_dir: str, source_table: str, sha
                       loaded_at: dt.datetime | None) -> DataFrame:
     wh = warehouse_for(spark, warehouse)
     source = table(spark, base_dir, source_table).withColumn("_ts", parse_utc("updated_at"))
-    fetched_obs, clean_obs = Observation(f"{job_name}_fetched"), Observation(f"{job_name}_clean")
     with RunLog(wh, job_name, run_id) as log:
         stored, watermark = None, None
         if wh.exists(target):
@@ -65,13 +65,11 @@ def _incremental_load(spark: SparkSession, base_dir: str, source_table: str, sha
         if watermark is None:
             stored = source.where(F.col("_ts") < F.lit(cutoff))
         batch, _ = incremental_batch(source, stored, ["id"], "_ts", watermark, text="updated_at")
-        batch = batch.observe(fetched_obs, F.count(F.lit(1)).alias("n"))
-        rows = (shape(batch.drop("_ts")).dropDuplicates(["id", "updated_at"])
-                .observe(clean_obs, F.count(F.lit(1)).alias("n"))
-                .withColumn("date_inserted", ts_lit(load_time(loaded_at))))
+        rows = kept(shape(batch.drop("_ts")).dropDuplicates(["id", "updated_at"])
+                    .withColumn("date_inserted", ts_lit(load_time(loaded_at))))
+        log.step("fetch data from api", batch.count())
+        log.step("data cleanup and manipulation", rows.count())
         written = wh.append_new(target, rows, ["id", "updated_at"], since_col="updated_at")
-        log.step("fetch data from api", int(fetched_obs.get["n"]))
-        log.step("data cleanup and manipulation", int(clean_obs.get["n"]))
         log.step("load data to database", written)
         log.records = written
     return wh.read(target)

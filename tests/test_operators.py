@@ -63,17 +63,8 @@ def test_json_members(spark):
 
 def test_column_operators(spark):
     df = spark.createDataFrame([(1, "", "X", [1]), (None, None, None, None)], "a int, b string, c string, d array<int>")
-    assert cols.drop_empty_rows(df).count() == 1
-    s = cols.sentinels_to_null(df, ["", "X"]).first()
-    assert s["b"] is None and s["c"] is None
     r = cols.redact(df, ["b"])
     assert r.schema["b"].dataType.simpleString() == "string" and r.where("b is not null").count() == 0
-    assert cols.stringify_nested(df).first()["d"] == "[1]"
-    p = cols.project(df, keep=["a", "b"], rename={"a": "x.y"}, drop=["b"])
-    assert p.columns == ["x.y"]
-    assert cols.prefix_columns(df, "t_", ["a"]).columns == ["t_a", "b", "c", "d"]
-    st = cols.stamp(df, {"loaded": dt.datetime(2024, 1, 1), "placeholder": None}).schema
-    assert st["loaded"].dataType.simpleString() == "timestamp"
 
 
 def test_flatten_and_explode(spark):
@@ -118,24 +109,6 @@ def test_pivot_concat_and_unpivot(spark):
 def test_relational_helpers(spark):
     cat = spark.createDataFrame([("t1", "a"), ("t1", "b"), ("t2", "a"), ("t2", "a")], "t string, c string")
     assert [r["t"] for r in relational.having_all(cat, ["t"], "c", ["a", "b"]).collect()] == ["t1"]
-    a = spark.createDataFrame([(1, "x")], "k int, v string")
-    b = spark.createDataFrame([(2, 3.0)], "k int, w double")
-    u = relational.union_by_name([a, b]).collect()
-    assert len(u) == 2 and u[1]["v"] is None
-    keys = spark.createDataFrame([(5,), (7,), (7,), (None,)], "k int")
-    assert [r["k"] for r in relational.top_keys(keys, "k", 2).collect()] == [7, 5]
-    assert relational.empty_like(a).count() == 0 and relational.empty_like(a).columns == a.columns
-    wanted = spark.createDataFrame([("Title",), ("title",)], "n string")
-    have = spark.createDataFrame([("title",)], "n string")
-    assert [r["n"] for r in relational.new_fields(wanted, have, "n").collect()] == ["Title"]
-    kids = spark.createDataFrame([(1, 30), (1, 4), (1, 4), (2, None)], "p int, c int")
-    assert {r["p"]: r["child_ids"] for r in relational.child_id_list(kids, "p", "c").collect()} == {1: "4,30"}
-    assert relational.left_enrich(a, b, ["k"]).first()["w"] is None
-    assert relational.record_count(relational.distinct_rows(kids, ["p"])) == 2
-    full = relational.outer_join_all([a, b], ["k"])
-    assert full.count() == 2
-    assert relational.lookup(a, b, "k").count() == 1
-    assert relational.semi_filter(a, keys.withColumnRenamed("k", "k"), ["k"]).count() == 0
 
 
 def test_versions(spark):
@@ -143,10 +116,6 @@ def test_versions(spark):
                                 "id int, ts int, loaded int, s string")
     latest = {r["id"]: r["s"] for r in versions.latest_per_key(log, ["id"], ["ts", "loaded"]).collect()}
     assert latest == {1: "c", 2: "z"}
-    dd = versions.dedupe_versions(log, ["id", "ts"], "loaded")
-    assert sorted((r["id"], r["ts"], r["s"]) for r in dd.collect()) == [(1, 1, "a"), (1, 2, "c"), (2, 5, "z")]
-    num = versions.row_ordinal(log, ["id"], ["ts", "loaded"])
-    assert sorted(r["ordinal"] for r in num.where("id = 1").collect()) == [0, 1, 2]
 
 
 def test_validity_intervals_cross_month_buckets(spark):

@@ -8,9 +8,11 @@ from wharf.sources.replies import classify_replies, dead_letters, keyed_fetch
 
 
 def fake_fetcher(key: int):
-    """A made-up endpoint for the test: every seventh key fails."""
+    """A made-up endpoint for the test: every seventh key fails and one gets no reply."""
     if key % 7 == 0:
         return 404, json.dumps({"error": "RecordNotFound"})
+    if key == 50:
+        raise TimeoutError("no reply")
     return 200, json.dumps({"ticket_metric": {"ticket_id": key, "replies": key % 5}})
 
 
@@ -23,7 +25,7 @@ def test_keyed_fetch_successes_plus_failures_cover_keys(spark):
     routed = classify_replies(replies)
     parsed = routed.where("route = 'parsed'").count()
     letters = dead_letters(replies, run_id=1).count()
-    assert parsed + letters == 100 and letters == 14
+    assert parsed + letters == 100 and letters == 15
 
 
 def test_csv_reads(spark, tmp_path):

@@ -101,6 +101,20 @@ def test_adjustment_files_split_over_batches(spark, sf_odd):
     assert wh.read(sadj.FILES).count() == len(names)
 
 
+def test_adjustment_folder_is_archived_once_loaded(spark, sf_odd, tmp_path):
+    lines = spark.read.parquet(f"{sf_odd}/account_adjustments.parquet")
+    landing, archive = tmp_path / "landed", tmp_path / "archive"
+    spark.read.parquet(f"{sf_odd}/accounts.parquet").write.parquet(str(landing / "accounts.parquet"))
+    wh = Warehouse.fresh(spark)
+    for part in range(3):
+        # The lines of each file are spread over all three runs.
+        lines.where(F.col("line_no") % 3 == part).coalesce(1).write.mode("append").parquet(
+            str(landing / "account_adjustments.parquet"))
+        out = sadj.adjustment_inbox_stream(spark, str(landing), wh, archive_dir=str(archive))
+    assert same_rows(out.drop("updated_at"), adj.adjustment_load(spark, sf_odd).drop("updated_at"))
+    assert list(archive.rglob("*.parquet"))
+
+
 def test_csv_inbox_stream_loads_each_file_once(spark, tmp_path):
     inbox, archive = tmp_path / "ready", tmp_path / "succeeded"
     inbox.mkdir()

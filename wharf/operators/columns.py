@@ -1,85 +1,18 @@
-"""Projection, stamping and cleaning of whole frames."""
+"""Redaction of whole columns."""
 
 from __future__ import annotations
 
-import datetime as dt
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, MapType, StringType, StructType
 
-from wharf.functions.text import nullify
 from wharf.names import col
 
 
-def project(df: DataFrame, keep: Iterable[str] | None = None,
-            rename: Mapping[str, str] | None = None, drop: Iterable[str] = ()) -> DataFrame:
-    """Select ``keep`` (all by default), then rename and drop, in one projection."""
-    rename = dict(rename or {})
-    dropped = set(drop)
-    names = list(keep) if keep is not None else df.columns
-    return df.select(*[col(n).alias(rename.get(n, n)) for n in names if n not in dropped])
-
-
-def prefix_columns(df: DataFrame, prefix: str, columns: Iterable[str] | None = None) -> DataFrame:
-    """Prefix the chosen columns (all by default) so that a later join does not collide."""
-    chosen = set(columns) if columns is not None else set(df.columns)
-    return df.select(*[col(c).alias(prefix + c if c in chosen else c) for c in df.columns])
-
-
-def stamp(df: DataFrame, constants: Mapping[str, object]) -> DataFrame:
-    """Add constant columns, such as one load time shared by every row of a run.
-
-    ``None`` values give a null placeholder column of type string.
-    """
-    cols = {}
-    for name, value in constants.items():
-        if value is None:
-            cols[name] = F.lit(None).cast("string")
-        elif isinstance(value, dt.datetime):
-            cols[name] = F.lit(value).cast("timestamp")
-        else:
-            cols[name] = F.lit(value)
-    return df.withColumns(cols)
-
-
-def drop_empty_rows(df: DataFrame) -> DataFrame:
-    """Drop rows in which every column is null."""
-    return df.dropna(how="all")
-
-
-def sentinels_to_null(df: DataFrame, values: Iterable[str] = ("",),
-                      columns: Iterable[str] | None = None) -> DataFrame:
-    """Whole-cell sentinel values become null in every string column (or the chosen ones)."""
-    values = list(values)
-    chosen = set(columns) if columns is not None else None
-    out = []
-    for f in df.schema.fields:
-        if isinstance(f.dataType, StringType) and (chosen is None or f.name in chosen):
-            out.append(nullify(col(f.name), values).alias(f.name))
-        else:
-            out.append(col(f.name))
-    return df.select(*out)
-
-
 def redact(df: DataFrame, columns: Iterable[str]) -> DataFrame:
     """Blank free-text columns but keep them, with their types, in the schema."""
     blank = set(columns)
     return df.select(*[
         (F.lit(None).cast(f.dataType) if f.name in blank else col(f.name)).alias(f.name)
         for f in df.schema.fields])
-
-
-def stringify_nested(df: DataFrame, columns: Iterable[str] | None = None) -> DataFrame:
-    """Arrays, maps and structs become JSON text (nulls stay null)."""
-    chosen = set(columns) if columns is not None else None
-    out = []
-    for f in df.schema.fields:
-        nested = isinstance(f.dataType, (ArrayType, MapType, StructType))
-        if nested and (chosen is None or f.name in chosen):
-            out.append(F.to_json(col(f.name)).alias(f.name))
-        else:
-            out.append(col(f.name))
-    return df.select(*out)
-

@@ -1,9 +1,8 @@
-"""Joins, set operations and aggregates used across the jobs."""
+"""Joins and aggregates used across the jobs."""
 
 from __future__ import annotations
 
 from collections.abc import Iterable
-from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,26 +14,6 @@ def inner_join(left: DataFrame, right: DataFrame, on: list[str]) -> DataFrame:
     return left.join(right, on, "inner")
 
 
-def left_enrich(left: DataFrame, right: DataFrame, on: list[str]) -> DataFrame:
-    return left.join(right, on, "left")
-
-
-def outer_join_all(frames: list[DataFrame], on: list[str]) -> DataFrame:
-    """Full outer join of every frame on ``on``; rows per key multiply across children."""
-    return reduce(lambda a, b: a.join(b, on, "full"), frames)
-
-
-def semi_filter(df: DataFrame, keys: DataFrame, on: list[str]) -> DataFrame:
-    """Rows of ``df`` whose key is in ``keys`` (a semi join; no rows are duplicated)."""
-    return df.join(keys.select(*on), on, "left_semi")
-
-
-def lookup(df: DataFrame, dictionary: DataFrame, key: str) -> DataFrame:
-    """Left join to a dictionary on ``key``. Adaptive execution broadcasts the dictionary if
-    its measured bytes allow."""
-    return df.join(dictionary, key, "left")
-
-
 def having_all(df: DataFrame, key: list[str], member: str, required: Iterable[str]) -> DataFrame:
     """Keys having every required member (relational division), compared exactly."""
     required = list(dict.fromkeys(required))
@@ -43,41 +22,5 @@ def having_all(df: DataFrame, key: list[str], member: str, required: Iterable[st
             .where(F.col("_n") == len(required)).drop("_n"))
 
 
-def union_by_name(frames: list[DataFrame]) -> DataFrame:
-    """Concatenate batches; columns a batch lacks are null and duplicates stay."""
-    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
-
-
-def new_fields(wanted: DataFrame, existing: DataFrame, on: str) -> DataFrame:
-    """Rows of ``wanted`` whose ``on`` value is not among ``existing`` (case-sensitive)."""
-    return wanted.join(existing.select(on), on, "left_anti")
-
-
 def group_mean(df: DataFrame, key: str, value: str, out: str = "mean") -> DataFrame:
     return df.groupBy(key).agg(F.avg(value).alias(out))
-
-
-def child_id_list(df: DataFrame, parent: str, child: str, sep: str = ",",
-                  out: str = "child_ids") -> DataFrame:
-    """Distinct child ids per parent, ascending, joined by ``sep``."""
-    return (df.where(F.col(parent).isNotNull() & F.col(child).isNotNull())
-            .groupBy(parent)
-            .agg(F.array_join(F.array_sort(F.collect_set(child)), sep).alias(out)))
-
-
-def distinct_rows(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
-    return (df.select(*[col(c) for c in columns]) if columns else df).distinct()
-
-
-def top_keys(df: DataFrame, key: str, n: int) -> DataFrame:
-    """The ``n`` greatest distinct keys, greatest first."""
-    return df.select(key).where(F.col(key).isNotNull()).distinct().orderBy(F.desc(key)).limit(n)
-
-
-def empty_like(df: DataFrame) -> DataFrame:
-    """Zero rows with the schema of ``df``."""
-    return df.limit(0)
-
-
-def record_count(df: DataFrame) -> int:
-    return df.count()

@@ -29,12 +29,6 @@ def latest_per_key(df: DataFrame, key: list[str], order: list[Column | str],
             .select(*[col(k) for k in key], *[F.col("_w").getField(c).alias(c) for c in columns]))
 
 
-def row_ordinal(df: DataFrame, key: list[str], order: list[str], out: str = "ordinal") -> DataFrame:
-    """Number the rows of each key from 0 in ``order``."""
-    w = Window.partitionBy(*key).orderBy(*order)
-    return df.withColumn(out, (F.row_number().over(w) - 1).cast("int"))
-
-
 def validity_intervals(versions: DataFrame, key: str, ts: str,
                        bucket: Column | None = None) -> DataFrame:
     """Add ``valid_to`` (the next greater ``ts`` of the same key) and ``is_current``.
@@ -56,8 +50,3 @@ def validity_intervals(versions: DataFrame, key: str, ts: str,
            .withColumn("is_current", F.col("valid_to").isNull())
            .drop("_next", "_next_bucket_first", "_bucket"))
     return out
-
-
-def dedupe_versions(df: DataFrame, key: list[str], loaded: str) -> DataFrame:
-    """Keep the last-loaded copy of each version (one row per ``key``)."""
-    return latest_per_key(df, key, [loaded])

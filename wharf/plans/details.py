@@ -15,7 +15,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wharf.functions.json import member, records_at
+from wharf.functions.json import member, parse_json_text, records_at
 from wharf.operators.incremental import changed_keys, high_watermark
 from wharf.operators.nested import unpivot_variants
 from wharf.plans.common import LAST_LOAD_CUTOFF, load_time, table, ts_lit, warehouse_for
@@ -68,25 +68,33 @@ def side_conversation_rows(latest: DataFrame) -> DataFrame:
                         F.to_json(member("c", ["participants"])).alias("participants"))
 
 
-def latest_replies_for(replies: DataFrame, keys: DataFrame, endpoint: str) -> DataFrame:
-    scoped = replies.where(F.col("endpoint") == endpoint).join(
-        keys.select(F.col("ticket_id")), "ticket_id", "left_semi")
-    return latest_usable_reply(scoped, endpoint)
+def fetch_outcomes(replies: DataFrame, keys: DataFrame, endpoint: str) -> DataFrame:
+    """Per key, its last request of ``endpoint`` and its latest usable reply, each null if there is none.
+
+    One pass over the replies and one aggregate serve both the loaded rows and the dead letters.
+    """
+    scoped = classify_replies(replies.where(F.col("endpoint") == endpoint).join(
+        keys.select("ticket_id"), "ticket_id", "left_semi"))
+    order = F.struct("requested_at", "reply_id")
+    found = scoped.groupBy("ticket_id").agg(
+        F.max_by(F.struct("status_code", "requested_at"), order).alias("last"),
+        F.max_by(F.struct("reply_id", "requested_at", "body"),
+                 F.when(F.col("route") == "parsed", order)).alias("usable"))
+    return stored(keys.select("ticket_id").join(found, "ticket_id", "left"), f"{endpoint}-replies")
+
+
+def usable_replies(outcomes: DataFrame) -> DataFrame:
+    """The latest usable reply of every key that has one, with its parsed body as ``doc``."""
+    return outcomes.where(F.col("usable").isNotNull()).select(
+        "ticket_id", "usable.reply_id", "usable.requested_at", parse_json_text("usable.body").alias("doc"))
 
 
-def failed_fetches(replies: DataFrame, keys: DataFrame, endpoint: str, run_id: int) -> DataFrame:
-    """Keys with no usable reply of ``endpoint``: one dead letter each, with the status
-    and time of the key's last request (null when it was never requested)."""
-    scoped = replies.where(F.col("endpoint") == endpoint).join(
-        keys.select("ticket_id"), "ticket_id", "left_semi")
-    usable = classify_replies(scoped).where("route = 'parsed'").select("ticket_id").distinct()
-    last = scoped.groupBy("ticket_id").agg(F.max_by(F.struct("status_code", "requested_at"),
-                                                    F.struct("requested_at", "reply_id")).alias("l"))
-    return (keys.select("ticket_id").join(usable, "ticket_id", "left_anti")
-            .join(last, "ticket_id", "left")
-            .select(F.lit(run_id).cast("bigint").alias("run_id"), "ticket_id",
-                    F.lit(endpoint).alias("endpoint"), F.col("l.status_code").alias("status_code"),
-                    F.col("l.requested_at").alias("failed_at")))
+def failed_fetches(outcomes: DataFrame, endpoint: str, run_id: int) -> DataFrame:
+    """Keys without a usable reply: one dead letter each, with the status and time of the
+    key's last request (null when it was never requested)."""
+    return outcomes.where(F.col("usable").isNull()).select(
+        F.lit(run_id).cast("bigint").alias("run_id"), "ticket_id", F.lit(endpoint).alias("endpoint"),
+        F.col("last.status_code").alias("status_code"), F.col("last.requested_at").alias("failed_at"))
 
 
 def changed_tickets(tickets: DataFrame, since: dt.datetime) -> DataFrame:
@@ -121,9 +129,10 @@ def _detail_load(spark, base_dir, endpoint, shape, target, since, warehouse, run
         keys = keys.union(wh.read(failures).select("ticket_id")).distinct()
     keys = stored(keys)
     with RunLog(wh, f"ticket_{endpoint}_incremental", run_id) as log:
-        letters = failed_fetches(replies, keys, endpoint, log.run_id)
+        outcomes = fetch_outcomes(replies, keys, endpoint)
+        letters = failed_fetches(outcomes, endpoint, log.run_id)
         log.step("dead letters", wh.append_new(failures, letters, ["ticket_id", "status_code", "failed_at"]))
-        rows = (shape(latest_replies_for(replies, keys, endpoint))
+        rows = (shape(usable_replies(outcomes))
                 .withColumn("max_ticket_sync", ts_lit(mark) if mark else F.lit(None).cast("timestamp"))
                 .withColumn("date_inserted", ts_lit(load_time(loaded_at))))
         written = append_details(wh, target, rows)
@@ -169,9 +178,9 @@ def _batch_detail(spark, base_dir, endpoint, shape, target, cutoff, skip_deleted
     replies = table(spark, base_dir, "detail_replies")
     keys = batch_ticket_ids(wh, table(spark, base_dir, "tickets"), cutoff, skip_deleted)
     with RunLog(wh, f"ticket_{endpoint}_fetch", run_id) as log:
-        log.step("dead letters", wh.append("ticket_fetch_failures",
-                                           failed_fetches(replies, keys, endpoint, log.run_id)))
-        rows = shape(latest_replies_for(replies, keys, endpoint)).withColumn(
+        outcomes = fetch_outcomes(replies, keys, endpoint)
+        log.step("dead letters", wh.append("ticket_fetch_failures", failed_fetches(outcomes, endpoint, log.run_id)))
+        rows = shape(usable_replies(outcomes)).withColumn(
             "date_inserted", ts_lit(load_time(loaded_at)))
         written = append_details(wh, target, rows)
         log.step("load data to database", written)

@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 
 from wharf.operators.versions import latest_per_key
 from wharf.plans.common import LAST_LOAD_CUTOFF, load_time, table, ts_lit, warehouse_for
-from wharf.plans.details import (append_details, failed_fetches, latest_replies_for, metric_rows,
-                                 side_conversation_rows)
+from wharf.plans.details import (append_details, failed_fetches, fetch_outcomes, metric_rows,
+                                 side_conversation_rows, usable_replies)
 from wharf.plans.tickets import (append_tickets, clean_tickets, derived_tables, field_columns_by_id,
                                  followup_backfill, followup_lists, refresh_derived, stored_tickets,
                                  ticket_batch)
@@ -42,14 +42,16 @@ def ticket_load_run(spark: SparkSession, base_dir: str, cutoff: dt.datetime = LA
         keys = batch.select(F.col("id").alias("ticket_id")).distinct()
         live = (batch.where(~F.col("status").eqNullSafe("deleted"))
                 .select(F.col("id").alias("ticket_id")).distinct())
-        metrics = metric_rows(latest_replies_for(replies, keys, "metrics")).drop("fetched_at")
+        measured = fetch_outcomes(replies, keys, "metrics")
+        metrics = metric_rows(usable_replies(measured)).drop("fetched_at")
         log.step("ticket metrics", append_details(wh, "ticket_metric_batch",
                                              metrics.withColumn("date_inserted", ts_lit(now))))
-        convs = side_conversation_rows(latest_replies_for(replies, live, "side_conversations"))
+        talked = fetch_outcomes(replies, live, "side_conversations")
+        convs = side_conversation_rows(usable_replies(talked))
         log.step("side conversations", append_details(wh, "ticket_side_conversations",
                                                  convs.withColumn("date_inserted", ts_lit(now))))
-        failures = failed_fetches(replies, keys, "metrics", log.run_id).unionByName(
-            failed_fetches(replies, live, "side_conversations", log.run_id))
+        failures = failed_fetches(measured, "metrics", log.run_id).unionByName(
+            failed_fetches(talked, "side_conversations", log.run_id))
         log.step("dead letters", wh.append("ticket_fetch_failures", failures))
         versions = clean_tickets(latest_per_key(batch, ["id", "_ts"], ["synced_at"]), names)
         followups = stored(followup_lists(batch))

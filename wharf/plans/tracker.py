@@ -10,10 +10,8 @@ result reasons). Each is reduced to its latest version per id, then:
   and stage rows on id, then the results on ``result_id`` and the reasons on id. Rows
   per project are the product of its child counts (``project_wide_row_counts``).
 
-The wide table is built with one shuffle: every child row is routed to its key, each
-key gathers its (deduplicated) children and expands their product in place, instead
-of four full outer joins that would each re-shuffle the growing product. Ids with more
-child rows than fit in one task's memory are found first and take the join route.
+The wide table joins the distinct ids of all parts with the distinct rows of each part in
+turn, so that Spark can spill and split an id with very many children.
 """
 
 from __future__ import annotations
@@ -25,7 +23,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wharf.operators.nested import pivot_concat
+from wharf.operators.nested import explode_children, explode_with_parent, extract_dimension, pivot_concat
 from wharf.operators.versions import latest_per_key
 from wharf.plans.common import load_time, table, ts_lit, warehouse_for
 from wharf.sinks.audit import RunLog
@@ -63,27 +61,15 @@ def bridge_links(latest: DataFrame) -> DataFrame:
                         "service", "bridge_service")
 
 
-def _labelled_rows(latest: DataFrame, array: str, label: str) -> DataFrame:
-    e = F.col("e")
-    return (latest.select(F.explode(array).alias("e"))
-            .where(e["association"]["source_id"].isNotNull())
-            .select(e["association"]["source_id"].alias("id"),
-                    e["id"].alias(f"{array}_id"), e[label].alias(f"{array}_{label}"),
-                    e["color"].alias(f"{array}_color"),
-                    e["created_at"].alias(f"{array}_created_at"),
-                    e["updated_at"].alias(f"{array}_updated_at"),
-                    e["association"]["id"].alias(f"{array}_association_id"),
-                    e["association"]["target_id"].alias(f"{array}_association_target_id")))
-
-
 def tag_rows(latest: DataFrame) -> DataFrame:
     """One row per tag with an association, keyed by the project id the tag names."""
-    return _labelled_rows(latest, "tags", "label")
+    return explode_children(latest, "tags", "association.source_id").drop("tags_association_source_id")
 
 
 def territory_rows(latest: DataFrame) -> DataFrame:
     """One row per territory with an association, keyed by the project id it names."""
-    return _labelled_rows(latest, "territories", "name")
+    return explode_children(latest, "territories", "association.source_id").drop(
+        "territories_association_source_id")
 
 
 def stage_history_rows(latest: DataFrame) -> DataFrame:
@@ -104,22 +90,12 @@ def stage_history_rows(latest: DataFrame) -> DataFrame:
 
 def results(projects: DataFrame) -> DataFrame:
     """Embedded results of all project rows as their own deduplicated table."""
-    r = F.col("result")
-    return (projects.where(r.isNotNull())
-            .select(r["id"].alias("result_id"), r["value"].alias("result_value"),
-                    r["status"].alias("result_status"), r["created_at"].alias("result_created_at"),
-                    r["updated_at"].alias("result_updated_at"))
-            .dropna(how="all").distinct())
+    return extract_dimension(projects, "result")
 
 
 def result_reason_rows(latest: DataFrame) -> DataFrame:
     """One row per result reason, carrying the parent project's id; copies collapse."""
-    e = F.col("e")
-    return (latest.select("id", F.explode("result_reasons").alias("e"))
-            .select("id", e["id"].alias("result_reasons_id"), e["title"].alias("result_reasons_title"),
-                    e["created_at"].alias("result_reasons_created_at"),
-                    e["updated_at"].alias("result_reasons_updated_at"))
-            .distinct())
+    return explode_with_parent(latest, "result_reasons", "id").distinct()
 
 
 KINDS = ["p", "b", "t", "r", "h", "q"]

@@ -79,12 +79,19 @@ def keyed_fetch(keys: DataFrame, key_col: str, fetcher: Fetcher, partitions: int
     """Run ``fetcher(key) -> (status_code, body)`` once per key on the executors.
 
     ``partitions`` caps the number of concurrent requesters. A failed request yields its
-    status and no body, so callers can dead-letter it; the result should be persisted
-    before reuse so that no request is repeated.
+    status and no body, and one that raises (a timeout, a lost connection) the status 0, so
+    callers can dead-letter both; the result should be persisted before reuse so that no
+    request is repeated.
     """
+    def reply(key: int) -> tuple[int, str | None]:
+        try:
+            return fetcher(key)
+        except Exception:
+            return 0, None
+
     def fetch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            rows = [(k, *fetcher(int(k))) for k in batch[key_col]]
+            rows = [(k, *reply(int(k))) for k in batch[key_col]]
             yield pd.DataFrame(rows, columns=[key_col, "status_code", "body"])
 
     schema = f"{key_col} bigint, status_code int, body string"

@@ -60,8 +60,10 @@ def load_adjustment_stream(stream: DataFrame, accounts: DataFrame, wh: Warehouse
 
 def adjustment_inbox_stream(spark: SparkSession, base_dir: str, warehouse: Warehouse | None = None,
                             checkpoint: str | None = None,
-                            max_files_per_trigger: int | None = None) -> DataFrame:
-    """Load the landed adjustment lines as a stream into the account dimension."""
+                            max_files_per_trigger: int | None = None,
+                            archive_dir: str | None = None) -> DataFrame:
+    """Load the landed adjustment lines as a stream into the account dimension. Loaded files
+    of a landing folder move to ``archive_dir`` if it is given."""
     wh = warehouse_for(spark, warehouse)
-    stream = stream_landed(spark, base_dir, "account_adjustments", max_files_per_trigger)
+    stream = stream_landed(spark, base_dir, "account_adjustments", max_files_per_trigger, archive_dir)
     return load_adjustment_stream(stream, table(spark, base_dir, "accounts"), wh, checkpoint)

@@ -19,14 +19,19 @@ def _is_dir(spark: SparkSession, path: str) -> bool:
 
 
 def stream_landed(spark: SparkSession, base_dir: str, name: str,
-                  max_files_per_trigger: int | None = None) -> DataFrame:
+                  max_files_per_trigger: int | None = None, archive_dir: str | None = None) -> DataFrame:
     """A stream of the landed table ``name``: new files under ``<name>.parquet`` (a folder)
-    or, when the table is one file, that file within ``base_dir``."""
+    or, when the table is one file, that file within ``base_dir``.
+
+    With ``archive_dir``, Spark moves the files of a folder there once they are loaded.
+    """
     reader = spark.readStream.schema(SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     path = table_path(base_dir, name)
     if _is_dir(spark, path):
+        if archive_dir:
+            reader = reader.option("cleanSource", "archive").option("sourceArchiveDir", archive_dir)
         return reader.parquet(path)
     return reader.option("pathGlobFilter", f"{name}.parquet").parquet(base_dir.rstrip("/"))
 

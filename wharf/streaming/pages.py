@@ -35,9 +35,9 @@ def page_record_rows(pages: DataFrame) -> DataFrame:
 def upsert_page_records(stream: DataFrame, wh: Warehouse, checkpoint: str | None = None) -> DataFrame:
     def handle(batch: DataFrame, batch_id: int) -> int:
         bad = with_payload(batch).where(~F.col("usable")).drop("doc", "usable")
-        append_new_keys(wh, QUARANTINE, bad, ["page_id"])
+        append_new_keys(wh, QUARANTINE, bad, ["page_id"], since_col="fetched_at")
         return append_new_keys(wh, LOG, page_record_rows(batch),
-                               ["source", "resource", "record_id", "page_id"])
+                               ["source", "resource", "record_id", "page_id"], since_col="fetched_at")
 
     run_once(stream, handle, wh, "api_page_record_stream", checkpoint)
     if not wh.exists(LOG):

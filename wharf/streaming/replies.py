@@ -21,7 +21,8 @@ def split_replies(stream: DataFrame, wh: Warehouse, checkpoint: str | None = Non
     def handle(batch: DataFrame, batch_id: int) -> int:
         routed = classify_replies(batch).drop("doc").persist()
         try:
-            return sum(append_new_keys(wh, t, routed.where(F.col("route") == r), ["reply_id"])
+            return sum(append_new_keys(wh, t, routed.where(F.col("route") == r), ["reply_id"],
+                                       since_col="requested_at")
                        for r, t in ROUTES.items())
         finally:
             routed.unpersist()

@@ -96,7 +96,9 @@ def encode(ids: np.ndarray, block_ids: int = BLOCK_IDS) -> tuple[np.ndarray, np.
     A block is: number of ids, CRC-32 of the ids as 32-bit little-endian integers, code.
     """
     ids = np.asarray(ids, np.int64)
-    alphabet, dense, counts = np.unique(ids, return_inverse=True, return_counts=True)
+    counts = np.bincount(ids)
+    alphabet = np.flatnonzero(counts)
+    dense, counts = (np.cumsum(counts > 0) - 1)[ids], counts[alphabet]
     parts = shares(counts) if len(counts) else counts
     lengths = _lengths(len(ids), block_ids)
     if not len(lengths):
@@ -107,8 +109,9 @@ def encode(ids: np.ndarray, block_ids: int = BLOCK_IDS) -> tuple[np.ndarray, np.
     columns = np.ascontiguousarray(columns.T)
     model, blocks = _Model(len(lengths)), len(lengths)
     low, span = np.zeros(blocks, np.int64), np.full(blocks, _RANGE - 1, np.int64)
-    # Words of 16 bits; a carry is added to the word before and settled at the end.
-    out = np.zeros((blocks, 2 * block_ids + 4), np.int32)
+    # Words of 16 bits, one column for each block; a carry is added to the word before and
+    # settled at the end.
+    out = np.zeros((2 * block_ids + 4, blocks), np.int32)
     size = np.ones(blocks, np.int64)
 
     def narrow(rows, start, part):
@@ -117,12 +120,12 @@ def encode(ids: np.ndarray, block_ids: int = BLOCK_IDS) -> tuple[np.ndarray, np.
         carry = np.flatnonzero(to >= _RANGE)
         if len(carry):
             moved = every[rows][carry]
-            out[moved, size[moved] - 1] += 1
+            out[size[moved] - 1, moved] += 1
             to[carry] -= _RANGE
         short = np.flatnonzero(width < _LOW_RANGE)
         if len(short):
             moved, word = every[rows][short], to[short]
-            out[moved, size[moved]] = word >> 32
+            out[size[moved], moved] = word >> 32
             size[moved] += 1
             to[short] = (word & _LOW_RANGE - 1) << 16
             width[short] <<= 16
@@ -140,12 +143,12 @@ def encode(ids: np.ndarray, block_ids: int = BLOCK_IDS) -> tuple[np.ndarray, np.
             narrow(rest, starts[own[rest]], parts[own[rest]])
         model.learn(own, choice)
     for _ in range(3):  # the 48 bits left in ``low``
-        out[every, size] = low >> 32
+        out[size, every] = low >> 32
         size += 1
         low = (low & _LOW_RANGE - 1) << 16
     for at in range(int(size.max()) - 1, 0, -1):
-        out[:, at - 1] += out[:, at] >> 16
-    words = (out & 0xFFFF).astype("<u2")
+        out[at - 1] += out[at] >> 16
+    words = np.ascontiguousarray((out & 0xFFFF).astype("<u2").T)
     result, first = [], 0
     for block, length in enumerate(lengths.tolist()):
         check = zlib.crc32(ids[first:first + length].astype("<u4").tobytes())
@@ -160,14 +163,14 @@ def decode(alphabet: np.ndarray, parts: np.ndarray, blocks: list[bytes]) -> np.n
         return np.empty(0, np.int64)
     heads = np.array([np.frombuffer(b, "<u4", 2) for b in blocks], np.int64)
     lengths, n_blocks = heads[:, 0], len(blocks)
-    coded = np.zeros((n_blocks, max(len(b) for b in blocks) // 2 + 2), np.int64)
+    coded = np.zeros((max(len(b) for b in blocks) // 2 + 2, n_blocks), np.int64)
     for row, block in enumerate(blocks):
         own = np.frombuffer(block, "<u2", offset=8)
-        coded[row, :len(own)] = own
+        coded[:len(own), row] = own
     starts = np.cumsum(parts) - parts
     symbol_at = np.repeat(np.arange(len(parts)), parts)
     model = _Model(n_blocks)
-    code = coded[:, 0] << 32 | coded[:, 1] << 16 | coded[:, 2]
+    code = coded[0] << 32 | coded[1] << 16 | coded[2]
     span, read = np.full(n_blocks, _RANGE - 1, np.int64), np.full(n_blocks, 3, np.int64)
     columns = np.zeros((int(lengths.max()), n_blocks), np.int64)
 
@@ -176,7 +179,7 @@ def decode(alphabet: np.ndarray, parts: np.ndarray, blocks: list[bytes]) -> np.n
         short = np.flatnonzero(width < _LOW_RANGE)
         if len(short):
             moved = every[rows][short]
-            rest[short] = rest[short] << 16 | coded[moved, read[moved]]
+            rest[short] = rest[short] << 16 | coded[read[moved], moved]
             width[short] <<= 16
             read[moved] += 1
         code[rows], span[rows] = rest, width

@@ -31,6 +31,17 @@ def test_page_text_drops_templates_and_keeps_articles(spark):
     assert html_text.with_main_text(pages(spark, [])).count() == 0
 
 
+def test_copied_pages_keep_their_text(spark):
+    frame = "<div class=x><p>Welcome to our site</p></div>"
+    rows = [(i, "http://a.example/", f"{frame}<article><div class=entry><p>Same article.</p></div></article>") for i in range(8)]
+    rows += [(10 + i, "http://b.example/", f"{frame}<div class=entry><p>Same page.</p></div>") for i in range(8)]
+    rows += [(20 + i, "http://b.example/", f"{frame}<div class=entry><p>Page {i}</p></div>") for i in range(6)]
+    got = {r.page_id: r.main_text for r in html_text.with_main_text(pages(spark, rows)).collect()}
+    assert {got[i] for i in range(8)} == {"Same article."}
+    assert {got[10 + i] for i in range(8)} == {"Same page."}
+    assert [got[20 + i] for i in range(6)] == [f"Page {i}" for i in range(6)]
+
+
 def test_archives_give_back_what_was_written(spark, tmp_path):
     same = "<p>" + "long page é " * 500
     rows = [(5, "http://a/b c\r\nX: y", same), (3, None, same), (9, "u", None), (8, "u", ""), (1, "u", "x"), (None, "u", same)]

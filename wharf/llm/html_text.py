@@ -1,19 +1,18 @@
 """Main text of web pages, without what a site repeats on its pages.
 
-Every page is parsed into a tree and each element's subtree hashed. Spark counts per host on
-how many pages a subtree occurs; one that recurs on a large part of the host's pages belongs
-to the site's template and is deleted wherever it stands. What marks itself as something
+Every page is parsed into a tree and each element's subtree hashed. Spark counts per host with
+how many different contents a subtree occurs; one that recurs with a large part of them belongs
+to the site's template and is deleted wherever it stands. Copies of one text count once, so
+that what they share is not taken for a template: they keep their text. What marks itself as something
 else than text (menus, headers, footers, sidebars, notices, adverts, forms, scripts, styles,
 comments) goes as well, as such parts often differ from page to page.
 
 Where a page declares its article (``article``, else ``main``) only that is read, and its
-prose is never taken for a template, however often the site repeats it: copies of an
-article keep their text. Each block element gives a line, white space within it becomes one
+prose is never taken for a template, however often the site repeats it. Each block element gives a line, white space within it becomes one
 space and character references are decoded.
 
 Null and empty pages, and pages without text, give an empty string. Pages without a host in
-their url have no template. Repeated rows give the same text, and count as pages of their
-own. Unclosed and truncated markup is read as far as it goes.
+their url have no template. Repeated rows give the same text. Unclosed and truncated markup is read as far as it goes.
 """
 
 from __future__ import annotations
@@ -30,7 +29,7 @@ from pyspark.sql import functions as F
 from wharf.llm.words import table
 from wharf.session import stored
 
-#: A template subtree stands on at least this part, and number, of a host's pages.
+#: A template subtree stands with at least this part, and number, of a host's different contents.
 TEMPLATE_SHARE = 0.4
 TEMPLATE_PAGES = 5
 
@@ -146,15 +145,14 @@ def hash_subtrees(element: Element, declared: bool) -> set[int]:
         parts = [at.tag, *sorted(at.names)]
         for child in at.children:
             parts.append(str(child.digest) if isinstance(child, Element) else " ".join(child.split()))
-        at.digest = xxhash.xxh64_intdigest("\0".join(parts)) - (1 << 63)
+        at.digest = _digest("\0".join(parts))
         if at is not element and at.tag in BLOCKS and not (declared and at.tag in PROSE):
             digests.add(at.digest)
     return digests
 
 
-def main_text(root: Element, templates: frozenset[int] = frozenset()) -> str:
-    """The lines of the page's text. ``templates`` are digests of subtrees to delete."""
-    roots, declared = content_roots(root)
+def read_lines(start: Element, declared: bool, templates: frozenset[int] = frozenset()) -> list[str]:
+    """The lines of text below ``start``, without the subtrees whose digests are ``templates``."""
     lines: list[str] = []
     line: list[str] = []
 
@@ -163,31 +161,49 @@ def main_text(root: Element, templates: frozenset[int] = frozenset()) -> str:
             lines.append(text)
         line.clear()
 
+    # A stack of what is still to read; None ends a block.
+    todo: list[Element | str | None] = [None, *reversed(start.children)]
+    while todo:
+        at = todo.pop()
+        if at is None:
+            end_line()
+        elif isinstance(at, str):
+            line.append(at)
+        elif at.tag == "br":
+            line.append(" ")
+        elif not _skipped(at, declared):
+            if at.tag not in BLOCKS:
+                todo += reversed(at.children)
+            elif declared and at.tag in PROSE or at.digest not in templates:
+                end_line()
+                todo.append(None)
+                todo += reversed(at.children)
+            else:
+                end_line()
+    return lines
+
+
+def main_text(root: Element, templates: frozenset[int] = frozenset()) -> str:
+    """The lines of the page's text. ``templates`` are digests of subtrees to delete."""
+    roots, declared = content_roots(root)
+    lines: list[str] = []
     for start in roots:
         if templates:
             hash_subtrees(start, declared)
-        # A stack of what is still to read; None ends a block.
-        todo: list[Element | str | None] = [None, *reversed(start.children)]
-        while todo:
-            at = todo.pop()
-            if at is None:
-                end_line()
-            elif isinstance(at, str):
-                line.append(at)
-            elif at.tag == "br":
-                line.append(" ")
-            elif not _skipped(at, declared):
-                if at.tag not in BLOCKS:
-                    todo += reversed(at.children)
-                elif declared and at.tag in PROSE or at.digest not in templates:
-                    end_line()
-                    todo.append(None)
-                    todo += reversed(at.children)
-                else:
-                    end_line()
+        lines += read_lines(start, declared, templates)
     return "\n".join(lines)
 
 
+def _digest(text: str) -> int:
+    return xxhash.xxh64_intdigest(text) - (1 << 63)
+
+
+def subtrees_by_content(root: Element) -> list[tuple[int, set[int]]]:
+    """For each content of the page the digest of its text and those of its subtrees."""
+    roots, declared = content_roots(root)
+    return [(_digest("\n".join(read_lines(start, declared))), hash_subtrees(start, declared)) for start in roots]
+
+
 def host_of(url: Column) -> Column:
     """The host in lower case; null where the url has none."""
     host = F.lower(F.regexp_extract(url, r"^[A-Za-z][A-Za-z0-9+.-]*://(?:[^/?#@]*@)?([^/?#:]+)", 1))
@@ -202,18 +218,19 @@ def site_templates(pages: DataFrame, host: Column, share: float = TEMPLATE_SHARE
     of the pages: the list is no longer than the mean page's elements divided by ``share``.
     """
 
-    @F.arrow_udf("array<bigint>")
+    kind = pa.list_(pa.struct([("content", pa.int64()), ("digest", pa.int64())]))
+
+    @F.arrow_udf("array<struct<content:bigint,digest:bigint>>")
     def subtrees(htmls: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in htmls:
-            found = []
-            for html in batch:
-                roots, declared = content_roots(parse(html.as_py()))
-                found.append(sorted(set().union(*(hash_subtrees(r, declared) for r in roots))))
-            yield pa.array(found, pa.list_(pa.int64()))
+            # Digest null stands for the content itself, so that one count gives both.
+            yield pa.array([[{"content": content, "digest": digest}
+                             for content, digests in subtrees_by_content(parse(html.as_py()))
+                             for digest in (None, *digests)] for html in batch], kind)
 
-    # Digest null stands for the page itself, so that one count gives both.
+    # Copies are dropped before the count, on the map side first.
     counted = (pages.select(host.alias("_site"), "html").where("_site IS NOT NULL")
-               .select("_site", F.explode(F.array_append(subtrees("html"), F.lit(None).cast("bigint"))).alias("digest"))
+               .select("_site", F.inline(subtrees("html"))).distinct()
                .groupBy("_site", "digest").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= least))
     return (stored(counted, "subtrees").groupBy("_site")
             .agg(F.max(F.when(F.col("digest").isNull(), F.col("n"))).alias("pages"),

@@ -42,6 +42,19 @@ def test_copied_pages_keep_their_text(spark):
     assert [got[20 + i] for i in range(6)] == [f"Page {i}" for i in range(6)]
 
 
+@pytest.mark.parametrize("html, text", [
+    ("<div class='content has-sidebar'><article><p>Text</p></article><div class=sidebar>no</div></div>", "Text"),
+    ("<article class='post no-comments'><p>Text</p></article>", "Text"),
+    ("<div class='content no-sidebar'><p>Text</p></div><div class='site-footer'>no</div><div id=ad-1>no</div>", "Text"),
+    ("<div class=widget><ul><li><article>Text</article><li><article>More</article></ul></div><p>(c)</p>", "Text\nMore"),
+    ("<main><article class='post sponsored'>Text</article></main>", "Text"),
+    ("<p>Text</p><div class=comments><article>A longer reply</article></div>", "Text"),
+    ("<article>Long text</article><div class=sidebar><article>Teaser</article></div>", "Long text"),
+])
+def test_names_never_hide_the_article(html, text):
+    assert html_text.main_text(html_text.parse(html)) == text
+
+
 def test_archives_give_back_what_was_written(spark, tmp_path):
     same = "<p>" + "long page é " * 500
     rows = [(5, "http://a/b c\r\nX: y", same), (3, None, same), (9, "u", None), (8, "u", ""), (1, "u", "x"), (None, "u", same)]

@@ -7,7 +7,8 @@ that what they share is not taken for a template: they keep their text. What mar
 else than text (menus, headers, footers, sidebars, notices, adverts, forms, scripts, styles,
 comments) goes as well, as such parts often differ from page to page.
 
-Where a page declares its article (``article``, else ``main``) only that is read, and its
+Where a page declares its article (``article``, else ``main``) only that is read, whatever the
+class names of an article that holds most of the text or of the parts around it; its
 prose is never taken for a template, however often the site repeats it. Each block element gives a line, white space within it becomes one
 space and character references are decoded.
 
@@ -19,6 +20,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from functools import lru_cache
 from html.parser import HTMLParser
 
 import pyarrow as pa
@@ -41,11 +43,18 @@ PROSE = frozenset("p h1 h2 h3 h4 h5 h6 blockquote pre li ul ol dl dt dd table fi
 #: Never text, or never part of the article.
 SKIPPED = frozenset("""script style noscript template svg math iframe object canvas audio video head title nav menu
     footer aside form button select textarea input label dialog""".split())
-#: Words in class, id or role that say the same.
+#: Names in class, id or role that say the same.
 SKIPPED_NAMES = frozenset("""ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment
     comments consent cookie cookies disqus footer masthead menu modal nav navbar navigation newsletter notice
     notification paywall popup promo related replies respond share sharing sidebar social sponsor sponsored subscribe
     toolbar widget complementary contentinfo""".split())
+#: Words that such a name is joined with and still says the same: ``site-footer``, ``comment-list``. Others
+#: describe a layout or a state, as in ``has-sidebar``, ``no-comments`` and ``content-sidebar-wrap``.
+JOINED_NAMES = frozenset("""site page global top bottom primary secondary post entry article main area bar bottom box
+    block button buttons container form group icons inner item items links link list message overlay posts section
+    signup slot stories text title unit wrap wrapper""".split())
+#: Names of what readers wrote: an article in there is never the page's own.
+REPLY_NAMES = frozenset("comment comments disqus replies respond".split())
 #: An open element of the first kind ends where one of the second begins.
 CLOSED_BY = {"p": BLOCKS, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "tbody", "tfoot"},
              "td": {"td", "th", "tr"}, "th": {"td", "th", "tr"}, "option": {"option"}}
@@ -75,7 +84,7 @@ class _Parser(HTMLParser):
             if inner in BLOCKS and not (tag == "tr" and inner in ("td", "th")):
                 break
         names = " ".join(value or "" for key, value in attrs if key in ("class", "id", "role"))
-        element = Element(tag, frozenset(re.split(r"[^a-z0-9]+", names.lower())) if names else frozenset())
+        element = Element(tag, frozenset(names.lower().split()))
         self.open[-1].children.append(element)
         if tag not in VOID:
             self.open.append(element)
@@ -104,33 +113,61 @@ def parse(html: str | None) -> Element:
     return parser.root
 
 
+@lru_cache(maxsize=100_000)
+def _says(name: str, words: frozenset[str]) -> bool:
+    """Whether a class or id is one of ``words``, alone or joined with words that keep its meaning."""
+    parts = [part for part in re.split(r"[^a-z]+", name) if part]
+    return not words.isdisjoint(parts) and all(part in SKIPPED_NAMES or part in JOINED_NAMES for part in parts)
+
+
+def _named(element: Element, words: frozenset[str] = SKIPPED_NAMES) -> bool:
+    return (bool(element.names) and element.tag not in ("html", "body", "main")
+            and any(_says(name, words) for name in element.names))
+
+
 def _skipped(element: Element, inside_article: bool) -> bool:
-    tag = element.tag
-    if tag in ("html", "body", "main"):
+    if element.tag == "header" and inside_article:
         return False
-    if tag == "header":
-        return not inside_article
-    return tag in SKIPPED or bool(element.names & SKIPPED_NAMES)
+    return element.tag == "header" or element.tag in SKIPPED or _named(element)
 
 
-def _articles(element: Element, tag: str) -> list[Element]:
-    """The outermost elements of that tag which are not skipped."""
-    found, todo = [], [element]
+def _outermost(root: Element, tag: str) -> list[tuple[Element, Element | None]]:
+    """The outermost elements of that tag, each with the part around it that is skipped by name, if any.
+
+    One that is skipped for its own name comes with its parent."""
+    found, todo = [], [(root, None)]
     while todo:
-        at = todo.pop()
-        if at.tag == tag and at is not element:
-            found.append(at)
+        at, within = todo.pop()
+        if at.tag == tag:
+            found.append((at, within))
             continue
-        todo += [c for c in reversed(at.children) if isinstance(c, Element) and not _skipped(c, False)]
+        for child in reversed(at.children):
+            if (isinstance(child, Element) and child.tag != "header" and child.tag not in SKIPPED
+                    and not _named(child, REPLY_NAMES)):
+                todo.append((child, within or (at if child.tag == tag else child) if _named(child) else within))
     return found
 
 
+def _length(roots: list[Element], declared: bool) -> int:
+    return sum(len(line) for root in roots for line in read_lines(root, declared))
+
+
 def content_roots(root: Element) -> tuple[list[Element], bool]:
     """Where the text lies, and whether the page declares that itself."""
+    roots, declared, named = [root], False, []
     for tag in ("article", "main"):
-        if found := _articles(root, tag):
-            return found, True
-    return [root], False
+        found = _outermost(root, tag)
+        if not named and any(within for _, within in found):
+            named = found
+        if trusted := [at for at, within in found if not within]:
+            roots, declared = trusted, True
+            break
+    if named:
+        # An article with more text than all the rest is the page's own, whatever the names say.
+        length, place = max(((_length([at], True), within) for at, within in named if within), key=lambda pair: pair[0])
+        if length > _length(roots, declared):
+            return [at for at, within in named if within is None or within is place], True
+    return roots, declared
 
 
 def hash_subtrees(element: Element, declared: bool) -> set[int]:

@@ -113,6 +113,17 @@ def test_owner_specific_secrets_are_live(spark):
     assert got[11] == got[12] == [] and got[13] == [("access", 0, 20, True)]
 
 
+def test_copied_secrets_stay_listed(spark, tmp_path):
+    # All credentials here are made up for the test.
+    copied, example, spread = ("ghp_" + part * 9 for part in ("q5R6", "a1B2", "m3N4"))
+    rows = [(i, copied, f"s{i}", "en") for i in range(2)] + [(10 + i, example, f"s{i}", "en") for i in range(6)]
+    rows += [(20 + i, spread, f"s{i % 2}", f"l{i}") for i in range(12)]
+    spark.createDataFrame(rows, "doc_id bigint, text string, source string, lang string").write.parquet(
+        str(tmp_path / "documents.parquet"))
+    got = {r.doc_id: (r.spans, r.live_spans) for r in secrets.document_secrets(spark, str(tmp_path)).collect()}
+    assert got == {i: ("service:0:40", "service:0:40" if i < 10 else "") for i, *_ in rows}
+
+
 def test_templates_accept_only_their_wording():
     scanner = licenses.Scanner({"t": "Use by {{who:3}} is [[not]] allowed here"}, {"mit license": "mit"})
     accepted = ["use by is allowed here", "x Use by A. B c is NOT allowed, here y"]

@@ -3,8 +3,8 @@
 Patterns find candidates in the whole text. Each is hashed, and Spark counts in how many
 distinct repositories, and with how many distinct owners, every candidate occurs in the whole
 corpus: an example key from a manual is copied everywhere, while a real one stays with its
-owner. Base findings are always reported. Tokens in the formats of well-known services are
-added to them where their owners show that they are no example.
+owner and the few who copied from there. Every finding is reported; whether it is live or an
+example is said beside it and takes nothing away.
 
 All of it is built from Spark's own functions. Null and empty texts hold no secrets. Documents
 of a null source form one repository and owner. Repeated rows are reported each, and count once as
@@ -31,6 +31,9 @@ SERVICE = (r"gh[pousr]_[A-Za-z0-9]{36,}|[rs]k_live_[A-Za-z0-9]{16,}|xox[abprs]-[
            r"|eyJ[A-Za-z0-9_-]{10,}\.eyJ[A-Za-z0-9_-]{10,}\.[A-Za-z0-9_-]{10,}")
 KINDS = {"assign": ASSIGN, "access": ACCESS, "hex": HEX, "service": SERVICE}
 BASE_KINDS = ("assign", "access", "hex")
+#: A secret is a widely copied example with more owners than this, or with several owners and more repositories.
+MAX_OWNERS = 4
+MAX_REPOSITORIES = 10
 
 
 def spans_of(text: Column, kind: str, pattern: str) -> Column:
@@ -71,9 +74,11 @@ def ownership(candidates: DataFrame) -> DataFrame:
         F.sum("n").alias("n_repositories"), F.count(F.lit(1)).alias("n_owners"))
 
 
-def classify(docs: DataFrame, repository: Column, owner: Column, max_owners: int = 1) -> DataFrame:
+def classify(docs: DataFrame, repository: Column, owner: Column, max_owners: int = MAX_OWNERS,
+             max_repositories: int = MAX_REPOSITORIES) -> DataFrame:
     """``(doc_id, spans)``, one row per row of ``docs``; each span says how many repositories
-    and owners have it and whether it is ``live``: a secret of ``max_owners`` or fewer."""
+    and owners have it and whether it is ``live``: of a single owner, or not widely copied."""
+    live = (F.col("n_owners") == 1) | ((F.col("n_owners") <= max_owners) & (F.col("n_repositories") <= max_repositories))
     scanned = stored(scan(docs).select("doc_id", repository.alias("repository"), owner.alias("owner"), "_found")
                      .withColumn("row", F.monotonically_increasing_id()), "candidates")
     each = scanned.select("row", "repository", "owner", F.explode("_found").alias("span")).withColumn(
@@ -82,7 +87,7 @@ def classify(docs: DataFrame, repository: Column, owner: Column, max_owners: int
     owners = stored(ownership(each), "ownership")
     judged = each.join(owners, "hash").groupBy("row").agg(F.array_sort(F.collect_list(F.struct(
         "span.start", "span.rank", "span.kind", "span.end", "hash", "n_repositories", "n_owners",
-        (F.col("n_owners") <= max_owners).alias("live")))).alias("spans"))
+        live.alias("live")))).alias("spans"))
     return scanned.select("row", "doc_id").join(judged, "row", "left").select("doc_id", "spans")
 
 
@@ -91,7 +96,7 @@ def _listed(spans: Column) -> Column:
 
 
 def document_secrets(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The secrets of every document. Its source is the owner, and the source's documents in
+    """The secrets of every document, and which of them are live. Its source is the owner, and the source's documents in
     one language a repository."""
     docs = table(spark, base_dir, "documents").select("doc_id", "text", "source", "lang")
     found = classify(docs, F.struct("source", "lang"), F.col("source"))
@@ -99,7 +104,6 @@ def document_secrets(spark: SparkSession, base_dir: str) -> DataFrame:
     base = F.filter(spans, lambda s: s["kind"] != "service")
     kinds = F.transform(spans, lambda s: s["kind"])
     count = {k: (F.size(kinds) - F.size(F.array_remove(kinds, k))).cast("long") for k in BASE_KINDS}
-    reported = F.filter(spans, lambda s: (s["kind"] != "service") | s["live"])
     return found.select("doc_id", *[n.alias(f"n_{k}") for k, n in count.items()],
-                        F.sha2(_listed(base), 256).alias("base_sha256"), _listed(reported).alias("spans"),
+                        F.sha2(_listed(base), 256).alias("base_sha256"), _listed(spans).alias("spans"),
                         _listed(F.filter(spans, lambda s: s["live"])).alias("live_spans"))

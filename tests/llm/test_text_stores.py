@@ -42,6 +42,12 @@ def test_copied_pages_keep_their_text(spark):
     assert [got[20 + i] for i in range(6)] == [f"Page {i}" for i in range(6)]
 
 
+def test_only_template_subtrees_are_collected(spark):
+    rows = [(i, "http://a.example/", f"<div>Frame</div><div>Shared by few {i // 5}</div><p>{i}</p>") for i in range(20)]
+    docs = pages(spark, rows)
+    assert html_text.template_subtrees(docs, html_text.host_of(docs["url"])).count() == 1
+
+
 @pytest.mark.parametrize("html, text", [
     ("<div class='content has-sidebar'><article><p>Text</p></article><div class=sidebar>no</div></div>", "Text"),
     ("<article class='post no-comments'><p>Text</p></article>", "Text"),

@@ -247,14 +247,9 @@ def host_of(url: Column) -> Column:
     return F.when(host != "", host)
 
 
-def site_templates(pages: DataFrame, host: Column, share: float = TEMPLATE_SHARE,
-                   least: int = TEMPLATE_PAGES) -> DataFrame:
-    """``(_site, _templates)``: the subtrees that make up each host's template.
-
-    A page has at most as many subtrees as elements, and one in the list stands on ``share``
-    of the pages: the list is no longer than the mean page's elements divided by ``share``.
-    """
-
+def template_subtrees(pages: DataFrame, host: Column, share: float = TEMPLATE_SHARE,
+                      least: int = TEMPLATE_PAGES) -> DataFrame:
+    """``(_site, digest)`` of the subtrees that make up each host's template."""
     kind = pa.list_(pa.struct([("content", pa.int64()), ("digest", pa.int64())]))
 
     @F.arrow_udf("array<struct<content:bigint,digest:bigint>>")
@@ -269,12 +264,19 @@ def site_templates(pages: DataFrame, host: Column, share: float = TEMPLATE_SHARE
     counted = (pages.select(host.alias("_site"), "html").where("_site IS NOT NULL")
                .select("_site", F.inline(subtrees("html"))).distinct()
                .groupBy("_site", "digest").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= least))
-    return (stored(counted, "subtrees").groupBy("_site")
-            .agg(F.max(F.when(F.col("digest").isNull(), F.col("n"))).alias("pages"),
-                 F.collect_list(F.when(F.col("digest").isNotNull(), F.struct("digest", "n"))).alias("seen"))
-            .select("_site", F.transform(F.filter("seen", lambda s: s["n"] >= share * F.col("pages")),
-                                         lambda s: s["digest"]).alias("_templates"))
-            .where(F.size("_templates") > 0))
+    counted = stored(counted, "subtrees")
+    totals = counted.where("digest IS NULL").select("_site", F.col("n").alias("contents"))
+    return (counted.where("digest IS NOT NULL").join(totals, "_site")
+            .where(F.col("n") >= share * F.col("contents")).select("_site", "digest"))
+
+
+def site_templates(pages: DataFrame, host: Column) -> DataFrame:
+    """``(_site, _templates)``: the digests of each host's template in one list.
+
+    A content has at most as many subtrees as elements, and one in the list stands with
+    ``TEMPLATE_SHARE`` of them: the list is no longer than the mean content's elements divided
+    by that share."""
+    return template_subtrees(pages, host).groupBy("_site").agg(F.collect_list("digest").alias("_templates"))
 
 
 def with_main_text(pages: DataFrame, html_col: str = "html", url_col: str = "url") -> DataFrame:

@@ -45,7 +45,15 @@ def test_copied_pages_keep_their_text(spark):
 def test_only_template_subtrees_are_collected(spark):
     rows = [(i, "http://a.example/", f"<div>Frame</div><div>Shared by few {i // 5}</div><p>{i}</p>") for i in range(20)]
     docs = pages(spark, rows)
-    assert html_text.template_subtrees(docs, html_text.host_of(docs["url"])).count() == 1
+    assert html_text.template_subtrees(docs, html_text.host_of(docs["url"])).where("NOT frame").count() == 1
+
+
+def test_frames_are_counted_on_pages_with_articles_too(spark):
+    frame = "<div class=x><p>Welcome to our site</p></div>"
+    rows = [(i, "http://a.example/", f"{frame}<article><p>Article {i}</p></article>") for i in range(20)]
+    rows += [(20 + i, "http://a.example/", f"{frame}<div>List {i}</div>") for i in range(2)]
+    got = {r.page_id: r.main_text for r in html_text.with_main_text(pages(spark, rows)).collect()}
+    assert got == {i: f"Article {i}" if i < 20 else f"List {i - 20}" for i in range(22)}
 
 
 @pytest.mark.parametrize("html, text", [

@@ -3,7 +3,8 @@
 Every page is parsed into a tree and each element's subtree hashed. Spark counts per host with
 how many different contents a subtree occurs; one that recurs with a large part of them belongs
 to the site's template and is deleted wherever it stands. Copies of one text count once, so
-that what they share is not taken for a template: they keep their text. What marks itself as something
+that what they share is not taken for a template: they keep their text. The whole page is
+counted, so that pages without an article lose the frame that they share with articles. What marks itself as something
 else than text (menus, headers, footers, sidebars, notices, adverts, forms, scripts, styles,
 comments) goes as well, as such parts often differ from page to page.
 
@@ -19,7 +20,7 @@ their url have no template. Repeated rows give the same text. Unclosed and trunc
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
 from html.parser import HTMLParser
 
@@ -170,15 +171,23 @@ def content_roots(root: Element) -> tuple[list[Element], bool]:
     return roots, declared
 
 
-def hash_subtrees(element: Element, declared: bool) -> set[int]:
-    """Set ``digest`` on all elements below; returns those that may be a template."""
+def hash_subtrees(element: Element, declared: bool, articles: Iterable[Element] = ()) -> set[int]:
+    """Set ``digest`` on all elements below; returns those that may be a template.
+
+    ``articles`` and the elements that hold one are left out."""
+    holding = set(articles)
     order, todo = [], [element]
     while todo:
         at = todo.pop()
+        if at in holding:
+            continue
         order.append(at)
         todo += [c for c in at.children if isinstance(c, Element)]
     digests = set()
     for at in reversed(order):
+        if holding and not holding.isdisjoint(at.children):
+            holding.add(at)
+            continue
         parts = [at.tag, *sorted(at.names)]
         for child in at.children:
             parts.append(str(child.digest) if isinstance(child, Element) else " ".join(child.split()))
@@ -220,9 +229,12 @@ def read_lines(start: Element, declared: bool, templates: frozenset[int] = froze
     return lines
 
 
-def main_text(root: Element, templates: frozenset[int] = frozenset()) -> str:
-    """The lines of the page's text. ``templates`` are digests of subtrees to delete."""
+def main_text(root: Element, templates: frozenset[int] = frozenset(), frames: frozenset[int] = frozenset()) -> str:
+    """The lines of the page's text. ``templates`` are digests of subtrees to delete, and
+    ``frames`` of those to delete outside of articles."""
     roots, declared = content_roots(root)
+    if not declared:
+        templates |= frames
     lines: list[str] = []
     for start in roots:
         if templates:
@@ -235,10 +247,14 @@ def _digest(text: str) -> int:
     return xxhash.xxh64_intdigest(text) - (1 << 63)
 
 
-def subtrees_by_content(root: Element) -> list[tuple[int, set[int]]]:
-    """For each content of the page the digest of its text and those of its subtrees."""
+def subtrees_by_content(root: Element) -> list[tuple[bool, int, set[int]]]:
+    """``(frame, content, subtrees)`` for each article of the page and for the frame around them:
+    the digests of the text and of the subtrees. A page without an article is both in one."""
     roots, declared = content_roots(root)
-    return [(_digest("\n".join(read_lines(start, declared))), hash_subtrees(start, declared)) for start in roots]
+    texts = ["\n".join(read_lines(start, declared)) for start in roots]
+    found = [(False, _digest(text), hash_subtrees(start, declared)) for start, text in zip(roots, texts)]
+    around = hash_subtrees(root, False, roots) if declared else found[0][2]
+    return [*found, (True, _digest("\n".join(texts)), around)]
 
 
 def host_of(url: Column) -> Column:
@@ -249,50 +265,53 @@ def host_of(url: Column) -> Column:
 
 def template_subtrees(pages: DataFrame, host: Column, share: float = TEMPLATE_SHARE,
                       least: int = TEMPLATE_PAGES) -> DataFrame:
-    """``(_site, digest)`` of the subtrees that make up each host's template."""
-    kind = pa.list_(pa.struct([("content", pa.int64()), ("digest", pa.int64())]))
+    """``(_site, frame, digest)`` of the subtrees that make up each host's template."""
+    kind = pa.list_(pa.struct([("frame", pa.bool_()), ("content", pa.int64()), ("digest", pa.int64())]))
 
-    @F.arrow_udf("array<struct<content:bigint,digest:bigint>>")
+    @F.arrow_udf("array<struct<frame:boolean,content:bigint,digest:bigint>>")
     def subtrees(htmls: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in htmls:
             # Digest null stands for the content itself, so that one count gives both.
-            yield pa.array([[{"content": content, "digest": digest}
-                             for content, digests in subtrees_by_content(parse(html.as_py()))
+            yield pa.array([[{"frame": frame, "content": content, "digest": digest}
+                             for frame, content, digests in subtrees_by_content(parse(html.as_py()))
                              for digest in (None, *digests)] for html in batch], kind)
 
     # Copies are dropped before the count, on the map side first.
     counted = (pages.select(host.alias("_site"), "html").where("_site IS NOT NULL")
                .select("_site", F.inline(subtrees("html"))).distinct()
-               .groupBy("_site", "digest").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= least))
+               .groupBy("_site", "frame", "digest").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= least))
     counted = stored(counted, "subtrees")
-    totals = counted.where("digest IS NULL").select("_site", F.col("n").alias("contents"))
-    return (counted.where("digest IS NOT NULL").join(totals, "_site")
-            .where(F.col("n") >= share * F.col("contents")).select("_site", "digest"))
+    totals = counted.where("digest IS NULL").select("_site", "frame", F.col("n").alias("contents"))
+    return (counted.where("digest IS NOT NULL").join(totals, ["_site", "frame"])
+            .where(F.col("n") >= share * F.col("contents")).select("_site", "frame", "digest"))
 
 
 def site_templates(pages: DataFrame, host: Column) -> DataFrame:
-    """``(_site, _templates)``: the digests of each host's template in one list.
+    """``(_site, _templates, _frames)``: the digests of each host's template, by where they were counted.
 
     A content has at most as many subtrees as elements, and one in the list stands with
-    ``TEMPLATE_SHARE`` of them: the list is no longer than the mean content's elements divided
+    ``TEMPLATE_SHARE`` of them: a list is no longer than the mean content's elements divided
     by that share."""
-    return template_subtrees(pages, host).groupBy("_site").agg(F.collect_list("digest").alias("_templates"))
+    return template_subtrees(pages, host).groupBy("_site").agg(
+        F.collect_list(F.when(~F.col("frame"), F.col("digest"))).alias("_templates"),
+        F.collect_list(F.when(F.col("frame"), F.col("digest"))).alias("_frames"))
 
 
 def with_main_text(pages: DataFrame, html_col: str = "html", url_col: str = "url") -> DataFrame:
     """Add ``main_text`` to pages."""
 
     @F.arrow_udf("string")
-    def texts(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-        for htmls, templates in batches:
-            yield pa.array([main_text(parse(h.as_py()), frozenset(t.as_py() or ())) for h, t in zip(htmls, templates)],
-                           pa.string())
+    def texts(batches: Iterator[tuple[pa.Array, pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        for batch in batches:
+            yield pa.array([main_text(parse(h.as_py()), frozenset(t.as_py() or ()), frozenset(f.as_py() or ()))
+                            for h, t, f in zip(*batch)], pa.string())
 
     host = host_of(F.col(url_col))
     templates = stored(site_templates(pages.select(F.col(html_col).alias("html"), F.col(url_col).alias(url_col)), host),
                        "templates")
     return (pages.join(templates, host == F.col("_site"), "left")
-            .withColumn("main_text", texts(F.col(html_col), F.col("_templates"))).drop("_site", "_templates"))
+            .withColumn("main_text", texts(F.col(html_col), F.col("_templates"), F.col("_frames")))
+            .drop("_site", "_templates", "_frames"))
 
 
 def page_main_text(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -149,6 +149,20 @@ def test_templates_accept_only_their_wording():
         assert name in {p[2] for p in licenses.Scanner(licenses.TEMPLATES, {}).scan(f"start {plain} end")[2]}
 
 
+@pytest.mark.parametrize("notice, name", [
+    ("under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 "
+     "of the License, or (at your option) any later version.", "gpl-3.0-notice"),
+    ("under the terms of the GNU General Public License as published by the Free Software Foundation; either version 2 "
+     "of the License", "gpl-2.0-notice"),
+    ("under the terms of the GNU General Public License version 2 as published by", "gpl-2.0-notice"),
+    ("under the terms of version 2 of the GNU General Public License", "gpl-2.0-only-notice"),
+    ("Licensed under the GNU General Public License, version 3", "gpl-3.0-notice"),
+])
+def test_standard_gpl_notices_are_accepted(notice, name):
+    scanner = licenses.Scanner(licenses.TEMPLATES, {})
+    assert {p[2] for p in scanner.scan(f"You can redistribute it and/or modify it {notice}")[2]} == {name}
+
+
 def test_toxic_documents_are_found_in_the_held_out_fold(spark):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
     labels = spark.read.parquet(f"{folder}/labels.parquet")

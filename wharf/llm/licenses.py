@@ -29,7 +29,12 @@ PHRASES = {"gnu general public license": "gpl", "apache license": "apache", "cc
 #: Wording of common licences and licence notices.
 TEMPLATES = {
     "apache-2.0-notice": "Licensed under the Apache License, Version 2.0",
-    "gpl-3.0-notice": "licensed under the GNU General Public License, [[either]] version 3",
+    "gpl-3.0-notice": """[[licensed]] under [[the terms of]] the GNU General Public License [[GPL]]
+        [[as published by the Free Software Foundation]], [[either]] version 3""",
+    "gpl-2.0-notice": """[[licensed]] under [[the terms of]] the GNU General Public License [[GPL]]
+        [[as published by the Free Software Foundation]]; [[either]] version 2""",
+    "gpl-3.0-only-notice": "under [[the terms [[and conditions]] of]] version 3 of the GNU General Public License",
+    "gpl-2.0-only-notice": "under [[the terms [[and conditions]] of]] version 2 of the GNU General Public License",
     "cc-by-4.0-notice": "Licensed under [[a]] [[the]] [[Creative Commons]] [[Attribution]] CC BY 4.0",
     "cc-by-nc-4.0-notice": "Licensed under [[a]] [[the]] [[Creative Commons]] CC BY-NC 4.0",
     "mit-notice": "[[Released]] [[Licensed]] [[Distributed]] under the [[terms of the]] MIT License",

@@ -134,6 +134,15 @@ def test_contamination_matches_brute_force(spark, monkeypatch, block):
     assert decontaminate.drop_contaminated(docs, bench.limit(0)).count() == len(texts)
 
 
+def test_windows_of_many_items_make_no_larger_grams(spark):
+    prompt = " ".join(f"word{i}" for i in range(13))
+    bench = spark.createDataFrame([(i, prompt) for i in range(500)], "item_id bigint, text string")
+    grams = decontaminate.item_grams(decontaminate.item_windows(bench))
+    assert max(len(str(r)) for r in grams.collect()) < 500
+    docs = spark.createDataFrame([(1, prompt)], "doc_id bigint, text string")
+    assert sorted(decontaminate.contamination(docs, bench).first()["items"]) == list(range(500))
+
+
 def test_mixture_follows_the_weights(spark):
     docs = documents(spark, [(i, None if i % 9 else "t") for i in range(6000)], {i: "big" if i < 4000 else "small" for i in range(6000)} )
     weights = {"big": 1.0, "small": 3.0, "absent": 0.0}

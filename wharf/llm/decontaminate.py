@@ -44,24 +44,31 @@ def gram_length(window: int) -> int:
     return (window + 1) // 2
 
 
-def item_grams(items: DataFrame, window: int = 13) -> DataFrame:
-    """``(length, hash, before, words, items)``: for each distinct window of the items every
-    gram that a document may be cut at, with the number of the window's words before it."""
+def item_windows(items: DataFrame, window: int = 13) -> DataFrame:
+    """``(window, length, words, items)``: each distinct window of the items, under a digest of
+    its words, with the items that have it."""
     cut = items.select("item_id", words_of(F.col("text")).alias("w")).where(F.size("w") > 0).withColumn(
         "length", F.least(F.size("w"), F.lit(window)))
-    windows = (cut.select("item_id", "length", "w", F.explode(F.sequence(
+    return (cut.select("item_id", "length", "w", F.explode(F.sequence(
         F.lit(1), F.size("w") - F.col("length") + 1)).alias("pos"))
         .groupBy("length", F.slice("w", F.col("pos"), F.col("length")).alias("words"))
-        .agg(F.collect_set("item_id").alias("items")))
+        .agg(F.collect_set("item_id").alias("items"))
+        .select(F.unhex(F.sha2(F.array_join("words", " "), 256)).alias("window"), "length", "words", "items"))
+
+
+def item_grams(windows: DataFrame) -> DataFrame:
+    """``(length, hash, before, words, window)``: for each window every gram that a document may
+    be cut at, with the number of the window's words before it. However many items have a
+    window, its rows are no larger."""
     gram = F.floor((F.col("length") + 1) / 2).cast("int")
     return (windows.withColumn("before", F.explode(F.sequence(F.lit(0), gram - 1)))
             .select("length", F.xxhash64(F.slice("words", F.col("before") + 1, gram)).alias("hash"),
-                    "before", "words", "items"))
+                    "before", "words", "window"))
 
 
-def hits(docs: DataFrame, items: DataFrame, window: int = 13) -> DataFrame:
-    """``(doc_id, pos, length, items)`` for every window of a document that an item has."""
-    known = stored(item_grams(items, window), "grams")
+def hits(docs: DataFrame, windows: DataFrame) -> DataFrame:
+    """``(doc_id, pos, length, window)`` for every place where a document has one of the ``windows``."""
+    known = stored(item_grams(windows), "grams")
     lengths = {r["length"]: r["n"] for r in known.groupBy("length").agg(F.count(F.lit(1)).alias("n")).collect()}
     tokens = docs.select("doc_id", words_of(F.col("text")).alias("w"))
     found = []
@@ -81,29 +88,37 @@ def hits(docs: DataFrame, items: DataFrame, window: int = 13) -> DataFrame:
             # Two comparisons in place of one keep the words out of the hash set's key.
             found.append(scanned.join(F.broadcast(own), (F.col("at.hash") == own["hash"]) & (start > 0)
                                       & (around >= own["words"]) & (around <= own["words"]))
-                         .select("doc_id", start.alias("pos"), F.lit(length).alias("length"), "items"))
+                         .select("doc_id", start.alias("pos"), F.lit(length).alias("length"), "window"))
     if not found:
-        return docs.sparkSession.createDataFrame([], "doc_id bigint, pos int, length int, items array<bigint>")
+        return docs.sparkSession.createDataFrame([], "doc_id bigint, pos int, length int, window binary")
     return reduce(DataFrame.unionByName, found)
 
 
 def hit_summary(found: DataFrame) -> DataFrame:
-    """``(doc_id, n_hit, items)``: the words inside any hit, and the items that were hit."""
+    """``(doc_id, n_hit, windows)``: the words inside any hit, and the windows that were hit."""
     ends = F.array_sort(F.collect_set(F.struct("pos", (F.col("pos") + F.col("length")).alias("end"))))
     covered = F.aggregate("spans", F.struct(F.lit(0).alias("upto"), F.lit(0).cast("long").alias("n")),
                           lambda done, s: F.struct(
                               F.greatest(done["upto"], s["end"]).alias("upto"),
                               (done["n"] + F.greatest(F.lit(0), s["end"] - F.greatest(done["upto"], s["pos"])))
                               .cast("long").alias("n")))["n"]
-    return (found.groupBy("doc_id").agg(ends.alias("spans"), F.array_distinct(F.flatten(F.collect_set("items"))).alias("items"))
-            .select("doc_id", covered.alias("n_hit"), "items"))
+    return (found.groupBy("doc_id").agg(ends.alias("spans"), F.collect_set("window").alias("windows"))
+            .select("doc_id", covered.alias("n_hit"), "windows"))
+
+
+def hit_items(summary: DataFrame, windows: DataFrame) -> DataFrame:
+    """``(doc_id, items)``: the items whose windows a document has."""
+    return (summary.select("doc_id", F.explode("windows").alias("window")).join(windows.select("window", "items"), "window")
+            .groupBy("doc_id").agg(F.array_distinct(F.flatten(F.collect_set("items"))).alias("items")))
 
 
 def contamination(docs: DataFrame, items: DataFrame, window: int = 13, min_share: float = 0.05) -> DataFrame:
     """One row per document: ``n_words``, ``n_hit``, ``items`` and ``contaminated``, which
     says that at least ``min_share`` of its words are benchmark text."""
     counted = docs.select("doc_id", F.size(words_of(F.col("text"))).cast("long").alias("n_words"))
-    summary = hit_summary(hits(docs, items, window)).withColumnRenamed("doc_id", "_hit_id")
+    windows = stored(item_windows(items, window), "windows")
+    found = stored(hit_summary(hits(docs, windows)), "suspects")
+    summary = found.select("doc_id", "n_hit").join(hit_items(found, windows), "doc_id").withColumnRenamed("doc_id", "_hit_id")
     n_hit = F.coalesce("n_hit", F.lit(0)).cast("long")
     return counted.join(summary, F.col("doc_id") == F.col("_hit_id"), "left").select(
         "doc_id", "n_words", n_hit.alias("n_hit"),
@@ -113,7 +128,8 @@ def contamination(docs: DataFrame, items: DataFrame, window: int = 13, min_share
 
 def drop_contaminated(docs: DataFrame, items: DataFrame, window: int = 13, min_share: float = 0.05) -> DataFrame:
     """The documents that are not contaminated."""
-    summary = hit_summary(hits(docs, items, window)).select(F.col("doc_id").alias("_hit_id"), "n_hit")
+    windows = stored(item_windows(items, window), "windows")
+    summary = hit_summary(hits(docs, windows)).select(F.col("doc_id").alias("_hit_id"), "n_hit")
     suspects = stored(summary, "suspects")
     n_words = F.size(words_of(F.col("text")))
     return (docs.join(suspects, F.col("doc_id") == F.col("_hit_id"), "left")

@@ -19,14 +19,14 @@ import zlib
 import numpy as np
 
 #: Ids in a block; a file's last block may hold fewer.
-BLOCK_IDS = 8192
+BLOCK_IDS = 1024
 
 _SHARE_BITS = 16
 _ONE = 1 << _SHARE_BITS
 _RANGE = 1 << 48
 _LOW_RANGE = 1 << 32
 _RATE = 5
-_SLOTS2, _SLOTS1 = 1 << 13, 1 << 12
+_SLOTS2, _SLOTS1 = 1 << 10, 1 << 10
 _SURE = 7
 #: Between these the adaptive shares stay, so that every choice keeps a part of the range.
 _LEAST, _MOST = 64, _ONE - 4096

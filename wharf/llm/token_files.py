@@ -10,68 +10,29 @@ come first. An empty table gives no segment and an empty result.
 
 from __future__ import annotations
 
-import os
 import struct
 import zlib
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from wharf.llm import token_coder
 from wharf.llm.binary_files import read_files, write_parts
+from wharf.llm.word_ids import encoded_texts, word_tokenizer
 from wharf.llm.words import table
 from wharf.session import new_folder, stored
 
 #: Ids after which a segment closes; a longer document is a segment by itself.
-SEGMENT_IDS = 4_000_000
-
-#: Words whose ids a task remembers.
-KNOWN_WORDS = 1_000_000
+SEGMENT_IDS = 1_000_000
 
 MAGIC = b"TOKSEG01"
 _HEAD = "<8s7I"  # magic, part, segment, documents, different ids, blocks, header bytes, CRC-32
 
 
-def text_encoder(tokenizer_json: str) -> Callable[[str | None], bytes]:
-    """A function from a text to its ids as 32-bit little-endian integers.
-
-    It is for tokenizers that drop white space, where no token reaches over a space: each
-    word then has the same ids wherever it stands and is encoded once.
-    """
-    tokenizer = Tokenizer.from_str(tokenizer_json)
-    known: dict[str, bytes] = {}
-
-    def learn(words: list[str]) -> None:
-        if len(known) > KNOWN_WORDS:
-            known.clear()
-        for low in range(0, len(words), 200):
-            some = words[low:low + 200]
-            found = tokenizer.encode(" ".join(some), add_special_tokens=False)
-            ends = np.cumsum([len(w) + 1 for w in some])
-            at = np.fromiter((start for start, _ in found.offsets), np.int64, len(found.ids))
-            cuts = np.searchsorted(at, ends).tolist()
-            ids = np.array(found.ids, "<u4")
-            for word, first, last in zip(some, [0, *cuts], cuts):
-                known[word] = ids[first:last].tobytes()
-
-    def encode(text: str | None) -> bytes:
-        words = (text or "").replace("\n", " ").split(" ")
-        try:
-            return b"".join(map(known.__getitem__, words))
-        except KeyError:
-            learn(list(set(words).difference(known)))
-            for word in set(words).difference(known):  # where the cache was emptied
-                learn([word])
-            return b"".join(map(known.__getitem__, words))
-
-    return encode
-
-
 def pack_segment(part: int, number: int, doc_ids: list[int | None], lengths: list[int], ids: np.ndarray) -> bytes:
     alphabet, parts, blocks = token_coder.encode(ids)
     header = b"".join((
@@ -109,7 +70,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_json: str, end_id: i
     """Write ``docs`` (doc_id, text) to the folder ``path``."""
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, end = text_encoder(tokenizer_json), np.array([end_id], "<u4").tobytes()
+        end = np.array([end_id], "<u4").tobytes()
         part, number = TaskContext.get().partitionId(), 0
         doc_ids: list[int | None] = []
         lengths: list[int] = []
@@ -121,9 +82,9 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_json: str, end_id: i
 
         held = 0
         for batch in batches:
-            for doc_id, text in zip(batch.column(0), batch.column(1)):
-                texts.append(encode(text.as_py()) + end)
-                doc_ids.append(doc_id.as_py())
+            for doc_id, (_, text) in zip(batch.column(0).to_pylist(), encoded_texts(batch.column(1), tokenizer_json)):
+                texts.append(text + end)
+                doc_ids.append(doc_id)
                 lengths.append(len(texts[-1]) // 4)
                 held += lengths[-1]
                 if held >= SEGMENT_IDS:
@@ -182,12 +143,6 @@ def tokenize_to_files(docs: DataFrame, tokenizer_json: str, end_id: int = 2, pat
         "doc_id", "start", "n_tokens", "ids_crc32")
 
 
-def word_tokenizer() -> str:
-    """The tokenizer file for word pieces in the folder that TOKENIZER_DIR names."""
-    with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as file:
-        return file.read()
-
-
 def document_token_files(spark: SparkSession, base_dir: str) -> DataFrame:
     """Place, length and checksum of every document in the token files written for it."""
     return tokenize_to_files(table(spark, base_dir, "documents"), word_tokenizer())

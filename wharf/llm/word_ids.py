@@ -18,8 +18,8 @@ from tokenizers import Tokenizer
 #: Bytes of memory for each of the two generations of words that a worker remembers.
 KNOWN_BYTES = 32_000_000
 
-#: What a remembered word takes beside its own bytes and ids.
-ENTRY_BYTES = 160
+#: What a remembered word takes beside its ids.
+ENTRY_BYTES = 180
 
 #: Longer words seldom come back and are not remembered.
 LONGEST_WORD = 40
@@ -48,11 +48,9 @@ class _WordIds:
         fresh |= self._learn(list(missing.difference(fresh)))
         self.young.update(fresh)
         found = [b"".join(map(self.young.__getitem__, words)) for words in split]
-        for word, ids in fresh.items():
-            if len(word) > LONGEST_WORD:
-                del self.young[word]
-            else:
-                self.held += ENTRY_BYTES + len(word) + len(ids)
+        for word in [word for word in fresh if len(word) > LONGEST_WORD]:
+            del self.young[word], fresh[word]
+        self.held += ENTRY_BYTES * len(fresh) + sum(map(len, fresh.values()))
         if self.held > KNOWN_BYTES:
             self.young, self.old, self.held = {}, self.young, 0
         return found

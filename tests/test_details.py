@@ -49,5 +49,6 @@ def test_older_replies_never_replace_newer(spark):
         latest = rows.select("ticket_id", F.col("fetched_at").alias("requested_at"),
                              F.lit(1).alias("reply_id")).distinct()
         d.merge_current(wh, "cur", latest, rows, "ticket_id")
+        wh.spark.catalog.refreshTable(wh.qualified("cur_by_ticket"))
     rows = sorted(tuple(r) for r in wh.read("cur").select("ticket_id", "type", "reopens").collect())
     assert rows == [(1, "calendar", 5), (2, "calendar", 7)]

@@ -9,9 +9,11 @@ from pyspark.sql import functions as F
 from wharf.functions.json import member, parse_json_text
 from wharf.plans import details
 from wharf.plans.people import user_history
+from wharf.plans.requests import dead_letters_of, load_details, open_requests
 from wharf.sinks import Warehouse
 from wharf.sinks.audit import RunLog
 from wharf.sources.replies import latest_usable_reply
+from wharf.sources.tables import SCHEMAS
 
 DAY = dt.datetime(2024, 5, 1)
 
@@ -80,7 +82,6 @@ def _metrics(replies):
 
 
 def test_detail_load_retries_failures_and_survives_a_lost_watermark(spark, tmp_path, monkeypatch):
-    from wharf.sources.tables import SCHEMAS
     base, wh = str(tmp_path), Warehouse.fresh(spark, "repeats")
 
     def land(name, schema, rows):
@@ -112,6 +113,47 @@ def test_detail_load_retries_failures_and_survives_a_lost_watermark(spark, tmp_p
     assert load() == [(1, 4)], "the run after a failure doubles nothing"
     land("detail_replies", SCHEMAS["detail_replies"], [(3, 2, "metrics", DAY + dt.timedelta(1), 200, _metrics(7))])
     assert load() == [(1, 4), (2, 7)], "no ticket changed, but the failed fetch is tried again"
+    assert open_requests(wh, "ticket_metrics_requests").count() == 0
+
+
+def test_state_that_returns_is_appended_again_and_each_reply_once(spark):
+    wh = Warehouse.fresh(spark, "repeats")
+    asked = spark.createDataFrame([("metrics", 1), ("metrics", 2)], "endpoint string, ticket_id bigint")
+    landed = []
+
+    def load(run, *new):  # made-up replies: (reply id, ticket, day, status, replies so far)
+        landed.extend((i, t, "metrics", DAY + dt.timedelta(d), s, _metrics(n)) for i, t, d, s, n in new)
+        with RunLog(wh, "load", run) as log:
+            written = load_details(wh, "asks", asked, spark.createDataFrame(landed, SCHEMAS["detail_replies"]),
+                                   details.detail_targets({"metrics": "metrics"}), log)
+        return written, sorted((r.ticket_id, r.run) for r in dead_letters_of(wh, "asks").collect())
+
+    assert load(1, (1, 1, 0, 200, 4), (2, 2, 0, 500, 0)) == (1, [(2, 1)])
+    assert load(2, (3, 1, 1, 200, 5)) == (1, [(2, 1), (2, 2)])
+    assert load(3, (4, 1, 2, 200, 4), (5, 2, 2, 200, 9)) == (2, [(2, 1), (2, 2)]), "the first state is back"
+    assert load(4) == (0, [(2, 1), (2, 2)]), "replies that are stored are not stored again"
+    assert sorted((r.ticket_id, r.replies) for r in wh.read("metrics").collect()) == [(1, 4), (1, 4), (1, 5), (2, 9)]
+    assert sorted((r.ticket_id, r.opened_run, r.run) for r in wh.read("asks").where("ticket_id = 2").collect()) == [
+        (2, 1, 1), (2, 1, 2), (2, 1, 3), (2, 4, 4)]
+
+
+def test_merge_rewrites_only_the_buckets_of_changed_tickets(spark):
+    wh = Warehouse.fresh(spark, "repeats")
+
+    def load(*replies):  # made-up replies: (reply id, ticket, day, hours)
+        df = spark.createDataFrame([(i, t, "slas", DAY + dt.timedelta(d), 200, _slas([h])) for i, t, d, h in replies],
+                                   SCHEMAS["detail_replies"])
+        rows = details.current_slas(wh, df)
+        wh.spark.catalog.refreshTable(wh.qualified("ticket_slas_current_by_ticket"))
+        files = {f: f.split("_bucket=")[1].split("/")[0] for f in wh.read("ticket_slas_current_by_ticket").inputFiles()}
+        return {r.id: r.slas_policy_metrics_hours for r in rows.collect()}, files
+
+    first, before = load(*[(i, i, 0, i) for i in range(1, 40)])
+    then, after = load((50, 7, 1, 99), (51, 8, -1, 99))
+    assert then == first | {7: 99}
+    new = {bucket for f, bucket in after.items() if f not in before}
+    assert len(new) == 1 and len(set(before.values())) > 10
+    assert {f for f, b in before.items() if b not in new} == {f for f, b in after.items() if b not in new}
 
 
 def test_replication_repeats_views_and_keeps_copies(spark, tmp_path):

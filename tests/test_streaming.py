@@ -162,3 +162,14 @@ def test_reply_stream_restart_routes_each_reply_once(spark, sf_odd):
     src.where("reply_id % 2 = 1 or reply_id % 10 = 0").write.parquet(os.path.join(landing, "b"))
     out = replies.split_replies(stream_folder(spark, landing, SCHEMAS["detail_replies"]), wh, ckpt)
     assert out.count() == src.count() == out.select("reply_id").distinct().count()
+
+
+def test_new_checkpoint_on_a_filled_warehouse_loses_no_row(spark, tmp_path):
+    wh, landing = Warehouse.fresh(spark), str(tmp_path)
+    # Invented user versions.
+    for day in (1, 2):
+        spark.createDataFrame([_user(i, f"2024-0{day}-01T00:00:00Z", None) for i in range(day * 10)],
+                              SCHEMAS["people"]).write.parquet(os.path.join(landing, f"f{day}"))
+        stream = stream_folder(spark, landing, SCHEMAS["people"], 1)
+        out = appends.append_versions(stream, p.user_rows, wh, "users", "users", wh.checkpoint_path(f"users{day}"))
+        assert out.count() == out.select("id", "updated_at").distinct().count() == (10 if day == 1 else 30)

@@ -35,6 +35,7 @@ def test_ticket_load_adds_field_columns_and_rows(spark, sf_odd):
     wh = Warehouse.fresh(spark)
     t.ticket_new_field_columns(spark, sf_odd, warehouse=wh)
     loaded = t.ticket_incremental_load(spark, sf_odd, warehouse=wh)
+    assert wh.read("tickets").where(F.col("updated_at") < "2024-09-01").count() > 0, "the log reaches back before the cut-off"
     names = [r["column_name"] for r in t.ticket_field_column_names(spark, sf_odd).collect()]
     assert set(names) <= set(loaded.columns)
     assert loaded.select("id", "updated_at").distinct().count() == loaded.count()
@@ -75,8 +76,14 @@ def test_ticket_job_runs_in_order_and_logs_each_step(spark, sf_odd):
     loaded = wh.read("tickets")
     backfilled = steps["follow-up backfill"]["number_of_records"]
     assert backfilled > 0
-    assert loaded.count() == steps["load data to database"]["number_of_records"] + backfilled
-    assert wh.read("tickets_current").count() == loaded.select("id").distinct().count()
+    landed = t.with_change_time(spark.read.parquet(f"{sf_odd}/tickets.parquet"))
+    before = t.landed_before(landed, t.LAST_LOAD_CUTOFF)
+    assert loaded.count() == (before.select("id", "_ts").distinct().count() + backfilled
+                              + steps["load data to database"]["number_of_records"])
+    # Every ticket is there, but for those that changed before the watermark and landed after it.
+    mark = before.agg(F.max("_ts")).first()[0]
+    expected = before.unionByName(landed.where(F.col("_ts") >= F.lit(mark))).select("id").distinct()
+    assert wh.read("tickets_current").count() == expected.count() > 100
     again = {r["step_name"]: r for r in ticket_load_run(spark, sf_odd, warehouse=wh, run_id=99).collect()}
     assert again["load data to database"]["number_of_records"] == 0
     assert again["follow-up backfill"]["number_of_records"] == 0

@@ -50,3 +50,20 @@ def validity_intervals(versions: DataFrame, key: str, ts: str,
            .withColumn("is_current", F.col("valid_to").isNull())
            .drop("_next", "_next_bucket_first", "_bucket"))
     return out
+
+
+def next_marked(rows: DataFrame, key: list[str], ts: str, mark: str, name: str) -> DataFrame:
+    """Add as ``name`` the earliest ``ts``, from a row's own on, of a row of the same key with ``mark`` true.
+
+    Rows are first split by day, so that the ordered window never holds a whole key; days
+    without a later marked row take it from the next day that has one.
+    """
+    marked = F.min(F.when(col(mark), col(ts)))
+    days = rows.withColumn("_day", F.date_trunc("day", col(ts)))
+    # Falling order makes the frame grow at its end, so that each row is read once.
+    onward = Window.partitionBy(*key, "_day").orderBy(F.desc(ts)).rangeBetween(Window.unboundedPreceding, 0)
+    later = Window.partitionBy(*key).orderBy(F.desc("_day")).rowsBetween(Window.unboundedPreceding, -1)
+    follow = days.groupBy(*key, "_day").agg(marked.alias("_first")).select(
+        *key, "_day", F.min("_first").over(later).alias("_later"))
+    return (days.withColumn("_own", marked.over(onward)).join(follow, [*key, "_day"])
+            .withColumn(name, F.coalesce("_own", "_later")).drop("_own", "_later", "_day"))

@@ -12,13 +12,15 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wharf.functions.json import member, parse_json_text, records_at
+from wharf.functions.json import member, records_at
+from wharf.names import quote
 from wharf.operators.incremental import changed_keys, high_watermark
 from wharf.operators.nested import unpivot_variants
 from wharf.plans.common import LAST_LOAD_CUTOFF, load_time, table, ts_lit, warehouse_for
+from wharf.plans.requests import Targets, load_details
 from wharf.plans.tickets import ticket_batch
 from wharf.sinks.audit import RunLog
 from wharf.session import stored
@@ -41,60 +43,32 @@ def metric_rows(latest: DataFrame) -> DataFrame:
     """One row per (ticket, time variant) of the latest metrics replies."""
     tm = ["ticket_metric"]
     parsed = latest.select(
-        "ticket_id", F.col("requested_at").alias("fetched_at"),
+        "ticket_id", "reply_id", F.col("requested_at").alias("fetched_at"),
         *[member("doc", tm + [n], t).alias(n) for n, t in METRIC_SCALARS],
         member("doc", tm + ["solved_at"], "timestamp").alias("solved_at"),
         *[member("doc", tm + [m], "map<string,bigint>").alias(m) for m in METRIC_MEASURES])
     rows = unpivot_variants(parsed, ["ticket_id"],
-                            [n for n, _ in METRIC_SCALARS] + ["solved_at", "fetched_at"],
+                            [n for n, _ in METRIC_SCALARS] + ["solved_at", "fetched_at", "reply_id"],
                             METRIC_MEASURES)
     return rows.select("ticket_id", "type", *[n for n, _ in METRIC_SCALARS], *METRIC_MEASURES,
-                       "solved_at", "fetched_at")
+                       "solved_at", "fetched_at", "reply_id")
 
 
 def sla_rows(latest: DataFrame) -> DataFrame:
     """One row per SLA policy metric; ``type`` is its position within the ticket from 0."""
-    metrics = latest.select("ticket_id", F.posexplode(
+    metrics = latest.select("ticket_id", "reply_id", "requested_at", F.posexplode(
         records_at("doc", ["ticket", "slas", "policy_metrics"])).alias("pos", "m"))
     return metrics.select(
         F.col("ticket_id").alias("id"), F.col("pos").cast("int").alias("type"),
-        *[member("m", [n], t).alias(f"slas_policy_metrics_{n}") for n, t in SLA_MEMBERS])
+        *[member("m", [n], t).alias(f"slas_policy_metrics_{n}") for n, t in SLA_MEMBERS],
+        F.col("requested_at").alias("fetched_at"), "reply_id")
 
 
 def side_conversation_rows(latest: DataFrame) -> DataFrame:
     """One row per side conversation; participants kept as JSON text."""
-    convs = latest.select("ticket_id", F.explode(records_at("doc", ["side_conversations"])).alias("c"))
+    convs = latest.select("ticket_id", "reply_id", "requested_at", F.explode(records_at("doc", ["side_conversations"])).alias("c"))
     return convs.select("ticket_id", *[member("c", [n], t).alias(n) for n, t in SIDE_CONVERSATION_MEMBERS],
-                        F.to_json(member("c", ["participants"])).alias("participants"))
-
-
-def fetch_outcomes(replies: DataFrame, keys: DataFrame, endpoint: str) -> DataFrame:
-    """Per key, its last request of ``endpoint`` and its latest usable reply, each null if there is none.
-
-    One pass over the replies and one aggregate serve both the loaded rows and the dead letters.
-    """
-    scoped = classify_replies(replies.where(F.col("endpoint") == endpoint).join(
-        keys.select("ticket_id"), "ticket_id", "left_semi"))
-    order = F.struct("requested_at", "reply_id")
-    found = scoped.groupBy("ticket_id").agg(
-        F.max_by(F.struct("status_code", "requested_at"), order).alias("last"),
-        F.max_by(F.struct("reply_id", "requested_at", "body"),
-                 F.when(F.col("route") == "parsed", order)).alias("usable"))
-    return stored(keys.select("ticket_id").join(found, "ticket_id", "left"), f"{endpoint}-replies")
-
-
-def usable_replies(outcomes: DataFrame) -> DataFrame:
-    """The latest usable reply of every key that has one, with its parsed body as ``doc``."""
-    return outcomes.where(F.col("usable").isNotNull()).select(
-        "ticket_id", "usable.reply_id", "usable.requested_at", parse_json_text("usable.body").alias("doc"))
-
-
-def failed_fetches(outcomes: DataFrame, endpoint: str, run_id: int) -> DataFrame:
-    """Keys without a usable reply: one dead letter each, with the status and time of the
-    key's last request (null when it was never requested)."""
-    return outcomes.where(F.col("usable").isNull()).select(
-        F.lit(run_id).cast("bigint").alias("run_id"), "ticket_id", F.lit(endpoint).alias("endpoint"),
-        F.col("last.status_code").alias("status_code"), F.col("last.requested_at").alias("failed_at"))
+                        F.to_json(member("c", ["participants"])).alias("participants"), "requested_at", "reply_id")
 
 
 def changed_tickets(tickets: DataFrame, since: dt.datetime) -> DataFrame:
@@ -109,39 +83,36 @@ def changed_ticket_keys(spark: SparkSession, base_dir: str,
     return changed_tickets(table(spark, base_dir, "tickets"), since)
 
 
-def append_details(wh: Warehouse, target: str, rows: DataFrame) -> int:
-    """Append the detail rows that ``target`` lacks; load stamps don't make a row new, so a
-    load that is repeated appends nothing."""
-    return wh.append_new(target, rows, [c for c in rows.columns if c not in ("max_ticket_sync", "date_inserted")])
+def detail_targets(names: dict[str, str], **stamps: Column) -> Targets:
+    """For every endpoint in ``names``: its target table and its rows, with the columns ``stamps`` added."""
+    shapes = {"metrics": lambda d: metric_rows(d).withColumnRenamed("fetched_at", "requested_at"),
+              "slas": lambda d: sla_rows(d).withColumnRenamed("fetched_at", "requested_at"),
+              "side_conversations": side_conversation_rows}
+    return {endpoint: (target, lambda d, shape=shapes[endpoint]: shape(d).withColumns(stamps))
+            for endpoint, target in names.items()}
 
 
-def _detail_load(spark, base_dir, endpoint, shape, target, since, warehouse, run_id, loaded_at):
+def loaded_details(wh: Warehouse, target: str) -> DataFrame:
+    """The details in ``target`` without the columns that tie them to their reply."""
+    return wh.read(target).drop("reply_id", "requested_at")
+
+
+def _detail_load(spark, base_dir, endpoint, target, since, warehouse, run_id, loaded_at):
     wh = warehouse_for(spark, warehouse)
     tickets = table(spark, base_dir, "tickets")
-    replies = table(spark, base_dir, "detail_replies")
-    mark = high_watermark(tickets, "synced_at")
-    marks, failures = f"{target}_watermark", f"ticket_{endpoint}_dead_letters"
+    mark, marks = high_watermark(tickets, "synced_at"), f"{target}_watermark"
     if wh.exists(marks):
         since = high_watermark(wh.read(marks), "max_ticket_sync") or since
-    keys = changed_tickets(tickets, since).select("ticket_id")
-    if wh.exists(failures):
-        # What failed before is tried again; a reply that came since then is loaded.
-        keys = keys.union(wh.read(failures).select("ticket_id")).distinct()
-    keys = stored(keys)
+    asked = changed_tickets(tickets, since).select(F.lit(endpoint).alias("endpoint"), "ticket_id")
+    stamps = {"max_ticket_sync": ts_lit(mark) if mark else F.lit(None).cast("timestamp"),
+              "date_inserted": ts_lit(load_time(loaded_at))}
     with RunLog(wh, f"ticket_{endpoint}_incremental", run_id) as log:
-        outcomes = fetch_outcomes(replies, keys, endpoint)
-        letters = failed_fetches(outcomes, endpoint, log.run_id)
-        log.step("dead letters", wh.append_new(failures, letters, ["ticket_id", "status_code", "failed_at"]))
-        rows = (shape(usable_replies(outcomes))
-                .withColumn("max_ticket_sync", ts_lit(mark) if mark else F.lit(None).cast("timestamp"))
-                .withColumn("date_inserted", ts_lit(load_time(loaded_at))))
-        written = append_details(wh, target, rows)
-        log.step("load data to database", written)
-        log.records = written
+        log.records = load_details(wh, f"{target}_requests", asked, table(spark, base_dir, "detail_replies"),
+                                   detail_targets({endpoint: target}, **stamps), log)
         # The watermark moves only once the details are stored.
         wh.append(marks, spark.createDataFrame(
             [(mark, log.run_id)], "max_ticket_sync timestamp, run_id bigint"))
-    return wh.read(target)
+    return loaded_details(wh, target)
 
 
 def ticket_metrics_incremental(spark: SparkSession, base_dir: str,
@@ -149,9 +120,7 @@ def ticket_metrics_incremental(spark: SparkSession, base_dir: str,
                                warehouse: Warehouse | None = None, run_id: int | None = None,
                                loaded_at: dt.datetime | None = None) -> DataFrame:
     """Append metrics of changed tickets, one row per time variant, with the sync watermark."""
-    out = _detail_load(spark, base_dir, "metrics", lambda d: metric_rows(d).drop("fetched_at"),
-                       "ticket_metrics", since, warehouse, run_id, loaded_at)
-    return out
+    return _detail_load(spark, base_dir, "metrics", "ticket_metrics", since, warehouse, run_id, loaded_at)
 
 
 def ticket_sla_incremental(spark: SparkSession, base_dir: str,
@@ -159,41 +128,38 @@ def ticket_sla_incremental(spark: SparkSession, base_dir: str,
                            warehouse: Warehouse | None = None, run_id: int | None = None,
                            loaded_at: dt.datetime | None = None) -> DataFrame:
     """Append SLA policy metrics of changed tickets, with the sync watermark."""
-    return _detail_load(spark, base_dir, "slas", sla_rows, "ticket_slas", since, warehouse,
-                        run_id, loaded_at)
+    return _detail_load(spark, base_dir, "slas", "ticket_slas", since, warehouse, run_id, loaded_at)
+
+
+#: Where the ticket job keeps the details of each endpoint, and its ledger of requests.
+BATCH_TARGETS = {"metrics": "ticket_metric_batch", "side_conversations": "ticket_side_conversations"}
+BATCH_REQUESTS = "ticket_batch_requests"
 
 
-def batch_ticket_ids(wh: Warehouse, tickets: DataFrame, cutoff: dt.datetime,
-                     skip_deleted: bool = False) -> DataFrame:
-    """Distinct ids of the ticket job's current batch (optionally only non-deleted rows)."""
-    _, batch = ticket_batch(wh, tickets, cutoff)
-    if skip_deleted:
-        batch = batch.where(~F.col("status").eqNullSafe("deleted"))
-    return batch.select(F.col("id").alias("ticket_id")).distinct()
+def batch_requests(batch: DataFrame, endpoints: list[str]) -> DataFrame:
+    """The requests that a ticket batch asks for. Deleted tickets have no side conversations."""
+    live = ~F.col("status").eqNullSafe("deleted")
+    wanted = F.array(*[F.when((F.lit(e) != "side_conversations") | live, F.lit(e)) for e in endpoints])
+    return batch.select(F.explode(wanted).alias("endpoint"), F.col("id").alias("ticket_id")).where(
+        "endpoint IS NOT NULL").distinct()
 
 
-def _batch_detail(spark, base_dir, endpoint, shape, target, cutoff, skip_deleted, warehouse,
-                  run_id, loaded_at):
+def _batch_detail(spark, base_dir, endpoint, cutoff, warehouse, run_id, loaded_at):
     wh = warehouse_for(spark, warehouse)
-    replies = table(spark, base_dir, "detail_replies")
-    keys = batch_ticket_ids(wh, table(spark, base_dir, "tickets"), cutoff, skip_deleted)
+    _, batch = ticket_batch(wh, table(spark, base_dir, "tickets"), cutoff)
+    target = BATCH_TARGETS[endpoint]
     with RunLog(wh, f"ticket_{endpoint}_fetch", run_id) as log:
-        outcomes = fetch_outcomes(replies, keys, endpoint)
-        log.step("dead letters", wh.append("ticket_fetch_failures", failed_fetches(outcomes, endpoint, log.run_id)))
-        rows = shape(usable_replies(outcomes)).withColumn(
-            "date_inserted", ts_lit(load_time(loaded_at)))
-        written = append_details(wh, target, rows)
-        log.step("load data to database", written)
-        log.records = written
-    return wh.read(target)
+        log.records = load_details(
+            wh, f"{target}_requests", batch_requests(batch, [endpoint]), table(spark, base_dir, "detail_replies"),
+            detail_targets({endpoint: target}, date_inserted=ts_lit(load_time(loaded_at))), log)
+    return loaded_details(wh, target)
 
 
 def ticket_metric_fetch(spark: SparkSession, base_dir: str, cutoff: dt.datetime = LAST_LOAD_CUTOFF,
                         warehouse: Warehouse | None = None, run_id: int | None = None,
                         loaded_at: dt.datetime | None = None) -> DataFrame:
     """The ticket job's metrics step: metrics of every ticket in the current batch."""
-    return _batch_detail(spark, base_dir, "metrics", lambda d: metric_rows(d).drop("fetched_at"),
-                         "ticket_metric_batch", cutoff, False, warehouse, run_id, loaded_at)
+    return _batch_detail(spark, base_dir, "metrics", cutoff, warehouse, run_id, loaded_at)
 
 
 def ticket_side_conversation_load(spark: SparkSession, base_dir: str,
@@ -201,8 +167,7 @@ def ticket_side_conversation_load(spark: SparkSession, base_dir: str,
                                   warehouse: Warehouse | None = None, run_id: int | None = None,
                                   loaded_at: dt.datetime | None = None) -> DataFrame:
     """Side conversations of the current batch's non-deleted tickets."""
-    return _batch_detail(spark, base_dir, "side_conversations", side_conversation_rows,
-                         "ticket_side_conversations", cutoff, True, warehouse, run_id, loaded_at)
+    return _batch_detail(spark, base_dir, "side_conversations", cutoff, warehouse, run_id, loaded_at)
 
 
 def ticket_fetch_dead_letters(spark: SparkSession, base_dir: str,
@@ -252,44 +217,67 @@ def detail_reply_quarantine(spark: SparkSession, base_dir: str,
     return wh.read("detail_reply_quarantine")
 
 
-def merge_current(wh: Warehouse, name: str, latest: DataFrame, rows: DataFrame, key: str) -> None:
-    """Merge detail rows into the current table ``name`` by ticket.
+#: Buckets of a current table. A merge rewrites those of changed tickets only; a bucket should fit a task.
+CURRENT_BUCKETS = 64
+
+
+def merge_current(wh: Warehouse, name: str, latest: DataFrame, rows: DataFrame, key: str,
+                  buckets: int = CURRENT_BUCKETS) -> DataFrame:
+    """Merge detail rows into the current table ``name`` by ticket and return that table.
 
     ``latest`` holds the newest usable reply of each ticket and ``rows`` what they say. A
     reply newer than the one that stands replaces all rows of its ticket, and removes them if it
-    has none. Which reply stands is remembered in a table of its own, written last: a run that
-    fails before that replaces the same rows again.
+    has none. The stored table ``<name>_by_ticket`` has a row without details for each standing reply beside the
+    rows with details, and a partition for each bucket of tickets: a merge replaces the partitions of
+    the tickets with a newer reply in one step and leaves the files of all others as they are.
+    All merges into one table must use the same number of ``buckets``.
     """
-    replies = f"{name}_replies"
-    incoming = latest.select("ticket_id", F.struct("requested_at", "reply_id").alias("reply"))
-    if not wh.exists(name):
-        wh.publish_version(name, rows)
-        wh.publish_version(replies, incoming)
-        return
-    standing = wh.read(replies)
-    newer = stored(incoming.join(standing.withColumnRenamed("reply", "_standing"), "ticket_id", "left")
-                   .where(F.col("_standing").isNull() | (F.col("reply") > F.col("_standing"))).drop("_standing"))
-    ids = newer.select(F.col("ticket_id").alias(key))
-    wh.publish_version(name, wh.read(name).join(ids, key, "left_anti").unionByName(rows.join(ids, key, "left_semi")))
-    wh.publish_version(replies, standing.join(newer, "ticket_id", "left_anti").unionByName(newer))
+    merged = f"{name}_by_ticket"
+    bucket = F.pmod(F.xxhash64("_ticket"), F.lit(buckets)).cast("int").alias("_bucket")
+    empty = [F.lit(None).cast(f.dataType).alias(f.name) for f in rows.schema.fields]
+    incoming = (latest.select(*empty, F.col("ticket_id").alias("_ticket"), F.struct("requested_at", "reply_id").alias("_reply"))
+                .unionByName(rows.withColumns({"_ticket": F.col(key), "_reply": F.lit(None)}), allowMissingColumns=True)
+                .select("*", bucket))
+    if not wh.exists(merged):
+        wh.create_partitioned(merged, incoming, "_bucket")
+    else:
+        standing = wh.read(merged)
+        incoming = stored(incoming, "incoming-details")
+        known = standing.where("_reply IS NOT NULL").select("_ticket", F.col("_reply").alias("_standing"))
+        newer = stored(incoming.where("_reply IS NOT NULL").join(known, "_ticket", "left")
+                       .where(F.col("_standing").isNull() | (F.col("_reply") > F.col("_standing")))
+                       .select("_ticket", "_bucket"), "newer-replies")
+        touched = [r[0] for r in newer.select("_bucket").distinct().collect()]
+        if touched:
+            kept = standing.where(F.col("_bucket").isin(touched)).join(newer.select("_ticket"), "_ticket", "left_anti")
+            wh.replace_partitions(merged, kept.unionByName(
+                incoming.join(newer.select("_ticket"), "_ticket", "left_semi")), "_bucket")
+    columns = ", ".join(quote(c) for c in rows.columns)
+    wh.create_view(name, f"SELECT {columns} FROM {wh.qualified(merged)} WHERE _reply IS NULL")
+    return wh.read(name)
+
+
+def current_metrics(wh: Warehouse, replies: DataFrame) -> DataFrame:
+    """Merge the latest usable metrics reply of every ticket into the table of current metrics."""
+    latest = latest_usable_reply(replies, "metrics")
+    return merge_current(wh, "ticket_metrics_current", latest, metric_rows(latest).drop("reply_id"), "ticket_id")
+
+
+def current_slas(wh: Warehouse, replies: DataFrame) -> DataFrame:
+    """Merge the latest usable SLA reply of every ticket into the table of current policies."""
+    latest = latest_usable_reply(replies, "slas")
+    return merge_current(wh, "ticket_slas_current", latest, sla_rows(latest).drop("reply_id"), "id")
 
 
 def ticket_metric_current(spark: SparkSession, base_dir: str,
                           warehouse: Warehouse | None = None) -> DataFrame:
-    """Merge the latest usable metrics reply of every ticket into the current table."""
-    wh = warehouse_for(spark, warehouse)
-    latest = latest_usable_reply(table(spark, base_dir, "detail_replies"), "metrics")
-    merge_current(wh, "ticket_metrics_current", latest, metric_rows(latest), "ticket_id")
-    return wh.read("ticket_metrics_current")
+    """One current set of metrics rows for each ticket."""
+    return current_metrics(warehouse_for(spark, warehouse), table(spark, base_dir, "detail_replies"))
 
 
 def ticket_sla_current(spark: SparkSession, base_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
-    """Merge the latest usable SLA reply of every ticket into the current table."""
-    wh = warehouse_for(spark, warehouse)
-    latest = latest_usable_reply(table(spark, base_dir, "detail_replies"), "slas")
-    fetched = latest.select(F.col("ticket_id").alias("id"), F.col("requested_at").alias("fetched_at"))
-    merge_current(wh, "ticket_slas_current", latest, sla_rows(latest).join(fetched, "id"), "id")
-    return wh.read("ticket_slas_current")
+    """One current set of SLA policy rows for each ticket."""
+    return current_slas(warehouse_for(spark, warehouse), table(spark, base_dir, "detail_replies"))
 
 
 # -- reference SQL (DuckDB) -----------------------------------------------------------------

@@ -3,7 +3,7 @@
 Order matters because the tables share no transaction. The ticket table carries the
 watermark (its greatest change time), so it is written after the per-ticket details: a
 run that fails part-way leaves the watermark where it was, and the next run fetches
-the same batch again. Every step appends a row with its record count to the run log.
+the same batch again. Detail requests that failed are tried again by the next run. Every step appends a row with its record count to the run log.
 """
 
 from __future__ import annotations
@@ -11,15 +11,14 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from wharf.operators.versions import latest_per_key
 from wharf.plans.common import LAST_LOAD_CUTOFF, load_time, table, ts_lit, warehouse_for
-from wharf.plans.details import (append_details, failed_fetches, fetch_outcomes, metric_rows,
-                                 side_conversation_rows, usable_replies)
+from wharf.plans.details import BATCH_REQUESTS, BATCH_TARGETS, batch_requests, detail_targets
+from wharf.plans.requests import load_details
 from wharf.plans.tickets import (append_tickets, clean_tickets, derived_tables, field_columns_by_id,
-                                 followup_backfill, followup_lists, refresh_derived, stored_tickets,
-                                 ticket_batch)
+                                 fill_ticket_target, followup_backfill, followup_lists, refresh_derived,
+                                 stored_tickets, ticket_batch)
 from wharf.session import stored
 from wharf.sinks.audit import RunLog
 from wharf.sinks.warehouse import Warehouse
@@ -38,24 +37,13 @@ def ticket_load_run(spark: SparkSession, base_dir: str, cutoff: dt.datetime = LA
     with RunLog(wh, "ticket_load_run", run_id) as log:
         added = wh.add_text_columns("tickets", list(names.values())) if wh.exists("tickets") else []
         log.step("add field columns", len(added))
+        fill_ticket_target(wh, landed, cutoff, names)
         batch = stored(ticket_batch(wh, landed, cutoff)[1])
-        keys = batch.select(F.col("id").alias("ticket_id")).distinct()
-        live = (batch.where(~F.col("status").eqNullSafe("deleted"))
-                .select(F.col("id").alias("ticket_id")).distinct())
-        measured = fetch_outcomes(replies, keys, "metrics")
-        metrics = metric_rows(usable_replies(measured)).drop("fetched_at")
-        log.step("ticket metrics", append_details(wh, "ticket_metric_batch",
-                                             metrics.withColumn("date_inserted", ts_lit(now))))
-        talked = fetch_outcomes(replies, live, "side_conversations")
-        convs = side_conversation_rows(usable_replies(talked))
-        log.step("side conversations", append_details(wh, "ticket_side_conversations",
-                                                 convs.withColumn("date_inserted", ts_lit(now))))
-        failures = failed_fetches(measured, "metrics", log.run_id).unionByName(
-            failed_fetches(talked, "side_conversations", log.run_id))
-        log.step("dead letters", wh.append("ticket_fetch_failures", failures))
+        load_details(wh, BATCH_REQUESTS, batch_requests(batch, list(BATCH_TARGETS)), replies,
+                     detail_targets(BATCH_TARGETS, date_inserted=ts_lit(now)), log)
         versions = clean_tickets(latest_per_key(batch, ["id", "_ts"], ["synced_at"]), names)
         followups = stored(followup_lists(batch))
-        copies = stored(followup_backfill(stored_tickets(wh, landed, cutoff, names), followups, now))
+        copies = stored(followup_backfill(stored_tickets(wh), followups, now))
         # One write, so that the watermark never passes follow-ups whose parents lack them.
         written = append_tickets(wh, versions.withColumn("date_inserted", ts_lit(now)).unionByName(copies),
                                  ["id", "updated_at", "followup_ids"])

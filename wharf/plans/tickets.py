@@ -104,21 +104,30 @@ def landed_before(tickets: DataFrame, cutoff: dt.datetime) -> DataFrame:
     return with_change_time(tickets).where(F.col("synced_at") < F.lit(cutoff))
 
 
+def fill_ticket_target(wh: Warehouse, tickets: DataFrame, cutoff: dt.datetime, columns: dict[int, str]) -> None:
+    """Give a missing or empty target the versions synced before ``cutoff``, which count as loaded then.
+
+    From then on the target holds the whole log: watermarks, parents of follow-ups and the
+    derived tables are read from it alone.
+    """
+    if not (wh.exists("tickets") and wh.read("tickets").head(1)):
+        versions = latest_per_key(landed_before(tickets, cutoff), ["id", "_ts"], ["synced_at"])
+        append_tickets(wh, clean_tickets(versions, columns).withColumn("date_inserted", ts_lit(cutoff)), ["id", "updated_at"])
+
+
 def ticket_batch(wh: Warehouse | None, tickets: DataFrame, cutoff: dt.datetime) -> tuple[DataFrame, DataFrame]:
     """The landed rows changed at or after the target's watermark, and those of them whose
     version is not stored yet.
 
-    The watermark is the greatest change time in the warehouse's ``tickets``. While that table
-    is missing or empty, the rows synced before ``cutoff`` count as stored. Versions changed
+    The watermark is the greatest change time in the warehouse's ``tickets``. Without that table,
+    the rows synced before ``cutoff`` count as stored. Versions changed
     before the watermark that landed later are missed, as with any high-water-mark extraction.
     """
-    stored, watermark = None, None
     if wh is not None and wh.exists("tickets"):
         stored = wh.read("tickets").select("id", F.col("updated_at").alias("_ts"))
-        watermark = high_watermark(stored, "_ts")
-    if watermark is None:
+    else:
         stored = landed_before(tickets, cutoff)
-        watermark = high_watermark(stored, "_ts")
+    watermark = high_watermark(stored, "_ts")
     fresh = changed_since(with_change_time(tickets), "_ts", watermark, text="updated_at")
     return fresh, without_stored(fresh, stored, watermark)
 
@@ -129,13 +138,9 @@ def without_stored(fresh: DataFrame, stored: DataFrame, watermark) -> DataFrame:
     return fresh.join(boundary, ["id", "_ts"], "left_anti")
 
 
-def stored_tickets(wh: Warehouse, tickets: DataFrame, cutoff: dt.datetime,
-                   columns: dict[int, str]) -> DataFrame:
-    """One row per stored ticket version, as the target holds it: the copy inserted last. While the
-    target is missing or empty, the versions synced before ``cutoff``, cleaned likewise."""
-    if wh.exists("tickets") and not wh.read("tickets").isEmpty():
-        return latest_per_key(wh.read("tickets"), ["id", "updated_at"], ["date_inserted"])
-    return clean_tickets(latest_per_key(landed_before(tickets, cutoff), ["id", "_ts"], ["synced_at"]), columns)
+def stored_tickets(wh: Warehouse) -> DataFrame:
+    """One row per stored ticket version: the copy inserted last."""
+    return latest_per_key(wh.read("tickets"), ["id", "updated_at"], ["date_inserted"])
 
 
 def followup_lists(batch: DataFrame) -> DataFrame:
@@ -177,8 +182,9 @@ def ticket_followup_backfill(spark: SparkSession, base_dir: str,
     now = load_time(loaded_at)
     landed = table(spark, base_dir, "tickets")
     names = field_columns_by_id(table(spark, base_dir, "ticket_fields"))
+    fill_ticket_target(wh, landed, cutoff, names)
     _, batch = ticket_batch(wh, landed, cutoff)
-    copies = kept(followup_backfill(stored_tickets(wh, landed, cutoff, names), followup_lists(batch), now))
+    copies = kept(followup_backfill(stored_tickets(wh), followup_lists(batch), now))
     append_tickets(wh, copies, ["id", "updated_at", "followup_ids"])
     return copies.select("id", "updated_at", "status", "followup_ids", "date_inserted")
 
@@ -202,7 +208,8 @@ def ticket_incremental_load(spark: SparkSession, base_dir: str,
                             cutoff: dt.datetime = LAST_LOAD_CUTOFF,
                             warehouse: Warehouse | None = None, run_id: int | None = None,
                             loaded_at: dt.datetime | None = None) -> DataFrame:
-    """Append the ticket versions changed since the stored watermark, one row per version.
+    """Append the ticket versions changed since the stored watermark, one row per version, and
+    return the whole ticket log.
 
     Steps, each logged with its record count: fetch (rows changed at or after the
     watermark), cleanup (after removing copies and stored versions), load (rows
@@ -226,8 +233,10 @@ def append_tickets(wh: Warehouse, rows: DataFrame, key: list[str]) -> int:
 def _ticket_load(spark, base_dir, cutoff, warehouse, run_id, loaded_at):
     wh = warehouse_for(spark, warehouse)
     names = field_columns_by_id(table(spark, base_dir, "ticket_fields"))
+    landed = table(spark, base_dir, "tickets")
     with RunLog(wh, "ticket_incremental_load", run_id) as log:
-        fresh, batch = ticket_batch(wh, table(spark, base_dir, "tickets"), cutoff)
+        fill_ticket_target(wh, landed, cutoff, names)
+        fresh, batch = ticket_batch(wh, landed, cutoff)
         rows = kept(clean_tickets(latest_per_key(batch, ["id", "_ts"], ["synced_at"]), names)
                     .withColumn("date_inserted", ts_lit(load_time(loaded_at))))
         log.step("fetch data from api", fresh.count())

@@ -1,7 +1,8 @@
 """Append-only run and step log of a load job.
 
-A run opens with an ``In Progress`` row in ``job_summary``; each step appends a row with
-its record count to ``job_detail``; the run closes with a ``Success`` or ``Failed`` row.
+A run opens with an ``In Progress`` row in ``job_summary``. When it ends, whether or not it
+failed, ``job_detail`` gets a row with the record count of each step, and the run closes with a
+``Success`` or ``Failed`` row.
 Rows are never updated: a run's current status is the latest of its summary rows.
 """
 
@@ -43,9 +44,13 @@ class RunLog:
         self.start = None
         self.records = 0
         self.status = None
+        self.steps: list[tuple] = []
 
-    def _append(self, table: str, schema: str, row: tuple) -> None:
-        df = self.wh.spark.createDataFrame([row], schema)
+    def _append(self, table: str, schema: str, *rows: tuple) -> None:
+        columns = [column.split() for column in schema.split(", ")]
+        df = self.wh.spark.range(1).select(F.inline(F.array(*[
+            F.struct(*[F.lit(value).cast(kind).alias(name) for value, (name, kind) in zip(row, columns)])
+            for row in rows])))
         if self.wh.exists(table):
             self.wh.add_text_columns(table, ["job_name"])  # logs from before steps named their job
         self.wh.append(table, df)
@@ -58,9 +63,8 @@ class RunLog:
 
     def step(self, name: str, records: int | None, status: str = "Success",
              message: str | None = None) -> None:
-        """Append one step row."""
-        self._append(self.detail_table, DETAIL_SCHEMA,
-                     (self.run_id, name, self.clock(), records, status, message, self.job_name))
+        """Note one step; its row is written when the run ends."""
+        self.steps.append((self.run_id, name, self.clock(), records, status, message, self.job_name))
 
     def __exit__(self, exc_type, exc, tb) -> bool:
         if exc is None:
@@ -70,6 +74,8 @@ class RunLog:
             self.status = "Failed"
             message = f"{exc_type.__name__}: {exc}"
             self.step("job", None, "Failed", message)
+        if self.steps:
+            self._append(self.detail_table, DETAIL_SCHEMA, *self.steps)
         self._append(self.summary_table, SUMMARY_SCHEMA,
                      (self.run_id, self.job_name, self.start, self.clock(), self.records,
                       self.status, message))

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from wharf.names import quote
-from wharf.session import shared_dir
+from wharf.session import shared_dir, stored
 
 _seq = itertools.count()
 
@@ -187,6 +187,26 @@ class Warehouse:
         self._refresh(target)
         return int(obs.get["rows"])
 
+    def create_partitioned(self, table: str, df: DataFrame, partition: str) -> None:
+        """Create ``table`` from ``df`` with a folder of files for each value of ``partition``."""
+        (df.hint("rebalance", F.col(quote(partition))).write.format("parquet").partitionBy(partition)
+         .saveAsTable(self.qualified(table)))
+
+    def replace_partitions(self, table: str, df: DataFrame, partition: str) -> None:
+        """Replace the partitions that ``df`` has rows for and leave the files of all others alone.
+
+        ``df`` may read ``table``: it is written to the shared folder first.
+        """
+        rows = stored(self.conform(table, df), f"{table}-partitions")
+        setting = "spark.sql.sources.partitionOverwriteMode"  # inserts know it as a session setting only
+        before = self.spark.conf.get(setting)
+        self.spark.conf.set(setting, "dynamic")
+        try:
+            rows.hint("rebalance", F.col(quote(partition))).write.insertInto(self.qualified(table), overwrite=True)
+        finally:
+            self.spark.conf.set(setting, before)
+        self._refresh(table)
+
     def add_text_columns(self, table: str, columns: list[str]) -> list[str]:
         """Add each of ``columns`` that ``table`` lacks as nullable text; returns those added.
 

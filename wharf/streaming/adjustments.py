@@ -37,7 +37,7 @@ def csv_inbox_stream(spark: SparkSession, inbox: str, archive_dir: str | None =
 
 def load_adjustment_stream(stream: DataFrame, accounts: DataFrame, wh: Warehouse,
                            checkpoint: str | None = None, clock=utc_now) -> DataFrame:
-    def handle(batch: DataFrame, batch_id: int) -> int:
+    def handle(batch: DataFrame) -> int:
         names = batch.select("file_name").distinct()
         if wh.exists(FILES):
             names = names.join(wh.read(FILES).select("file_name"), "file_name", "left_anti")

@@ -15,7 +15,7 @@ from wharf.streaming.common import append_new_keys, run_once, stream_landed
 def append_versions(stream: DataFrame, shape, wh: Warehouse, target: str, name: str,
                     checkpoint: str | None = None, clock=utc_now) -> DataFrame:
     """Append each micro-batch's new ``(id, updated_at)`` versions to ``target``."""
-    def handle(batch: DataFrame, batch_id: int) -> int:
+    def handle(batch: DataFrame) -> int:
         rows = shape(batch).withColumn("date_inserted", F.lit(clock()).cast("timestamp"))
         return append_new_keys(wh, target, rows, ["id", "updated_at"], since_col="updated_at")
 

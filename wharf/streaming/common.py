@@ -1,11 +1,10 @@
-"""Stream readers for landed tables and the exactly-once micro-batch ledger."""
+"""Stream readers for landed tables and the loop over their micro-batches."""
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from wharf.sinks.warehouse import Warehouse
 from wharf.sources.tables import SCHEMAS, table_path
@@ -45,41 +44,16 @@ def stream_folder(spark: SparkSession, folder: str, schema: str,
     return reader.parquet(folder)
 
 
-class BatchLedger:
-    """Which micro-batches of a stream have been committed to its tables.
-
-    The ledger row is appended after the batch's outputs, so a batch replayed after a
-    failure between the two is detected by its outputs' keys instead.
-    """
-
-    def __init__(self, wh: Warehouse, stream: str):
-        self.wh, self.stream, self.table = wh, stream, "_stream_batches"
-
-    def done(self, batch_id: int) -> bool:
-        if not self.wh.exists(self.table):
-            return False
-        return (self.wh.read(self.table)
-                .where((F.col("stream") == self.stream) & (F.col("batch_id") == batch_id))
-                .limit(1).count() > 0)
-
-    def commit(self, batch_id: int, rows: int) -> None:
-        self.wh.append(self.table, self.wh.spark.createDataFrame(
-            [(self.stream, int(batch_id), int(rows))], "stream string, batch_id bigint, rows bigint")
-            .withColumn("committed_at", F.current_timestamp()))
-
-
-def run_once(stream: DataFrame, handler: Callable[[DataFrame, int], int], wh: Warehouse,
+def run_once(stream: DataFrame, handler: Callable[[DataFrame], object], wh: Warehouse,
              name: str, checkpoint: str | None = None) -> None:
     """Process everything available now, then stop; progress is kept in ``checkpoint``.
 
-    ``handler(batch, batch_id)`` writes one micro-batch and returns its row count.
+    ``handler(batch)`` writes one micro-batch. It may be given rows that it has written before:
+    those of a batch that failed half-way, or everything again under a new checkpoint. What it
+    writes must then stay the same, so that every row arrives exactly once.
     """
-    ledger = BatchLedger(wh, name)
-
     def each(batch: DataFrame, batch_id: int) -> None:
-        if ledger.done(batch_id):
-            return
-        ledger.commit(batch_id, handler(batch, batch_id))
+        handler(batch)
 
     query = (stream.writeStream.foreachBatch(each)
              .option("checkpointLocation", checkpoint or wh.checkpoint_path(name))

@@ -33,7 +33,7 @@ def page_record_rows(pages: DataFrame) -> DataFrame:
 
 
 def upsert_page_records(stream: DataFrame, wh: Warehouse, checkpoint: str | None = None) -> DataFrame:
-    def handle(batch: DataFrame, batch_id: int) -> int:
+    def handle(batch: DataFrame) -> int:
         bad = with_payload(batch).where(~F.col("usable")).drop("doc", "usable")
         append_new_keys(wh, QUARANTINE, bad, ["page_id"], since_col="fetched_at")
         return append_new_keys(wh, LOG, page_record_rows(batch),

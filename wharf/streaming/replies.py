@@ -18,7 +18,7 @@ ROUTES = {"parsed": "replies_parsed", "quarantine": "replies_quarantine",
 
 def split_replies(stream: DataFrame, wh: Warehouse, checkpoint: str | None = None) -> DataFrame:
     """Write each reply to its route's table once; return all routed replies."""
-    def handle(batch: DataFrame, batch_id: int) -> int:
+    def handle(batch: DataFrame) -> int:
         routed = classify_replies(batch).drop("doc").persist()
         try:
             return sum(append_new_keys(wh, t, routed.where(F.col("route") == r), ["reply_id"],

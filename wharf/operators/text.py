@@ -23,6 +23,9 @@ FILTERS = '!"#$%&()*+,-./:;<=>?@[\\]^_`{|}~\t\n'
 #: Context width of the next-word examples.
 CONTEXT_WIDTH = 50
 
+#: Training examples that are built in one row.
+EXAMPLE_RUN = 1000
+
 
 def tokens(text_col: str = "text"):
     """Token array of a text column; null text gives an empty array."""
@@ -108,18 +111,24 @@ def prefix_examples(encoded: DataFrame, width: int = CONTEXT_WIDTH) -> DataFrame
     """For each document with n >= 2 tokens, one row per k in 2..n: the last
     ``min(k, width)`` ids of its first k tokens.
 
-    The examples of a document are built inside its row and then exploded, so an
-    output row carries only its own slice, never the whole document.
+    A document is first cut into runs of ``EXAMPLE_RUN`` examples, each with the ids they need, so that no
+    row holds all examples of a document.
     """
-    n = F.size("token_ids")
-    t = F.col("token_ids")
+    def first(k):
+        return F.greatest(F.lit(1), k - F.lit(width - 1))
+
+    def run(k):
+        last = F.least(F.size("token_ids"), k + F.lit(EXAMPLE_RUN - 1))
+        return F.struct(k.alias("k"), last.alias("last"), first(k).alias("base"),
+                        F.slice("token_ids", first(k), last - first(k) + 1).alias("ids"))
 
     def example(k):
-        start = F.greatest(F.lit(1), k - F.lit(width) + 1)
-        return F.struct(k.cast("int").alias("prefix_len"), F.slice(t, start, k - start + 1).alias("tokens"))
+        return F.struct(k.cast("int").alias("prefix_len"),
+                        F.slice("r.ids", first(k) - F.col("r.base") + 1, k - first(k) + 1).alias("tokens"))
 
-    rows = encoded.where(n >= 2).select(
-        "doc_id", F.explode(F.transform(F.sequence(F.lit(2), n), example)).alias("e"))
+    runs = encoded.where(F.size("token_ids") >= 2).select("doc_id", F.explode(F.transform(
+        F.sequence(F.lit(2), F.size("token_ids"), F.lit(EXAMPLE_RUN)), run)).alias("r"))
+    rows = runs.select("doc_id", F.explode(F.transform(F.sequence("r.k", "r.last"), example)).alias("e"))
     return rows.select("doc_id", "e.prefix_len", "e.tokens")
 
 
@@ -226,3 +235,50 @@ def ids_to_text(df: DataFrame, column: str, vocab: DataFrame, out: str) -> DataF
             .withColumn(out, F.coalesce(F.array_join(F.transform("_w", lambda x: x["word"]), " "),
                                         F.lit("")))
             .drop("_w", column))
+
+
+def follower_pages(counts: DataFrame, temperature: float, page: int = 1024) -> DataFrame:
+    """The followers of each context as rows of about ``page`` of them, to draw from.
+
+    A number from 0 to 1 falls between ``low`` and ``high`` of one page of a context and there on
+    the first of ``followers`` whose ``upto`` exceeds it, with the chance that ``p^(1/T)`` gives it.
+    ``counts`` is as ``trigram_counts`` returns it; pages keep a long list out of any one row.
+    """
+    weighed = counts.select("context", "next_id", F.pow(F.col("count"), F.lit(1.0 / temperature)).alias("w"))
+    totals = weighed.groupBy("context").agg(F.sum("w").alias("_total"), F.ceil(F.count(F.lit(1)) / page).alias("_pages"))
+    shares = weighed.join(totals, "context").select(
+        "context", "next_id", (F.col("w") / F.col("_total")).alias("share"), F.pmod(F.xxhash64("next_id"), "_pages").alias("_page"))
+    within = Window.partitionBy("context", "_page").orderBy("next_id")
+    pages = (shares.withColumn("upto", F.sum("share").over(within)).groupBy("context", "_page")
+             .agg(F.sort_array(F.collect_list(F.struct("upto", "share", "next_id"))).alias("followers"), F.max("upto").alias("size")))
+    along = Window.partitionBy("context").orderBy("_page")
+    ends = pages.withColumn("_end", F.sum("size").over(along))
+    return ends.select("context", "followers", F.lag("_end", 1, 0.0).over(along).alias("low"),
+                       # Rounding may leave the last end below 1.
+                       F.when(F.lead("_end").over(along).isNull(), 2.0).otherwise(F.col("_end")).alias("high"))
+
+
+def sample_continuations(seeds: DataFrame, pages: DataFrame, steps: int, seed: int) -> DataFrame:
+    """Extend each seed (``doc_id``, ``context`` of two ids) by up to ``steps`` ids, each drawn from the
+    followers of the two before it. Every document draws for itself, and the same ``seed``
+    gives the same draws; a context without followers ends it.
+
+    Adds ``generated`` and ``sampled_probability``, the product of the chances of the ids drawn.
+    """
+    kind = seeds.schema["context"].dataType
+    cur = seeds.select("doc_id", "context", F.array().cast(kind).alias("generated"), F.lit(1.0).alias("sampled_probability"))
+    table = pages.withColumnRenamed("context", "_context")
+    for step in range(steps):
+        unit = (F.pmod(F.xxhash64("doc_id", F.lit(seed), F.lit(step)), F.lit(1 << 52)) + 0.5) / float(1 << 52)
+        found = cur.withColumn("_u", unit).join(table, (F.col("context") == F.col("_context")) & (F.col("_u") >= F.col("low"))
+                                                & (F.col("_u") < F.col("high")), "left")
+        drawn = F.coalesce(F.try_element_at(F.filter("followers", lambda f: f["upto"] > F.col("_u") - F.col("low")), F.lit(1)),
+                           F.try_element_at("followers", F.lit(-1)))
+        found = found.withColumn("_drawn", drawn)
+        none = F.col("_drawn").isNull()
+        cur = found.select(
+            "doc_id", F.when(~none, F.array(F.col("context")[1], F.col("_drawn.next_id"))).alias("context"),
+            F.when(none, F.col("generated")).otherwise(F.concat("generated", F.array("_drawn.next_id"))).alias("generated"),
+            F.when(none, F.col("sampled_probability")).otherwise(F.col("sampled_probability") * F.col("_drawn.share"))
+            .alias("sampled_probability"))
+    return cur.drop("context")

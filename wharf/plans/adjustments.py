@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from wharf.plans.common import load_time, table, ts_lit, warehouse_for
 from wharf.sinks.audit import RunLog
 from wharf.sinks.warehouse import Warehouse
+from wharf.sources.tables import SCHEMAS
 
 ACCOUNT_ID_PATTERN = r"^[0-9]+(\.0)?$"
 BALANCE_PATTERN = r"^-?[0-9]+(\.[0-9]{1,2})?$"
@@ -106,6 +107,38 @@ def load_adjustment_lines(wh: Warehouse, accounts: DataFrame, lines: DataFrame,
     return wh.read("accounts")
 
 
+def file_outcomes(lines: DataFrame, accounts: DataFrame) -> DataFrame:
+    """One row per dropped file: how many of its lines were invalid, named an unknown account, set an
+    account's final segment or balance, or had no effect. ``lines`` are as ``parse_lines`` returns them."""
+    per, _ = corrections(lines, accounts)
+    line = [F.struct(F.col(w)["file_name"].alias("file_name"), F.col(w)["line_no"].alias("line_no")) for w in ("seg", "bal")]
+    winners = (per.select(F.inline(F.array(*line))).where("file_name IS NOT NULL").distinct()
+               .withColumn("_wins", F.lit(True)))
+    known = accounts.select(F.col("account_id")).distinct().withColumn("_known", F.lit(True))
+    judged = lines.join(known, "account_id", "left").join(winners, ["file_name", "line_no"], "left")
+    ok, is_known, wins = F.col("valid"), F.col("_known").isNotNull(), F.col("_wins").isNotNull()
+    return judged.groupBy("file_name").agg(
+        F.min("dropped_at").alias("dropped_at"), F.count(F.lit(1)).alias("lines"), F.count_if(~ok).alias("invalid_lines"),
+        F.count_if(ok & ~is_known).alias("unknown_lines"), F.count_if(ok & is_known & wins).alias("effective_lines"),
+        F.count_if(ok & is_known & ~wins).alias("idle_lines"))
+
+
+def load_adjustment_folders(wh: Warehouse, accounts: DataFrame, inbox: str, succeeded_dir: str) -> DataFrame:
+    """Load all files dropped in ``inbox``, publish the corrected accounts, then move the files to
+    ``succeeded_dir``; returns what became of each file's lines.
+
+    A dropped file is a folder ``file_name=<name>`` of Parquet rows. A load that fails leaves all of
+    them in place for the next one.
+    """
+    spark = wh.spark
+    dropped = spark.read.schema(SCHEMAS["account_adjustments"]).parquet(inbox)
+    folders = sorted({path.rsplit("/", 1)[0] for path in dropped.inputFiles()})
+    load_adjustment_lines(wh, accounts, dropped)
+    wh.append("adjustment_file_outcomes", file_outcomes(wh.read("adjustment_stage"), accounts))
+    move_loaded_files(spark, folders, succeeded_dir)
+    return wh.read("adjustment_file_outcomes")
+
+
 def move_loaded_files(spark: SparkSession, paths: list[str], succeeded_dir: str) -> list[str]:
     """Move each loaded file into ``succeeded_dir`` (Hadoop file system rename)."""
     jvm = spark.sparkContext._jvm
@@ -156,6 +189,23 @@ SELECT file_name, line_no, dropped_at,
 FROM v
 """
 
+ADJUSTMENT_FILE_OUTCOMES_SQL = rf"""
+WITH p AS ({_PARSED_LINES_SQL}),
+known AS (SELECT * FROM p WHERE valid AND account_id IN (SELECT account_id FROM accounts)),
+winners AS (
+  SELECT file_name, line_no FROM known WHERE segment IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY account_id ORDER BY dropped_at DESC, file_name DESC, line_no DESC) = 1
+  UNION SELECT file_name, line_no FROM known WHERE balance IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY account_id ORDER BY dropped_at DESC, file_name DESC, line_no DESC) = 1
+)
+SELECT file_name, min(dropped_at) AS dropped_at, count(*) AS lines, count_if(NOT valid) AS invalid_lines,
+  count_if(valid AND (file_name, line_no) NOT IN (SELECT (file_name, line_no) FROM known)) AS unknown_lines,
+  count_if((file_name, line_no) IN (SELECT (file_name, line_no) FROM winners)) AS effective_lines,
+  count_if((file_name, line_no) IN (SELECT (file_name, line_no) FROM known)
+    AND (file_name, line_no) NOT IN (SELECT (file_name, line_no) FROM winners)) AS idle_lines
+FROM p GROUP BY file_name
+"""
+
 ADJUSTMENT_LINES_SQL = f"""
 SELECT file_name, line_no, account_id, segment, balance, valid, reason FROM ({_PARSED_LINES_SQL})
 """

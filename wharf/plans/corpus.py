@@ -83,6 +83,19 @@ def next_word_continuation(spark: SparkSession, base_dir: str, steps: int = 5) -
     return out.select("doc_id", "seed", "continuation")
 
 
+def next_word_sampled_continuation(spark: SparkSession, base_dir: str, steps: int = 5, temperature: float = 0.5,
+                                   seed: int = 42) -> DataFrame:
+    """Continue the first two words of every document by up to ``steps`` words, each drawn from the
+    followers of the previous two words in the corpus."""
+    docs = _docs(spark, base_dir).withColumnRenamed("tokens", "token_ids")
+    pages = stored(text.follower_pages(text.trigram_counts(docs), temperature), "followers")
+    seeds = docs.where(F.size("token_ids") >= 2).select("doc_id", F.slice("token_ids", 1, 2).alias("context"))
+    drawn = text.sample_continuations(seeds, pages, steps, seed)
+    return seeds.join(drawn, "doc_id").select(
+        "doc_id", F.array_join("context", " ").alias("start"), F.array_join("generated", " ").alias("continuation"),
+        "sampled_probability")
+
+
 # -- reference SQL (DuckDB) -----------------------------------------------------------------
 
 _TOKENS = r"""tok AS (

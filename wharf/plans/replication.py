@@ -104,6 +104,18 @@ def register_manifest(wh: Warehouse, manifest: DataFrame, target_schema: str,
     return wh.append("replication_registry", registry)
 
 
+def replica_counts(source: Warehouse, target: Warehouse, plan: DataFrame) -> DataFrame:
+    """How many rows each source object of ``plan`` has, and its replica: views follow their source,
+    one-time copies fall behind."""
+    rows = []
+    for row in plan.collect():
+        target.spark.catalog.refreshTable(target.qualified(row["target_name"]))
+        rows.append((row["table_name"], row["target_name"], row["action"],
+                     source.read(row["table_name"]).count(), target.read(row["target_name"]).count()))
+    return source.spark.createDataFrame(
+        rows, "source_name string, replica_name string, kind string, source_rows bigint, replica_rows bigint")
+
+
 def schema_replicate(spark: SparkSession, base_dir: str, source: Warehouse | None = None,
                      target: Warehouse | None = None) -> DataFrame:
     """The replication plan of the source schema, carried out when both warehouses are given."""

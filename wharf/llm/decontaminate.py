@@ -8,9 +8,8 @@ that what a task holds stays bounded and no window is left out.
 
 Words are lower-cased runs of ASCII letters, digits and non-ASCII characters. An item with
 fewer words than a window is one window by itself. Null and empty texts have no words: such
-documents are clean and such items match nothing. Repeated rows count each for themselves
-where their ids differ; rows that share an id share their hits. Items without an id mark
-words but can't be named.
+documents are clean and such items match nothing. Every row is judged by its own text, also
+where ids repeat or are missing. Items without an id mark words but can't be named.
 """
 
 from __future__ import annotations
@@ -21,6 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wharf.llm.words import table
+from wharf.names import col
 from wharf.session import stored
 
 #: Rows of the hash set that one scan holds in memory, about 300 bytes each.
@@ -66,61 +66,70 @@ def item_grams(windows: DataFrame) -> DataFrame:
                     "before", "words", "window"))
 
 
+def row_key() -> Column:
+    """What tells documents apart: the id, which may be missing or repeat, and the text."""
+    return F.struct("doc_id", F.xxhash64("text"))
+
+
 def hits(docs: DataFrame, windows: DataFrame) -> DataFrame:
-    """``(doc_id, pos, length, window)`` for every place where a document has one of the ``windows``."""
+    """``(key, pos, length, window)`` for every place where a document has one of the ``windows``;
+    ``key`` is its ``row_key``."""
     known = stored(item_grams(windows), "grams")
     lengths = {r["length"]: r["n"] for r in known.groupBy("length").agg(F.count(F.lit(1)).alias("n")).collect()}
-    tokens = docs.select("doc_id", words_of(F.col("text")).alias("w"))
+    tokens = docs.select(row_key().alias("key"), words_of(F.col("text")).alias("w"))
     found = []
     for length, n in sorted(lengths.items()):  # at most one for each length up to the window's
         gram = gram_length(length)
         starts = F.when(F.size("w") >= gram, F.sequence(F.lit(1), F.size("w") - gram + 1, F.lit(gram)))
         # The grams are made in a step of their own: the explode and the join then compile
         # into one loop that never copies the document's words.
-        scanned = (tokens.select("doc_id", "w", F.transform(starts, lambda i: F.struct(
+        scanned = (tokens.select("key", "w", F.transform(starts, lambda i: F.struct(
             i.alias("pos"), F.xxhash64(F.slice("w", i, gram)).alias("hash"))).alias("grams"))
-            .select("doc_id", "w", F.explode_outer("grams").alias("at")))
+            .select("key", "w", F.explode_outer("grams").alias("at")))
         start = F.col("at.pos") - F.col("before")
         around = F.slice("w", F.greatest(start, F.lit(1)), F.lit(length))
         blocks = -(-n // BLOCK_ROWS)
         for block in range(blocks):
-            own = known.where((F.col("length") == length) & (F.pmod("hash", F.lit(blocks)) == block)).drop("length")
+            # By gram and window together: windows that begin alike don't all fall into one block.
+            part = F.pmod(F.xxhash64("hash", "before", "window"), F.lit(blocks))
+            own = known.where((F.col("length") == length) & (part == block)).drop("length")
             # Two comparisons in place of one keep the words out of the hash set's key.
             found.append(scanned.join(F.broadcast(own), (F.col("at.hash") == own["hash"]) & (start > 0)
                                       & (around >= own["words"]) & (around <= own["words"]))
-                         .select("doc_id", start.alias("pos"), F.lit(length).alias("length"), "window"))
+                         .select("key", start.alias("pos"), F.lit(length).alias("length"), "window"))
     if not found:
-        return docs.sparkSession.createDataFrame([], "doc_id bigint, pos int, length int, window binary")
+        return docs.sparkSession.createDataFrame(
+            [], docs.select(row_key().alias("key"), F.lit(0).alias("pos"), F.lit(0).alias("length"), F.lit(b"").alias("window")).schema)
     return reduce(DataFrame.unionByName, found)
 
 
 def hit_summary(found: DataFrame) -> DataFrame:
-    """``(doc_id, n_hit, windows)``: the words inside any hit, and the windows that were hit."""
+    """``(key, n_hit, windows)``: the words inside any hit, and the windows that were hit."""
     ends = F.array_sort(F.collect_set(F.struct("pos", (F.col("pos") + F.col("length")).alias("end"))))
     covered = F.aggregate("spans", F.struct(F.lit(0).alias("upto"), F.lit(0).cast("long").alias("n")),
                           lambda done, s: F.struct(
                               F.greatest(done["upto"], s["end"]).alias("upto"),
                               (done["n"] + F.greatest(F.lit(0), s["end"] - F.greatest(done["upto"], s["pos"])))
                               .cast("long").alias("n")))["n"]
-    return (found.groupBy("doc_id").agg(ends.alias("spans"), F.collect_set("window").alias("windows"))
-            .select("doc_id", covered.alias("n_hit"), "windows"))
+    return (found.groupBy("key").agg(ends.alias("spans"), F.collect_set("window").alias("windows"))
+            .select("key", covered.alias("n_hit"), "windows"))
 
 
 def hit_items(summary: DataFrame, windows: DataFrame) -> DataFrame:
-    """``(doc_id, items)``: the items whose windows a document has."""
-    return (summary.select("doc_id", F.explode("windows").alias("window")).join(windows.select("window", "items"), "window")
-            .groupBy("doc_id").agg(F.array_distinct(F.flatten(F.collect_set("items"))).alias("items")))
+    """``(key, items)``: the items whose windows a document has."""
+    return (summary.select("key", F.explode("windows").alias("window")).join(windows.select("window", "items"), "window")
+            .groupBy("key").agg(F.array_distinct(F.flatten(F.collect_set("items"))).alias("items")))
 
 
 def contamination(docs: DataFrame, items: DataFrame, window: int = 13, min_share: float = 0.05) -> DataFrame:
     """One row per document: ``n_words``, ``n_hit``, ``items`` and ``contaminated``, which
     says that at least ``min_share`` of its words are benchmark text."""
-    counted = docs.select("doc_id", F.size(words_of(F.col("text"))).cast("long").alias("n_words"))
+    counted = docs.select("doc_id", row_key().alias("_key"), F.size(words_of(F.col("text"))).cast("long").alias("n_words"))
     windows = stored(item_windows(items, window), "windows")
     found = stored(hit_summary(hits(docs, windows)), "suspects")
-    summary = found.select("doc_id", "n_hit").join(hit_items(found, windows), "doc_id").withColumnRenamed("doc_id", "_hit_id")
+    summary = found.select("key", "n_hit").join(hit_items(found, windows), "key")
     n_hit = F.coalesce("n_hit", F.lit(0)).cast("long")
-    return counted.join(summary, F.col("doc_id") == F.col("_hit_id"), "left").select(
+    return counted.join(summary, F.col("_key") == F.col("key"), "left").select(
         "doc_id", "n_words", n_hit.alias("n_hit"),
         F.coalesce("items", F.array().cast("array<bigint>")).alias("items"),
         ((n_hit > 0) & (n_hit >= F.lit(min_share) * F.col("n_words"))).alias("contaminated"))
@@ -129,12 +138,12 @@ def contamination(docs: DataFrame, items: DataFrame, window: int = 13, min_share
 def drop_contaminated(docs: DataFrame, items: DataFrame, window: int = 13, min_share: float = 0.05) -> DataFrame:
     """The documents that are not contaminated."""
     windows = stored(item_windows(items, window), "windows")
-    summary = hit_summary(hits(docs, windows)).select(F.col("doc_id").alias("_hit_id"), "n_hit")
-    suspects = stored(summary, "suspects")
-    n_words = F.size(words_of(F.col("text")))
-    return (docs.join(suspects, F.col("doc_id") == F.col("_hit_id"), "left")
-            .where(F.col("n_hit").isNull() | (F.col("n_hit") < F.lit(min_share) * n_words))
-            .select(*[F.col(f"`{c}`") for c in docs.columns]))
+    suspects = stored(hit_summary(hits(docs, windows)).select("key", "n_hit"), "suspects")
+    # The documents' columns stay in a struct of their own, whatever their names.
+    rows = docs.select(F.struct(*[col(c) for c in docs.columns]).alias("doc"), row_key().alias("doc_key"))
+    n_words = F.size(words_of(F.col("doc.text")))
+    return (rows.join(suspects, F.col("doc_key") == F.col("key"), "left")
+            .where(F.col("n_hit").isNull() | (F.col("n_hit") < F.lit(min_share) * n_words)).select("doc.*"))
 
 
 def document_contamination(spark: SparkSession, base_dir: str) -> DataFrame:

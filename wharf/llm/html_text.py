@@ -20,6 +20,7 @@ their url have no template. Repeated rows give the same text. Unclosed and trunc
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
 from html.parser import HTMLParser
@@ -56,6 +57,8 @@ JOINED_NAMES = frozenset("""site page global top bottom primary secondary post e
     signup slot stories text title unit wrap wrapper""".split())
 #: Names of what readers wrote: an article in there is never the page's own.
 REPLY_NAMES = frozenset("comment comments disqus replies respond".split())
+#: Parts of the page that no end tag of another kind ends.
+FRAME = frozenset(("article", "main", "body"))
 #: An open element of the first kind ends where one of the second begins.
 CLOSED_BY = {"p": BLOCKS, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "tbody", "tfoot"},
              "td": {"td", "th", "tr"}, "th": {"td", "th", "tr"}, "option": {"option"}}
@@ -75,33 +78,49 @@ class _Parser(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.root = Element("html")
         self.open = [self.root]
+        #: Where the open block elements stand in ``open``.
+        self.blocks: list[int] = []
+        #: Open tags since the page began and since each open part of its frame, so that no end tag
+        #: searches for a start that isn't there.
+        self.counts = [Counter()]
+
+    def _begin(self, element: Element) -> None:
+        if element.tag in BLOCKS:
+            self.blocks.append(len(self.open))
+        self.open.append(element)
+        self.counts[-1][element.tag] += 1
+        if element.tag in FRAME:
+            self.counts.append(Counter())
+
+    def _end(self) -> str:
+        tag = self.open.pop().tag
+        if self.blocks and self.blocks[-1] == len(self.open):
+            self.blocks.pop()
+        if tag in FRAME:
+            self.counts.pop()
+        self.counts[-1][tag] -= 1
+        return tag
 
     def handle_starttag(self, tag, attrs):
-        for at in range(len(self.open) - 1, 0, -1):
-            inner = self.open[at].tag
-            if tag in CLOSED_BY.get(inner, ()):
-                del self.open[at:]
-                break
-            if inner in BLOCKS and not (tag == "tr" and inner in ("td", "th")):
-                break
+        if self.blocks and tag in CLOSED_BY.get(self.open[self.blocks[-1]].tag, ()):
+            for _ in range(len(self.open) - self.blocks[-1]):
+                self._end()
         names = " ".join(value or "" for key, value in attrs if key in ("class", "id", "role"))
         element = Element(tag, frozenset(names.lower().split()))
         self.open[-1].children.append(element)
         if tag not in VOID:
-            self.open.append(element)
+            self._begin(element)
 
     def handle_startendtag(self, tag, attrs):
         self.handle_starttag(tag, attrs)
         if tag not in VOID and self.open[-1].tag == tag and tag not in BLOCKS:
-            self.open.pop()
+            self._end()
 
     def handle_endtag(self, tag):
-        for at in range(len(self.open) - 1, 0, -1):
-            if self.open[at].tag == tag:
-                del self.open[at:]
-                return
-            if self.open[at].tag in ("article", "main", "body") and tag not in ("article", "main", "body", "html"):
-                return  # an end tag without a start does not end the page's frame
+        # Only the end tags of the frame itself reach over its parts.
+        if any(count[tag] for count in (self.counts if tag in FRAME or tag == "html" else self.counts[-1:])):
+            while self._end() != tag:
+                pass
 
     def handle_data(self, data):
         self.open[-1].children.append(data)
@@ -128,7 +147,7 @@ def _named(element: Element, words: frozenset[str] = SKIPPED_NAMES) -> bool:
 
 def _skipped(element: Element, inside_article: bool) -> bool:
     if element.tag == "header" and inside_article:
-        return False
+        return _named(element)
     return element.tag == "header" or element.tag in SKIPPED or _named(element)
 
 

@@ -140,9 +140,10 @@ class Scanner:
         line = b" " + b" ".join(words) + b" "
         mentions = []
         for phrase, label in self.phrases.items():
-            at = line.find(phrase)
+            word, counted, at = 0, 0, line.find(phrase)
             while at >= 0:
-                mentions.append((line.count(b" ", 0, at), label))
+                word, counted = word + line.count(b" ", counted, at), at
+                mentions.append((word, label))
                 at = line.find(phrase, at + 1)
         passages = []
         for name, automaton in self.automata.items():

@@ -36,9 +36,16 @@ MAX_OWNERS = 4
 MAX_REPOSITORIES = 10
 
 
+#: Matches whose spans are listed together before they join those of the text.
+RUN = 128
+
+
 def spans_of(text: Column, kind: str, pattern: str) -> Column:
     """``(start, kind, end, value)`` of every match. A match starts where the pieces between
-    the matches and the earlier matches end."""
+    the matches and the earlier matches end.
+
+    Adding to a list copies it, so spans are first listed in short runs: a text with very many
+    matches then takes little longer for each of them."""
     found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     rank = list(KINDS).index(kind)
 
@@ -51,7 +58,17 @@ def spans_of(text: Column, kind: str, pattern: str) -> Column:
 
     empty = F.array().cast("array<struct<start:int,rank:int,kind:string,end:int,value:string>>")
     pairs = F.arrays_zip(F.slice(F.split(text, pattern, -1), 1, F.size(found)).alias("piece"), found.alias("match"))
-    spans = F.aggregate(pairs, F.struct(F.lit(0).alias("at"), empty.alias("spans")), step)["spans"]
+    # Taken from a list of one, so that the text is searched once and not for every run.
+    runs = F.transform(F.array(pairs), lambda p: F.transform(
+        F.sequence(F.lit(1), F.greatest(F.size(p), F.lit(1)), F.lit(RUN)), lambda first: F.slice(p, first, RUN)))[0]
+
+    def add_run(done: Column, run: Column) -> Column:
+        # A list of one, so that the run is worked out once.
+        own = F.array(F.aggregate(run, F.struct(done["at"].alias("at"), empty.alias("spans")), step))
+        return F.transform(own, lambda r: F.struct(r["at"].alias("at"), F.array_append(done["runs"], r["spans"]).alias("runs")))[0]
+
+    none = F.array().cast("array<array<struct<start:int,rank:int,kind:string,end:int,value:string>>>")
+    spans = F.flatten(F.aggregate(runs, F.struct(F.lit(0).alias("at"), none.alias("runs")), add_run)["runs"])
     if kind == "assign":
         spans = F.filter(spans, lambda s: F.length(F.regexp_extract(s["value"], pattern, 2)) >= 6)
     # Most texts have no match and need no more than this test.

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wharf.llm import decontaminate, mixing, quality_rules, simhash, token_files
 from wharf.llm.words import table
+from wharf.names import col
 from wharf.session import stored
 
 
@@ -31,7 +32,7 @@ def drop_benchmark_text(spark: SparkSession, docs: DataFrame, base_dir: str) ->
 
 def mix_sources(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Repeat documents so that large sources weigh less."""
-    return mixing.mix(docs).select(*docs.columns)
+    return mixing.mix(docs).select(*map(col, docs.columns))
 
 
 def write_tokens(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:

@@ -19,11 +19,6 @@ def parse_utc(c: Column | str) -> Column:
     return F.try_to_timestamp(_c(c))
 
 
-def to_utc(c: Column | str) -> Column:
-    """Label a zone-less timestamp as UTC wall-clock time."""
-    return F.to_utc_timestamp(_c(c).cast("timestamp_ntz").cast("timestamp"), "UTC")
-
-
 def epoch_seconds(c: Column | str) -> Column:
     """Whole seconds since 1970-01-01 UTC of a timestamp or ISO text."""
     return F.unix_seconds(_ts(c))

@@ -143,8 +143,8 @@ def pad_and_label(examples: DataFrame, longest: int | None = None) -> DataFrame:
                            F.element_at("tokens", -1).alias("label"))
 
 
-def trigram_counts(encoded: DataFrame) -> DataFrame:
-    """Counts of (two-token context, next token) over all documents.
+def trigrams(encoded: DataFrame, *columns) -> DataFrame:
+    """Every (two-token ``context``, ``next_id``) of all documents, with ``columns`` of its document.
 
     The triples of a document are three shifted slices of its ids zipped together, so
     no per-position lambda runs and no row carries the whole document.
@@ -154,10 +154,14 @@ def trigram_counts(encoded: DataFrame) -> DataFrame:
     m = n - 2
     triples = F.arrays_zip(F.slice(t, 1, m).alias("a"), F.slice(t, 2, m).alias("b"),
                            F.slice(t, 3, m).alias("c"))
-    rows = encoded.where(n >= 3).select(F.explode(triples).alias("x"))
-    return (rows.select(F.array(F.col("x.a"), F.col("x.b")).alias("context"),
-                        F.col("x.c").alias("next_id"))
-            .groupBy("context", "next_id").agg(F.count(F.lit(1)).alias("count")))
+    rows = encoded.where(n >= 3).select(*columns, F.explode(triples).alias("x"))
+    return rows.select(F.array(F.col("x.a"), F.col("x.b")).alias("context"), F.col("x.c").alias("next_id"),
+                       *[c for c in rows.columns if c != "x"])
+
+
+def trigram_counts(encoded: DataFrame) -> DataFrame:
+    """Counts of (two-token context, next token) over all documents."""
+    return trigrams(encoded).groupBy("context", "next_id").agg(F.count(F.lit(1)).alias("count"))
 
 
 def next_token_distribution(encoded: DataFrame) -> DataFrame:
@@ -202,6 +206,37 @@ def most_likely_next(dist: DataFrame) -> DataFrame:
         F.max_by("next_id", F.struct("count", F.negative("next_id"))).alias("next_id"))
 
 
+def cross_validation(encoded: DataFrame, folds: int = 5) -> DataFrame:
+    """How well each fold of the documents is predicted by the model counted over the other folds.
+
+    A document's fold is the remainder of its id. One count of all triples, split by fold, serves every
+    model: what a model knows of a triple is its total count less that of the tested fold.
+    """
+    fold = F.pmod("doc_id", F.lit(folds)).cast("int").alias("fold")
+    counts = trigrams(encoded, fold).groupBy("context", "next_id").agg(
+        F.count(F.lit(1)).alias("n"), *[F.count(F.when(F.col("fold") == f, 1)).alias(f"n{f}") for f in range(folds)])
+    known = [F.col("n") - F.col(f"n{f}") for f in range(folds)]
+    best = [F.max_by("next_id", F.when(k > 0, F.struct(k.alias("k"), F.negative("next_id").alias("i")))) for k in known]
+    models = counts.groupBy("context").agg(*[F.sum(k).alias(f"total{f}") for f, k in enumerate(known)],
+                                           *[b.alias(f"best{f}") for f, b in enumerate(best)])
+
+    def result(f: int):
+        cases, total = F.col(f"n{f}"), F.col(f"total{f}")
+
+        def where(condition, value=cases):
+            return F.coalesce(F.sum(F.when(condition, value)), F.lit(0))
+
+        loss = F.when(known[f] > 0, -F.log(known[f] / total) * cases)
+        return F.struct(F.lit(f).alias("fold"), where(cases > 0).alias("cases"), where(total > 0).alias("known_cases"),
+                        where(F.col(f"best{f}") == F.col("next_id")).alias("correct_cases"),
+                        where(known[f] > 0).alias("scored_cases"), F.sum(loss).alias("loss"))
+
+    tested = counts.join(models, "context").agg(F.array(*map(result, range(folds))).alias("r")).select(F.inline("r"))
+    return encoded.select(fold).distinct().join(tested, "fold").select(
+        "fold", "cases", "known_cases", "correct_cases", F.try_divide("correct_cases", "cases").alias("accuracy"),
+        "scored_cases", F.try_divide("loss", "scored_cases").alias("mean_loss"))
+
+
 def continue_seeds(seeds: DataFrame, best: DataFrame, steps: int) -> DataFrame:
     """Extend each seed (``doc_id``, ``seed_ids`` of at least two ids) by up to ``steps``
     ids, each the most likely follower of the last two; an unseen context stops it.

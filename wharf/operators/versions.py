@@ -67,3 +67,18 @@ def next_marked(rows: DataFrame, key: list[str], ts: str, mark: str, name: str)
         *key, "_day", F.min("_first").over(later).alias("_later"))
     return (days.withColumn("_own", marked.over(onward)).join(follow, [*key, "_day"])
             .withColumn(name, F.coalesce("_own", "_later")).drop("_own", "_later", "_day"))
+
+
+def latest_marked(rows: DataFrame, key: list[str], ts: str, mark: str, value: str, name: str) -> DataFrame:
+    """Add as ``name`` the ``value`` of the latest row of the same key with ``mark`` true, up to a row's own ``ts``.
+
+    An equal time counts; marked rows of one key and time must be copies. As in ``next_marked``, no
+    ordered window holds more than a key's rows of one day.
+    """
+    marked = F.max(F.when(col(mark), F.struct(col(ts).alias("at"), col(value).alias("value"))))
+    days = rows.withColumn("_day", F.date_trunc("day", col(ts)))
+    upto = Window.partitionBy(*key, "_day").orderBy(ts).rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    earlier = Window.partitionBy(*key).orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
+    before = days.groupBy(*key, "_day").agg(marked.alias("_last")).select(*key, "_day", F.max("_last").over(earlier).alias("_before"))
+    return (days.withColumn("_own", marked.over(upto)).join(before, [*key, "_day"], "left")
+            .withColumn(name, F.coalesce("_own", "_before")["value"]).drop("_own", "_before", "_day"))

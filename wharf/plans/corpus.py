@@ -96,6 +96,11 @@ def next_word_sampled_continuation(spark: SparkSession, base_dir: str, steps: in
         "sampled_probability")
 
 
+def next_word_cross_validation(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Accuracy and loss of the next-word model on documents it was not built from, for five folds."""
+    return text.cross_validation(_encoded(spark, base_dir))
+
+
 # -- reference SQL (DuckDB) -----------------------------------------------------------------
 
 _TOKENS = r"""tok AS (
@@ -137,3 +142,27 @@ cnt AS (SELECT context, next_id, count(*) AS count FROM tri GROUP BY ALL)
 SELECT context, next_id, count, count / sum(count) OVER (PARTITION BY context) AS probability
 FROM cnt
 """
+
+NEXT_WORD_CROSS_VALIDATION_SQL = f"""
+WITH {_TOKENS},
+ids AS (SELECT doc_id, pos, word_index FROM tok JOIN vocab USING (word)),
+cnt AS (
+  SELECT a.doc_id % 5 AS fold, [a.word_index, b.word_index] AS context, c.word_index AS next_id, count(*) AS n
+  FROM ids a JOIN ids b ON b.doc_id = a.doc_id AND b.pos = a.pos + 1
+  JOIN ids c ON c.doc_id = a.doc_id AND c.pos = a.pos + 2 GROUP BY ALL
+),
+folds AS (SELECT DISTINCT doc_id % 5 AS fold FROM documents),
+model AS (SELECT f.fold, context, next_id, sum(n) AS n FROM folds f JOIN cnt ON cnt.fold <> f.fold GROUP BY ALL),
+best AS (
+  SELECT fold, context, next_id AS best, sum(n) OVER (PARTITION BY fold, context) AS total FROM model
+  QUALIFY row_number() OVER (PARTITION BY fold, context ORDER BY n DESC, next_id) = 1
+)
+SELECT f.fold::INT AS fold, coalesce(sum(c.n), 0) AS cases, coalesce(sum(c.n) FILTER (best IS NOT NULL), 0) AS known_cases,
+  coalesce(sum(c.n) FILTER (best = c.next_id), 0) AS correct_cases,
+  coalesce(sum(c.n) FILTER (best = c.next_id), 0) / sum(c.n) AS accuracy,
+  coalesce(sum(c.n) FILTER (m.n IS NOT NULL), 0) AS scored_cases,
+  sum(-ln(m.n / total) * c.n) / sum(c.n) FILTER (m.n IS NOT NULL) AS mean_loss
+FROM folds f LEFT JOIN cnt c ON c.fold = f.fold LEFT JOIN best b ON b.fold = f.fold AND b.context = c.context
+LEFT JOIN model m ON m.fold = f.fold AND m.context = c.context AND m.next_id = c.next_id
+GROUP BY f.fold
+"""

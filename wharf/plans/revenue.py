@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wharf.plans.common import load_time, table, ts_lit, warehouse_for
+from wharf.session import stored
 from wharf.sinks.audit import RunLog
 from wharf.sinks.warehouse import Warehouse
 
@@ -81,6 +82,49 @@ def revenue_period_load(spark: SparkSession, base_dir: str, as_of: dt.date = AS_
     return wh.read("planned_revenue")
 
 
+def covered_periods(periods: DataFrame) -> DataFrame:
+    """Every period (``above``) with itself and each period below it (``below``), at any depth.
+
+    Each pass joins the pairs with themselves and so doubles the depth they span; it stops once no
+    pair is new, also where parents form a circle. Unknown parents cover nothing.
+    """
+    known = periods.select(F.col("id").alias("above"))
+    links = periods.select(F.col("parent").alias("above"), F.col("id").alias("below")).join(known, "above")
+    pairs = stored(known.withColumn("below", F.col("above")).unionByName(links).distinct(), "periods")
+    found, before = pairs.count(), -1
+    while found > before:
+        upper, lower = pairs.withColumnRenamed("below", "_mid"), pairs.withColumnRenamed("above", "_mid")
+        pairs = stored(upper.join(lower, "_mid").select("above", "below").distinct(), "periods")
+        found, before = pairs.count(), found
+    return pairs
+
+
+def period_rollup(facts: DataFrame, periods: DataFrame) -> DataFrame:
+    """Planned, posted and recognized amounts of every period with all periods below it, and of the
+    posted amount what was planned outside them.
+
+    Amounts are first summed by pair of periods, so that the joins see no single revenue row.
+    """
+    covers = covered_periods(periods)
+    sums = facts.groupBy("plannedperiod", "postingperiod").agg(
+        F.sum("amount").alias("amount"), F.sum(F.when(F.col("isrecognized") == "T", F.col("amount"))).alias("recognized"))
+    planned = (sums.join(covers.withColumnRenamed("below", "plannedperiod"), "plannedperiod")
+               .groupBy(F.col("above").alias("id")).agg(F.sum("amount").alias("planned_amount")))
+    inside = covers.select("above", F.col("below").alias("plannedperiod"), F.lit(True).alias("_inside"))
+    posted = (sums.join(covers.withColumnRenamed("below", "postingperiod"), "postingperiod")
+              .join(inside, ["above", "plannedperiod"], "left").groupBy(F.col("above").alias("id"))
+              .agg(F.sum("amount").alias("posted_amount"), F.sum("recognized").alias("recognized_amount"),
+                   F.sum(F.when(F.col("_inside").isNull(), F.col("amount"))).alias("moved_in_amount")))
+    amounts = ["planned_amount", "posted_amount", "recognized_amount", "moved_in_amount"]
+    return periods.select("id", "periodname").join(planned, "id", "left").join(posted, "id", "left").select(
+        "id", "periodname", *[F.coalesce(a, F.lit(0)).cast("decimal(28,2)").alias(a) for a in amounts])
+
+
+def revenue_period_rollup(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Revenue of every month, quarter and year of the accounting calendar."""
+    return period_rollup(table(spark, base_dir, "planned_revenue"), table(spark, base_dir, "accounting_periods"))
+
+
 # -- reference SQL (DuckDB) -----------------------------------------------------------------
 
 RECENT_POSTING_PERIODS_SQL = """
@@ -100,3 +144,20 @@ SELECT *, now() AS date_inserted FROM planned_revenue
 WHERE postingperiod IN (SELECT postingperiod FROM chosen)
    OR NOT EXISTS (SELECT 1 FROM chosen)
 """
+
+REVENUE_PERIOD_ROLLUP_SQL = """
+WITH RECURSIVE covers AS (
+  SELECT id AS above, id AS below FROM accounting_periods
+  UNION SELECT c.above, p.id FROM covers c JOIN accounting_periods p ON p.parent = c.below
+),
+planned AS (SELECT above, sum(amount) AS planned FROM planned_revenue JOIN covers ON below = plannedperiod GROUP BY 1),
+posted AS (
+  SELECT c.above, sum(amount) AS posted, sum(amount) FILTER (isrecognized = 'T') AS recognized,
+    sum(amount) FILTER (i.above IS NULL) AS moved
+  FROM planned_revenue r JOIN covers c ON c.below = r.postingperiod
+  LEFT JOIN covers i ON i.above = c.above AND i.below = r.plannedperiod GROUP BY 1
+)
+SELECT id, periodname, coalesce(planned, 0) AS planned_amount, coalesce(posted, 0) AS posted_amount,
+  coalesce(recognized, 0) AS recognized_amount, coalesce(moved, 0) AS moved_in_amount
+FROM accounting_periods p LEFT JOIN planned a ON a.above = p.id LEFT JOIN posted b ON b.above = p.id
+"""

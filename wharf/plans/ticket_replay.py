@@ -12,10 +12,12 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wharf.functions.text import nullify
 from wharf.operators.versions import latest_per_key
-from wharf.plans.common import table, ts_lit, warehouse_for
-from wharf.plans.tickets import (append_tickets, clean_tickets, empty_ticket_target, followup_backfill, followup_lists,
-                                 stored_tickets, ticket_batch)
+from wharf.plans.common import load_time, table, ts_lit, warehouse_for
+from wharf.plans.tickets import (TICKET_SENTINELS, append_tickets, clean_tickets, current_tickets, empty_ticket_target,
+                                 followup_backfill, followup_lists, refresh_derived, stored_tickets, ticket_batch,
+                                 ticket_history, with_change_time)
 from wharf.session import stored
 from wharf.sinks.audit import RunLog
 from wharf.sinks.warehouse import Warehouse
@@ -65,9 +67,62 @@ def ticket_load_replay(spark: SparkSession, base_dir: str, warehouse: Warehouse
         .alias("loaded_run"))
 
 
+def missed_versions(wh: Warehouse, landed: DataFrame) -> DataFrame:
+    """The landed ticket versions that the replayed target lacks: whole rows of the last copy, with the
+    run that saw them first (``missed_run``) and the ``watermark`` that had passed them by then."""
+    target = wh.read("tickets")
+    rows = with_change_time(landed)
+    firsts = rows.groupBy("id", "_ts").agg(F.min("synced_at").alias("landed_at"))
+    newest = rows.groupBy("id").agg(F.max("_ts").alias("_newest"))
+    missed = (latest_per_key(rows, ["id", "_ts"], ["synced_at"])
+              .join(target.select("id", F.col("updated_at").alias("_ts")), ["id", "_ts"], "left_anti")
+              .join(firsts, ["id", "_ts"]).join(newest, "id"))
+    month = (F.year("landed_at") - REPLAYED_YEAR) * 12 + F.month("landed_at")
+    ends = [(run, month_end(REPLAYED_YEAR, run - 1) if run > 1 else None) for run in range(1, 13)]
+    runs = wh.spark.createDataFrame(ends, "missed_run int, _before timestamp")
+    # What each run had found in the target, from the few load times that it holds.
+    loads = target.groupBy("first_inserted").agg(F.max("updated_at").alias("_max"))
+    marks = runs.join(loads, F.col("first_inserted") <= F.col("_before")).groupBy("missed_run").agg(F.max("_max").alias("watermark"))
+    return (missed.withColumn("missed_run", F.greatest(F.lit(1), F.least(F.lit(12), month)))
+            .withColumn("was_current", F.col("_ts") == F.col("_newest")).drop("_newest").join(marks, "missed_run", "left"))
+
+
+def repair_ticket_target(wh: Warehouse, landed: DataFrame, repaired_at: dt.datetime) -> DataFrame:
+    """Append the missed versions to the ticket target, rebuild its current and history tables, and
+    return what was missed. A second repair finds nothing."""
+    added = ["landed_at", "missed_run", "watermark", "was_current"]
+    with RunLog(wh, "ticket_load_repair") as log:
+        missed = stored(missed_versions(wh, landed), "missed-tickets")
+        rows = clean_tickets(missed.drop(*added), {}).withColumns(
+            {"date_inserted": ts_lit(repaired_at), "first_inserted": ts_lit(repaired_at)})
+        log.records = append_tickets(wh, rows, ["id", "updated_at"])
+        log.step("append missed versions", log.records)
+        target = wh.read("tickets")
+        status = refresh_derived(wh, [("tickets_current", lambda: current_tickets(target)),
+                                      ("tickets_history", lambda: ticket_history(target))]).collect()
+        failed = [row["message"] for row in status if row["status"] == "Failed"]
+        if failed:
+            raise RuntimeError(f"a derived table failed to refresh: {failed[0]}")
+        log.step("refresh derived tables", len(status))
+    return missed.select("id", F.col("_ts").alias("updated_at"), "landed_at", "missed_run", "watermark",
+                         nullify("status", TICKET_SENTINELS).alias("status"), "was_current")
+
+
+def ticket_load_repair(spark: SparkSession, base_dir: str, warehouse: Warehouse | None = None,
+                       repaired_at: dt.datetime | None = None) -> DataFrame:
+    """Find what the monthly loads missed because it landed late, and add it to their target.
+
+    Without a ticket target in the warehouse, the months are replayed first.
+    """
+    wh = warehouse_for(spark, warehouse)
+    if not wh.exists("tickets"):
+        ticket_load_replay(spark, base_dir, wh)
+    return repair_ticket_target(wh, table(spark, base_dir, "tickets"), load_time(repaired_at))
+
+
 # -- reference SQL (DuckDB) -----------------------------------------------------------------
 
-def _replay_sql() -> str:
+def _runs_sql() -> str:
     """Every run as a table of what is stored after it, made from that of the run before."""
     steps = ["""src AS (
   SELECT id, updated_at::TIMESTAMPTZ AS ts, synced_at, status, priority, subject, requester_id,
@@ -88,10 +143,29 @@ def _replay_sql() -> str:
     ELSE followups END AS followups) FROM {before} s LEFT JOIN lists{run} ON parent_id = s.id
   UNION ALL SELECT *, {run} FROM batch{run}
 )""")
-    cell = "CASE WHEN {0} IN ('', 'X') THEN NULL ELSE {0} END AS {0}"
-    cells = ", ".join(cell.format(c) for c in ("status", "priority", "subject"))
-    return (f"WITH {', '.join(steps)} SELECT id, ts AS updated_at, {cells}, requester_id, "
-            "nullif(followups, '') AS followup_ids, loaded_run FROM stored12")
+    return ", ".join(steps)
 
 
-TICKET_LOAD_REPLAY_SQL = _replay_sql()
+_RUNS = _runs_sql()
+_CELL = "CASE WHEN {0} IN ('', 'X') THEN NULL ELSE {0} END AS {0}"
+
+TICKET_LOAD_REPLAY_SQL = f"""
+WITH {_RUNS}
+SELECT id, ts AS updated_at, {_CELL.format("status")}, {_CELL.format("priority")}, {_CELL.format("subject")}, requester_id,
+  nullif(followups, '') AS followup_ids, loaded_run FROM stored12
+"""
+
+TICKET_LOAD_REPAIR_SQL = f"""
+WITH {_RUNS},
+versions AS (
+  SELECT id, ts, status, min(synced_at) OVER (PARTITION BY id, ts) AS landed_at, ts = max(ts) OVER (PARTITION BY id) AS was_current
+  FROM src QUALIFY row_number() OVER (PARTITION BY id, ts ORDER BY synced_at DESC) = 1
+),
+missed AS (
+  SELECT *, greatest(1, least(12, (year(landed_at) - {REPLAYED_YEAR}) * 12 + month(landed_at)))::INT AS missed_run
+  FROM versions v WHERE NOT EXISTS (SELECT 1 FROM stored12 s WHERE s.id = v.id AND s.ts = v.ts)
+)
+SELECT m.id, m.ts AS updated_at, landed_at, missed_run, max(s.ts) AS watermark,
+  CASE WHEN m.status IN ('', 'X') THEN NULL ELSE m.status END AS status, was_current
+FROM missed m LEFT JOIN stored12 s ON s.loaded_run < missed_run GROUP BY ALL
+"""

@@ -95,18 +95,18 @@ def encode(ids: np.ndarray, block_ids: int = BLOCK_IDS) -> tuple[np.ndarray, np.
 
     A block is: number of ids, CRC-32 of the ids as 32-bit little-endian integers, code.
     """
-    ids = np.asarray(ids, np.int64)
+    ids = np.asarray(ids)
     counts = np.bincount(ids)
     alphabet = np.flatnonzero(counts)
-    dense, counts = (np.cumsum(counts > 0) - 1)[ids], counts[alphabet]
+    dense, counts = (np.cumsum(counts > 0) - 1).astype(np.int32)[ids], counts[alphabet]
     parts = shares(counts) if len(counts) else counts
     lengths = _lengths(len(ids), block_ids)
     if not len(lengths):
         return alphabet, parts, []
     starts = np.cumsum(parts) - parts
-    columns = np.zeros((len(lengths), block_ids), np.int64)
-    columns.reshape(-1)[:len(ids)] = dense
-    columns = np.ascontiguousarray(columns.T)
+    dense.resize(len(lengths) * block_ids)
+    columns = np.ascontiguousarray(dense.reshape(-1, block_ids).T)
+    del dense
     model, blocks = _Model(len(lengths)), len(lengths)
     low, span = np.zeros(blocks, np.int64), np.full(blocks, _RANGE - 1, np.int64)
     # Words of 16 bits, one column for each block; a carry is added to the word before and
@@ -146,9 +146,11 @@ def encode(ids: np.ndarray, block_ids: int = BLOCK_IDS) -> tuple[np.ndarray, np.
         out[size, every] = low >> 32
         size += 1
         low = (low & _LOW_RANGE - 1) << 16
+    del columns, model
     for at in range(int(size.max()) - 1, 0, -1):
         out[at - 1] += out[at] >> 16
-    words = np.ascontiguousarray((out & 0xFFFF).astype("<u2").T)
+    # The cast keeps the lower 16 bits.
+    words = np.ascontiguousarray(out.astype("<u2").T)
     result, first = [], 0
     for block, length in enumerate(lengths.tolist()):
         check = zlib.crc32(ids[first:first + length].astype("<u4").tobytes())
@@ -163,16 +165,16 @@ def decode(alphabet: np.ndarray, parts: np.ndarray, blocks: list[bytes]) -> np.n
         return np.empty(0, np.int64)
     heads = np.array([np.frombuffer(b, "<u4", 2) for b in blocks], np.int64)
     lengths, n_blocks = heads[:, 0], len(blocks)
-    coded = np.zeros((max(len(b) for b in blocks) // 2 + 2, n_blocks), np.int64)
+    coded = np.zeros((max(len(b) for b in blocks) // 2 + 2, n_blocks), np.uint16)
     for row, block in enumerate(blocks):
         own = np.frombuffer(block, "<u2", offset=8)
         coded[:len(own), row] = own
     starts = np.cumsum(parts) - parts
     symbol_at = np.repeat(np.arange(len(parts)), parts)
     model = _Model(n_blocks)
-    code = coded[0] << 32 | coded[1] << 16 | coded[2]
+    code = (coded[:3].astype(np.int64) << np.array([[32], [16], [0]])).sum(0)
     span, read = np.full(n_blocks, _RANGE - 1, np.int64), np.full(n_blocks, 3, np.int64)
-    columns = np.zeros((int(lengths.max()), n_blocks), np.int64)
+    columns = np.zeros((int(lengths.max()), n_blocks), np.int32)
 
     def narrow(rows, unit, start, part):
         rest, width = code[rows] - unit * start, unit * part
@@ -201,6 +203,7 @@ def decode(alphabet: np.ndarray, parts: np.ndarray, blocks: list[bytes]) -> np.n
         model.learn(own, choice)
         columns[step, :n] = own
     dense = np.concatenate([columns.T[:-1].reshape(-1), columns[:lengths[-1], -1]])
+    del coded, columns, model
     ids = alphabet[dense]
     first = 0
     for length, check in heads.tolist():

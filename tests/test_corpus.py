@@ -157,3 +157,33 @@ def test_sampled_ids_are_observed_followers(spark, sf_small):
     joined = sample.join(weights, ["context", "next_id"]).join(totals, "context")
     assert joined.count() == sample.count() == dist.select("context").distinct().count()
     assert joined.where(F.abs(F.col("sampled_probability") - F.col("w") / F.col("tw")) > 1e-9).count() == 0
+
+
+def test_words_are_counted_and_encoded_by_block(spark, monkeypatch):
+    # Documents invented for the test; one comes in two rows, whose words are merged by place.
+    from wharf.operators import word_blocks
+    monkeypatch.setattr(word_blocks, "BLOCK_WORDS", 3)
+    df = spark.createDataFrame([(1, "b a b"), (2, "c d a"), (2, "a c"), (3, None), (4, "a b e f"), (5, "")], "doc_id bigint, text string")
+    blocks = tx.blocks(df.coalesce(1))
+    # One row per word and block is all that counting and indexing move.
+    words = word_blocks.block_words(blocks)
+    assert words.count() == words.select("block", "word").distinct().count()
+    vocab = tx.vocabulary(blocks)
+    index = {r["word"]: r["word_index"] for r in vocab.collect()}
+    assert index == {"a": 1, "b": 2, "c": 3, "d": 4, "e": 5, "f": 6}
+    got = {r["doc_id"]: r["token_ids"] for r in tx.encode(blocks, vocab).collect()}
+    assert got == {1: [2, 1, 2], 2: [1, 3, 3, 4, 1], 3: [], 4: [1, 2, 5, 6], 5: []}
+
+
+def _shuffles(df):
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    return plan.count("Exchange hashpartitioning(first")
+
+
+def test_triples_are_shuffled_once(spark):
+    enc = spark.createDataFrame([(1, [5, 6, 7, 5, 6, 8]), (2, [5, 6, 7])], "doc_id bigint, token_ids array<int>")
+    sampled = tx.temperature_sample(tx.trigram_counts(enc), weight="count")
+    for df in (tx.next_token_distribution(enc), sampled, tx.follower_pages(tx.trigram_counts(enc), 0.5)):
+        assert _shuffles(df) == df._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+    got = {(*r["context"], r["next_id"]): (r["count"], round(r["probability"], 3)) for r in tx.next_token_distribution(enc).collect()}
+    assert got == {(5, 6, 7): (2, 0.667), (5, 6, 8): (1, 0.333), (6, 7, 5): (1, 1.0), (7, 5, 6): (1, 1.0)}

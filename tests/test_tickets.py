@@ -144,3 +144,15 @@ def test_change_time_bounds_the_scan(spark, sf_small):
     fresh, _ = t.ticket_batch(None, spark.read.parquet(f"{sf_small}/tickets.parquet"), t.LAST_LOAD_CUTOFF)
     plan = fresh._jdf.queryExecution().executedPlan().toString()
     assert "GreaterThanOrEqual(updated_at,20" in plan
+
+
+def test_only_tickets_with_copies_are_shuffled_whole(spark):
+    from wharf.plans.tickets import stored_tickets
+    from wharf.sinks.warehouse import Warehouse
+    wh = Warehouse.fresh(spark)
+    wh.replace("tickets", spark.createDataFrame(
+        [(1, 1, 1, "old"), (1, 1, 2, "new"), (1, 2, 1, "next"), (2, 1, 1, "single")], "id bigint, updated_at int, date_inserted int, subject string"))
+    found = stored_tickets(wh)
+    assert sorted(r["subject"] for r in found.collect()) == ["new", "next", "single"]
+    # The whole table is only read; what is shuffled comes after the join with the copied tickets.
+    assert "SortMergeJoin" not in found._jdf.queryExecution().executedPlan().toString()

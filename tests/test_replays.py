@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tests.landed import land
 from wharf.plans import adjustments, detail_replay, replication, ticket_reports
-from wharf.plans.ticket_replay import ticket_load_replay
+from wharf.plans.ticket_replay import replay_run, ticket_load_replay
 from wharf.operators import text
 from wharf.operators.versions import next_marked
 from wharf.sinks import Warehouse
@@ -48,6 +48,17 @@ def test_ticket_replay_backfills_parents_and_misses_late_rows(spark, tmp_path):
                        (4, None, None, None, 2), (5, None, None, None, 2), (7, None, None, "9, 8", 4)]
 
 
+def test_removing_older_copies_leaves_other_files_alone(spark, tmp_path):
+    land(spark, tmp_path, "tickets", ticket(1, at(1, 5), at(1, 6), "closed"), ticket(2, at(1, 9), at(1, 9)), ticket(3, at(2, 1), at(2, 2), parent=1))
+    wh, landed = Warehouse.fresh(spark), spark.read.parquet(f"{tmp_path}/tickets.parquet")
+    files = []
+    for month in (2, 3):
+        replay_run(wh, landed.where(F.col("synced_at") < F.lit(at(month))), at(month), month - 1)
+        files.append(wh.read("tickets").where("id = 2").select(F.input_file_name()).first()[0])
+    assert files[0] == files[1]
+    assert sorted((r.id, r.followup_ids) for r in wh.read("tickets").collect()) == [(1, "3"), (2, None), (3, None)]
+
+
 def test_detail_replay_carries_failed_requests(spark, tmp_path):
     land(spark, tmp_path, "tickets", ticket(1, at(1), at(1, 2)), ticket(1, at(3), at(3, 2)), ticket(2, at(1), at(1, 3), "deleted"),
          ticket(3, at(4), at(4, 30)))

@@ -13,9 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wharf.functions.text import nullify
-from wharf.operators.versions import latest_per_key
+from wharf.operators.versions import drop_older_copies, latest_per_key
 from wharf.plans.common import load_time, table, ts_lit, warehouse_for
-from wharf.plans.tickets import (TICKET_SENTINELS, append_tickets, clean_tickets, current_tickets, empty_ticket_target,
+from wharf.plans.tickets import (TICKET_SENTINELS, append_tickets, awaits_followups, clean_tickets, current_tickets, empty_ticket_target,
                                  followup_backfill, followup_lists, refresh_derived, stored_tickets, ticket_batch,
                                  ticket_history, with_change_time)
 from wharf.session import stored
@@ -31,6 +31,14 @@ def month_end(year: int, month: int) -> dt.datetime:
     return dt.datetime(year + month // 12, month % 12 + 1, 1, tzinfo=dt.timezone.utc)
 
 
+def replay_target_rows(rows: DataFrame) -> DataFrame:
+    """``rows`` with ``awaiting``, which names their partition of the replay's target.
+
+    Only closed tickets without follow-ups are ever copied, so that removing older copies leaves the files of all others alone.
+    """
+    return rows.withColumn("awaiting", awaits_followups())
+
+
 def replay_run(wh: Warehouse, seen: DataFrame, loaded_at: dt.datetime, run_id: int) -> None:
     """One incremental load of the ``seen`` ticket rows. Repeating it changes nothing.
 
@@ -38,18 +46,23 @@ def replay_run(wh: Warehouse, seen: DataFrame, loaded_at: dt.datetime, run_id: i
     """
     with RunLog(wh, "ticket_load_replay", run_id) as log:
         if not wh.exists("tickets"):
-            wh.replace("tickets", empty_ticket_target(seen, []).withColumn("first_inserted", F.lit(None).cast("timestamp")))
-        batch = stored(latest_per_key(ticket_batch(wh, seen, loaded_at)[1], ["id", "_ts"], ["synced_at"]), "ticket-batch")
+            wh.create_partitioned("tickets", replay_target_rows(
+                empty_ticket_target(seen, []).withColumn("first_inserted", F.lit(None).cast("timestamp"))), "awaiting")
+        batch = stored(drop_older_copies(ticket_batch(wh, seen, loaded_at)[1], ["id", "_ts"], ["synced_at"]), "ticket-batch")
         rows = clean_tickets(batch, {}).withColumns({"date_inserted": ts_lit(loaded_at), "first_inserted": ts_lit(loaded_at)})
         log.step("data cleanup and manipulation", batch.count())
-        copies = stored(followup_backfill(stored_tickets(wh), followup_lists(batch), loaded_at), "ticket-copies")
+        lists = stored(followup_lists(batch), "followup-lists")
+        copies = stored(followup_backfill(stored_tickets(wh), lists, loaded_at).drop("awaiting"), "ticket-copies")
         copied = copies.count()
         log.step("follow-up backfill", copied)
-        # One write, so that the watermark never passes follow-ups whose parents lack them.
-        log.records = append_tickets(wh, rows.unionByName(copies), ["id", "updated_at", "followup_ids"])
+        # One write, so that the watermark never passes follow-ups whose parents lack them. The batch has
+        # no stored version and one row of each, so that nothing is left to compare with the target.
+        log.records = wh.append("tickets", replay_target_rows(rows.unionByName(copies)))
         log.step("load data to database", log.records - copied)
         if copied:
-            wh.truncate_load("tickets", stored_tickets(wh))
+            target = wh.read("tickets")
+            listed = stored(target.where("NOT awaiting AND status = 'closed'").select("id", "updated_at"), "listed-parents")
+            wh.replace_partition("tickets", target.where("awaiting").join(listed, ["id", "updated_at"], "left_anti"), "awaiting", "true")
         log.step("remove older copies", copied)
 
 
@@ -72,10 +85,11 @@ def missed_versions(wh: Warehouse, landed: DataFrame) -> DataFrame:
     run that saw them first (``missed_run``) and the ``watermark`` that had passed them by then."""
     target = wh.read("tickets")
     rows = with_change_time(landed)
-    firsts = rows.groupBy("id", "_ts").agg(F.min("synced_at").alias("landed_at"))
-    newest = rows.groupBy("id").agg(F.max("_ts").alias("_newest"))
-    missed = (latest_per_key(rows, ["id", "_ts"], ["synced_at"])
-              .join(target.select("id", F.col("updated_at").alias("_ts")), ["id", "_ts"], "left_anti")
+    # Few versions are missed. They are found by their keys, so that no other row is shuffled whole.
+    firsts = stored(rows.groupBy("id", "_ts").agg(F.min("synced_at").alias("landed_at")).join(
+        target.select("id", F.col("updated_at").alias("_ts")), ["id", "_ts"], "left_anti"), "missed-keys")
+    newest = rows.join(firsts.select("id").distinct(), "id", "left_semi").groupBy("id").agg(F.max("_ts").alias("_newest"))
+    missed = (latest_per_key(rows.join(firsts.select("id", "_ts"), ["id", "_ts"], "left_semi"), ["id", "_ts"], ["synced_at"])
               .join(firsts, ["id", "_ts"]).join(newest, "id"))
     month = (F.year("landed_at") - REPLAYED_YEAR) * 12 + F.month("landed_at")
     ends = [(run, month_end(REPLAYED_YEAR, run - 1) if run > 1 else None) for run in range(1, 13)]
@@ -93,8 +107,8 @@ def repair_ticket_target(wh: Warehouse, landed: DataFrame, repaired_at: dt.datet
     added = ["landed_at", "missed_run", "watermark", "was_current"]
     with RunLog(wh, "ticket_load_repair") as log:
         missed = stored(missed_versions(wh, landed), "missed-tickets")
-        rows = clean_tickets(missed.drop(*added), {}).withColumns(
-            {"date_inserted": ts_lit(repaired_at), "first_inserted": ts_lit(repaired_at)})
+        rows = replay_target_rows(clean_tickets(missed.drop(*added), {}).withColumns(
+            {"date_inserted": ts_lit(repaired_at), "first_inserted": ts_lit(repaired_at)}))
         log.records = append_tickets(wh, rows, ["id", "updated_at"])
         log.step("append missed versions", log.records)
         target = wh.read("tickets")

@@ -149,6 +149,12 @@ def test_prefix_examples_against_brute_force(spark, sf_small):
     assert (row["n"], row["s"]) == (expected, checksum)
 
 
+def test_examples_are_cut_in_compiled_code(spark):
+    ids = spark.createDataFrame([(1, [5, 6, 7])], "doc_id bigint, token_ids array<int>")
+    plan = tx.pad_and_label(tx.prefix_examples(ids), 50)._jdf.queryExecution().executedPlan().toString()
+    assert "lambda" not in plan, "Spark interprets lambda functions row by row"
+
+
 def test_sampled_ids_are_observed_followers(spark, sf_small):
     dist = c.next_token_ngram(spark, sf_small)
     sample = c.temperature_sample(spark, sf_small)

@@ -181,6 +181,13 @@ def test_words_are_counted_and_encoded_by_block(spark, monkeypatch):
     assert got == {1: [2, 1, 2], 2: [1, 3, 3, 4, 1], 3: [], 4: [1, 2, 5, 6], 5: []}
 
 
+def test_encoding_shuffles_no_documents(spark):
+    blocks = tx.blocks(spark.createDataFrame([(1, "a b a"), (2, "b")], "doc_id bigint, text string"))
+    encoded = tx.encode(blocks, tx.vocabulary(blocks))
+    assert "Exchange hashpartitioning(block#" not in encoded._jdf.queryExecution().executedPlan().toString()
+    assert {r["doc_id"]: r["token_ids"] for r in encoded.collect()} == {1: [1, 2, 1], 2: [2]}
+
+
 def _shuffles(df):
     plan = df._jdf.queryExecution().executedPlan().toString()
     return plan.count("Exchange hashpartitioning(first")

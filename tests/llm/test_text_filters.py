@@ -100,6 +100,21 @@ def test_one_of_each_group_stays(spark):
     assert simhash.keep_first_of_each(documents(spark, [])).count() == 0
 
 
+def test_only_ids_of_dropped_documents_are_looked_up(spark, monkeypatch):
+    written = {}
+
+    def stored(df, name="stored"):
+        written[name] = df.localCheckpoint()
+        return written[name]
+
+    monkeypatch.setattr(simhash, "stored", stored)
+    same = prose(5, 100)
+    texts = [(i, prose(i + 10, 100)) for i in range(20)] + [(30, same), (31, same)]
+    kept = simhash.keep_first_of_each(documents(spark, texts))
+    assert sorted(r.doc_id for r in kept.collect()) == [*range(20), 30]
+    assert [r["_key"] for r in written["others"].collect()] == [31]
+
+
 @pytest.mark.parametrize("block", [500_000, 3])
 def test_contamination_matches_brute_force(spark, monkeypatch, block):
     monkeypatch.setattr(decontaminate, "BLOCK_ROWS", block)

@@ -226,11 +226,14 @@ def keep_first_of_each(docs: DataFrame, shingle: int = 3, radius: int = 3) -> Da
     """
     key = F.coalesce("doc_id", F.shiftrightunsigned(F.xxhash64("text"), 2).bitwiseOR(F.lit(1 << 62)))
     keyed = docs.withColumn("_key", key)
-    firsts = stored(near_duplicates(keyed, "_key", shingle=shingle, radius=radius)
-                    .where("_key = component_id").groupBy("_key").agg(F.count(F.lit(1)).alias("_rows")), "kept")
-    kept = keyed.join(firsts, "_key")
-    if not firsts.where("_rows > 1").isEmpty():
-        kept = kept.where("_rows = 1").unionByName(kept.where("_rows > 1").dropDuplicates(["_key"]))
+    # Most documents stay. Only the ids of the others are looked up: a short list, for which Spark need not shuffle the texts.
+    others = stored(near_duplicates(keyed, "_key", shingle=shingle, radius=radius).groupBy("_key")
+                    .agg(F.count_if(F.col("_key") == F.col("component_id")).alias("_rows")).where("_rows <> 1"), "others")
+    kept = keyed.join(others.where("_rows = 0"), "_key", "left_anti")
+    repeated = others.where("_rows > 1")
+    if not repeated.isEmpty():
+        kept = kept.join(repeated, "_key", "left_anti").unionByName(
+            kept.join(repeated, "_key", "left_semi").dropDuplicates(["_key"]))
     return kept.select(*[F.col(f"`{c}`") for c in docs.columns])
 
 
